@@ -35,7 +35,8 @@ def deleted_keys(df: DataFrame, key: str, flag: str = "is_deleted") -> DataFrame
 
 def children_of_active(child: DataFrame, parent: DataFrame, key: str, flag: str = "is_deleted") -> DataFrame:
     """Active children whose parent key has an active parent row; each child row kept once."""
-    return filter_active(child, flag).join(filter_active(parent, flag).select(key), key, "left_semi")
+    joined = filter_active(child, flag).join(filter_active(parent, flag).select(key), key, "left_semi")
+    return joined.select(*child.columns)
 
 
 def provenance(source: str = PROVENANCE_SOURCE, mode: str = PROVENANCE_MODE) -> Column:

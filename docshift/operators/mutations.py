@@ -26,7 +26,7 @@ def upsert_documents(target: DataFrame, docs: DataFrame, key: str = "_id") -> Da
     the result again gives the same rows.
     """
     replaced = docs.select(key).distinct()
-    kept = target.join(replaced, key, "left_anti")
+    kept = target.join(replaced, key, "left_anti").select(*target.columns)
     return kept.unionByName(docs.select(*target.columns))
 
 
@@ -156,7 +156,7 @@ def delete_by_keys(target: DataFrame, keys: DataFrame, expect: int, key: str = "
     matched = target.join(wanted, key, "left_semi").count()
     if matched != expect:
         raise GuardError(f"expected {expect} matching documents, found {matched}")
-    return target.join(wanted, key, "left_anti")
+    return target.join(wanted, key, "left_anti").select(*target.columns)
 
 
 def key_filter(c: Column, keys: list) -> Column:

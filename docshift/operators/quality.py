@@ -42,12 +42,12 @@ def check_range(df: DataFrame, predicate: Column) -> DataFrame:
 
 def check_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key matches no parent row; a null key is an orphan."""
-    return child.join(parent.select(key), key, "left_anti")
+    return child.join(parent.select(key), key, "left_anti").select(*child.columns)
 
 
 def check_has_children(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     """Parent rows with no child row."""
-    return parent.join(child.select(key), key, "left_anti")
+    return parent.join(child.select(key), key, "left_anti").select(*parent.columns)
 
 
 def check_overflow(df: DataFrame, column: str) -> DataFrame:
