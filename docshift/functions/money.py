@@ -29,6 +29,10 @@ SUB_DIGITS = 28  # digits kept beyond the second decimal place in the exact form
 
 # A money text, once trimmed: optional sign, digits with an optional point, optional exponent.
 MONEY_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Whitespace removed around a money text before it is read.
+_WHITESPACE = " \t\n\r\f\u000b"
+# Plain money text: optional minus, up to 36 digits, a point and exactly two decimals.
+_PLAIN = r"^-?[0-9]{1,36}[.][0-9]{2}$"
 _PARTS = r"^([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
 
@@ -130,16 +134,42 @@ def parse_money(c: Column | str) -> Column:
             F.rpad(rest, SUB_DIGITS, "0").try_cast(WHOLE)
         )
         usable = x["valid"] & x["fits"]
+        cents = F.when(usable, F.when(x["negative"], -magnitude_cents).otherwise(magnitude_cents))
+        sub = F.when(usable, F.when(x["negative"], -magnitude_sub).otherwise(magnitude_sub))
+        return _let(
+            F.struct(cents.alias("cents"), sub.alias("sub")),
+            lambda v: F.struct(
+                x["valid"].alias("valid"),
+                F.when(
+                    x["valid"],
+                    F.when(usable, _exact_canon(v["cents"], v["sub"])).otherwise(F.concat(F.lit("x"), x["canon"])),
+                ).alias("canon"),
+                (x["valid"] & x["on_scale"]).alias("on_scale"),
+                v["cents"].alias("cents"),
+                v["sub"].alias("sub"),
+            ),
+        )
+
+    def plain(t: Column) -> Column:
+        cents = F.regexp_replace(t, "[.]", "").cast(WHOLE)
         return F.struct(
-            x["valid"].alias("valid"),
-            F.when(x["valid"], x["canon"]).alias("canon"),
-            (x["valid"] & x["on_scale"]).alias("on_scale"),
-            F.when(usable, F.when(x["negative"], -magnitude_cents).otherwise(magnitude_cents)).alias("cents"),
-            F.when(usable, F.when(x["negative"], -magnitude_sub).otherwise(magnitude_sub)).alias("sub"),
+            F.lit(True).alias("valid"),
+            _exact_canon(cents, F.lit(0).cast(WHOLE)).alias("canon"),
+            F.lit(True).alias("on_scale"),
+            cents.alias("cents"),
+            F.lit(0).cast(WHOLE).alias("sub"),
         )
 
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return _let(_let(_let(_let(trimmed, parts), normal), layout), finish)
+    def general(t: Column) -> Column:
+        return _let(_let(_let(_let(t, parts), normal), layout), finish)
+
+    trimmed = F.trim(_col(c), F.lit(_WHITESPACE))
+    return F.when(F.coalesce(trimmed.rlike(_PLAIN), F.lit(False)), plain(trimmed)).otherwise(general(trimmed))
+
+
+def _exact_canon(cents: Column, sub: Column) -> Column:
+    """Canonical text of a value that fits the exact two-part form."""
+    return F.concat(cents.cast("string"), F.lit(":"), sub.cast("string"))
 
 
 def money_value(parsed: Column) -> Column:

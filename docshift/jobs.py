@@ -244,8 +244,9 @@ def money_text_check(spark: SparkSession, base: str) -> DataFrame:
 
 def _checks(spark, base):
     orders, items = _sources(spark, base)
-    aligned = rec.align(rec.expected_documents(orders, items), _target(spark, base))
-    return rec.per_key_checks(aligned, docs_ops.deleted_keys(orders, "order_id"))
+    deleted = docs_ops.deleted_keys(orders, "order_id")
+    aligned = rec.align(rec.expected_documents(orders, items), _target(spark, base), deleted_keys=deleted)
+    return rec.per_key_checks(aligned)
 
 
 def _aligned(spark, base):

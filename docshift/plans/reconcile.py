@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshift.functions.money import exact_equal, money_equal, parse_money, sum_parts
+from docshift.functions.money import exact_equal, money_equal, parse_money
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
 from docshift.operators.documents import deleted_keys
 from docshift.operators.keys import keep_one_per_key
@@ -76,21 +76,78 @@ def _seq_equal(a: Column, b: Column) -> Column:
     return (F.size(a) == F.size(b)) & F.coalesce(same, F.lit(False))
 
 
-def align(source: DataFrame, target: DataFrame, source_key: str = "order_id", target_key: str = "_id") -> DataFrame:
-    """One row per key on either side: ``key, src, src_copies, tgt, tgt_copies, state``."""
-    s = keep_one_per_key(source, source_key).select(
-        F.col(source_key).alias("key"), F.col("doc").alias("src"), F.col("copies").alias("src_copies")
-    )
-    t = keep_one_per_key(target, target_key).select(
-        F.col(target_key).alias("key"), F.col("doc").alias("tgt"), F.col("copies").alias("tgt_copies")
+def align(
+    source: DataFrame,
+    target: DataFrame,
+    source_key: str = "order_id",
+    target_key: str = "_id",
+    deleted_keys: DataFrame | None = None,
+) -> DataFrame:
+    """One row per key on either side: ``key, src, src_copies, tgt, tgt_copies, state, _deleted``.
+
+    Both sides (and, optionally, the keys of deleted parents) are stacked and
+    grouped by key in a single aggregation, so pairing, de-duplication and the
+    deleted flag cost one shuffle, and the result stays partitioned by key for
+    every per-key step that follows.  The kept copy of a repeated key is the one
+    with the smallest content hash, independent of input order.
+    """
+    src_cols, tgt_cols = source.columns, target.columns
+    src_doc = F.struct(*[F.col(c) for c in src_cols])
+    tgt_doc = F.struct(*[F.col(c) for c in tgt_cols])
+    src_type, tgt_type = source.select(src_doc.alias("d")).schema["d"].dataType, target.select(tgt_doc.alias("d")).schema["d"].dataType
+    parts = [
+        source.select(
+            F.col(source_key).alias("key"),
+            F.lit(1).alias("side"),
+            src_doc.alias("src"),
+            F.lit(None).cast(tgt_type).alias("tgt"),
+            F.xxhash64(*[F.col(c) for c in src_cols]).alias("h"),
+        ),
+        target.select(
+            F.col(target_key).alias("key"),
+            F.lit(2).alias("side"),
+            F.lit(None).cast(src_type).alias("src"),
+            tgt_doc.alias("tgt"),
+            F.xxhash64(*[F.col(c) for c in tgt_cols]).alias("h"),
+        ),
+    ]
+    if deleted_keys is not None:
+        parts.append(
+            deleted_keys.select(
+                F.col(deleted_keys.columns[0]).alias("key"),
+                F.lit(3).alias("side"),
+                F.lit(None).cast(src_type).alias("src"),
+                F.lit(None).cast(tgt_type).alias("tgt"),
+                F.lit(None).cast("long").alias("h"),
+            )
+        )
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    grouped = stacked.groupBy("key").agg(
+        F.min_by(F.col("src"), F.when(F.col("side") == 1, F.col("h"))).alias("src"),
+        F.count_if(F.col("side") == 1).alias("src_copies"),
+        F.min_by(F.col("tgt"), F.when(F.col("side") == 2, F.col("h"))).alias("tgt"),
+        F.count_if(F.col("side") == 2).alias("tgt_copies"),
+        F.bool_or(F.col("side") == 3).alias("_deleted"),
     )
-    joined = s.join(t, "key", "full_outer")
+    present = grouped.where((F.col("src_copies") > 0) | (F.col("tgt_copies") > 0))
+    src_copies = F.when(F.col("src_copies") > 0, F.col("src_copies"))
+    tgt_copies = F.when(F.col("tgt_copies") > 0, F.col("tgt_copies"))
     state = (
-        F.when(F.col("src_copies").isNotNull() & F.col("tgt_copies").isNotNull(), F.lit("matched"))
-        .when(F.col("src_copies").isNotNull(), F.lit("missing"))
+        F.when(src_copies.isNotNull() & tgt_copies.isNotNull(), F.lit("matched"))
+        .when(src_copies.isNotNull(), F.lit("missing"))
         .otherwise(F.lit("stale"))
     )
-    return joined.withColumn("state", state)
+    return present.select(
+        "key",
+        "src",
+        src_copies.alias("src_copies"),
+        "tgt",
+        tgt_copies.alias("tgt_copies"),
+        state.alias("state"),
+        "_deleted",
+    )
 
 
 def item_pairs(aligned: DataFrame) -> Column:
@@ -109,170 +166,193 @@ def _items(aligned: DataFrame) -> tuple[Column, Column]:
     return si, ti
 
 
-def per_key_checks(aligned: DataFrame, deleted_orders: DataFrame) -> DataFrame:
+def per_key_checks(aligned: DataFrame) -> DataFrame:
     """Add one count column per comparison category to the aligned rows.
 
     Matched keys get every comparison; ``missing``/``stale`` and the deleted-order
     flag apply to all keys.  ``target_null_items`` counts null elements and null
-    ids in every kept target copy.  The work is staged in three projections
-    (arrays, parsed money, counts) so that each money text is parsed once.
+    ids in every kept target copy.
+
+    Whole-array checks (lengths, id and line sequences, ordering, top-level
+    fields) are columns of the key row.  Per-item checks (money comparisons,
+    sums, source arithmetic) run on one row per item position, produced by
+    exploding the two item arrays side by side; these rows stay in the key's
+    partition, so summing them back per key needs no further shuffle, and every
+    expression on them is compiled rather than interpreted.
     """
     si, ti = _items(aligned)
-    deleted = deleted_orders.select(F.col(deleted_orders.columns[0]).alias("key"), F.lit(True).alias("_deleted"))
-    base = aligned.join(deleted, "key", "left").select(
+    matched = F.col("state") == "matched"
+    expected_provenance = F.struct(
+        F.lit(PROVENANCE_SOURCE).alias("source"), F.lit(PROVENANCE_MODE).alias("mode")
+    )
+    same_fields = (
+        F.col("src.customer").eqNullSafe(F.col("tgt.customer"))
+        & F.col("src.ordered_at").eqNullSafe(F.col("tgt.orderedAt"))
+        & F.col("src.updated_at").eqNullSafe(F.col("tgt.updatedAt"))
+        & F.col("src.status").eqNullSafe(F.col("tgt.status"))
+        & F.col("tgt.migration").eqNullSafe(expected_provenance)
+    )
+    s_ok = F.filter(si, lambda x: x.isNotNull())
+    t_ok = F.filter(ti, lambda x: x.isNotNull())
+    ids_equal = _seq_equal(F.transform(s_ok, lambda x: x["id"]), F.transform(t_ok, lambda x: x["id"]))
+    lines_equal = _seq_equal(
+        F.transform(s_ok, lambda x: x["line_number"]), F.transform(t_ok, lambda x: x["lineNumber"])
+    )
+    t_lines = F.transform(t_ok, lambda x: x["lineNumber"])
+    misordered = F.exists(t_lines, lambda x: x.isNull()) | (t_lines != F.array_sort(t_lines))
+
+    tot = parse_money(F.col("tgt.orderTotal"))
+    src_tot = parse_money(F.col("src.order_total"))
+    staged = aligned.select("*", tot.alias("tot"), src_tot.alias("src_tot"))
+    tot, src_tot = F.col("tot"), F.col("src_tot")
+    keyed = staged.select(
         "key",
-        "state",
+        F.when(matched, 0).when(F.col("state") == "missing", 1).otherwise(2).alias("_state"),
         "src_copies",
         "tgt_copies",
-        "src",
-        "tgt",
         F.coalesce(F.col("_deleted"), F.lit(False)).alias("_deleted"),
-        si.alias("si"),
-        ti.alias("ti"),
-        F.filter(si, lambda x: x.isNotNull()).alias("s_ok"),
-        F.filter(ti, lambda x: x.isNotNull()).alias("t_ok"),
+        F.size(si).alias("n_s"),
+        F.size(ti).alias("n_t"),
+        (matched & ~(ids_equal & lines_equal)).alias("_keys_differ"),
+        (matched & misordered).alias("_misordered"),
+        (matched & ~same_fields).alias("_fields_differ"),
+        tot["valid"].alias("tot_valid"),
+        tot["cents"].alias("tot_cents"),
+        tot["sub"].alias("tot_sub"),
+        src_tot["valid"].alias("src_tot_valid"),
+        src_tot["cents"].alias("src_tot_cents"),
+        src_tot["sub"].alias("src_tot_sub"),
+        F.coalesce(money_equal(src_tot, tot), F.lit(False)).alias("totals_equal"),
+        tot.alias("_tot"),
+        F.arrays_zip(si.alias("s"), ti.alias("t")).alias("_pairs"),
     )
+    carried = [c for c in keyed.columns if c not in ("_pairs", "_tot")]
 
-    pairs = F.slice(
-        F.zip_with("si", "ti", lambda a, b: F.struct(a.alias("s"), b.alias("t"))),
-        1,
-        F.least(F.size("si"), F.size("ti")),
+    # one row per item position (a key without items keeps one row with a null pair)
+    exploded = keyed.select(
+        *carried,
+        "_tot",
+        F.posexplode_outer("_pairs").alias("_pos", "_pair"),
     )
-    parsed = base.select(
-        "*",
-        F.transform(
-            pairs,
-            lambda p: F.struct(
-                (
-                    ~(
-                        p["s"]["id"].eqNullSafe(p["t"]["id"])
-                        & p["s"]["line_number"].eqNullSafe(p["t"]["lineNumber"])
-                        & p["s"]["sku"].eqNullSafe(p["t"]["sku"])
-                        & p["s"]["quantity"].eqNullSafe(p["t"]["quantity"])
-                    )
-                ).alias("scalars"),
-                money_equal(parse_money(p["s"]["unit_price"]), parse_money(p["t"]["unitPrice"])).alias("price"),
-                money_equal(parse_money(p["s"]["line_total"]), parse_money(p["t"]["lineTotal"])).alias("line"),
-            ),
-        ).alias("compared"),
-        F.transform("t_ok", lambda x: parse_money(x["lineTotal"])).alias("t_parsed"),
-        parse_money(F.col("tgt.orderTotal")).alias("tot"),
-        parse_money(F.col("src.order_total")).alias("src_tot"),
-        F.transform(
-            "s_ok",
-            lambda x: F.struct(
-                x["quantity"].alias("q"),
-                parse_money(x["unit_price"]).alias("p"),
-                parse_money(x["line_total"]).alias("l"),
-            ),
-        ).alias("s_parsed"),
+    s, t = F.col("_pair.s"), F.col("_pair.t")
+    in_s = F.col("_pos") < F.col("n_s")
+    in_t = F.col("_pos") < F.col("n_t")
+    paired = (F.col("_state") == 0) & in_s & in_t
+    items = exploded.select(
+        *carried,
+        "_tot",
+        "_pos",
+        in_s.alias("in_s"),
+        in_t.alias("in_t"),
+        paired.alias("paired"),
+        (in_s & s.isNull()).alias("s_null"),
+        (in_t & t.isNull()).alias("t_null"),
+        (in_t & (t.isNull() | t["id"].isNull())).alias("t_null_id"),
+        (
+            ~(
+                s["id"].eqNullSafe(t["id"])
+                & s["line_number"].eqNullSafe(t["lineNumber"])
+                & s["sku"].eqNullSafe(t["sku"])
+                & s["quantity"].eqNullSafe(t["quantity"])
+            )
+        ).alias("scalars_differ"),
+        s["quantity"].alias("q"),
+        parse_money(s["unit_price"]).alias("sp"),
+        parse_money(s["line_total"]).alias("sl"),
+        parse_money(t["unitPrice"]).alias("tp"),
+        parse_money(t["lineTotal"]).alias("tl"),
     )
+    price_eq = money_equal(F.col("sp"), F.col("tp"))
+    line_eq = money_equal(F.col("sl"), F.col("tl"))
+    q10 = F.col("q").cast(T.DecimalType(10, 0))
+    prod_cents = F.try_multiply(q10, F.col("sp.cents")).try_cast(T.DecimalType(38, 0))
+    prod_sub = F.try_multiply(q10, F.col("sp.sub")).try_cast(T.DecimalType(38, 0))
+    s_item = F.col("in_s") & ~F.col("s_null")
+    t_item = F.col("in_t") & ~F.col("t_null")
+    line_ok = F.coalesce(exact_equal(prod_cents, prod_sub, F.col("sl.cents"), F.col("sl.sub")), F.lit(False))
+
+    def count(cond: Column) -> Column:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    def exact_sum(cond: Column, value: Column) -> Column:
+        # zero over no items; null only when the sum overflows (null parts are counted separately)
+        return F.when(F.count_if(F.coalesce(cond, F.lit(False))) == 0, F.lit(0).cast(T.DecimalType(38, 0))).otherwise(
+            F.try_sum(F.when(cond, value))
+        )
 
-    derived = parsed.select(
-        "*",
-        sum_parts(F.col("t_parsed")).alias("line_sum"),
-        F.transform(
-            "s_parsed",
-            lambda x: F.struct(
-                F.try_multiply(x["q"].cast(T.DecimalType(10, 0)), x["p"]["cents"])
-                .try_cast(T.DecimalType(38, 0))
-                .alias("cents"),
-                F.try_multiply(x["q"].cast(T.DecimalType(10, 0)), x["p"]["sub"])
-                .try_cast(T.DecimalType(38, 0))
-                .alias("sub"),
-                x["l"].alias("l"),
-            ),
-        ).alias("products"),
+    per_key = items.groupBy("key").agg(
+        *[F.first(c).alias(c) for c in carried if c != "key"],
+        count(F.col("s_null")).alias("s_nulls"),
+        count(F.col("t_null")).alias("t_nulls"),
+        count(F.col("t_null_id")).alias("t_null_ids"),
+        count(F.col("paired") & F.col("scalars_differ")).alias("n_scalar"),
+        count(F.col("paired") & (price_eq == F.lit(False))).alias("n_price"),
+        count(F.col("paired") & (line_eq == F.lit(False))).alias("n_line"),
+        (count(F.col("paired") & price_eq.isNull()) + count(F.col("paired") & line_eq.isNull())).alias("n_money_invalid"),
+        count(t_item & ~F.col("tl.valid")).alias("t_invalid_lines"),
+        count(t_item).alias("t_items"),
+        count(t_item & F.col("tl.cents").isNull()).alias("t_unsummable"),
+        exact_sum(t_item, F.col("tl.cents")).alias("t_cents"),
+        exact_sum(t_item, F.col("tl.sub")).alias("t_sub"),
+        F.bool_or(t_item & F.coalesce(money_equal(F.col("tl"), F.col("_tot")), F.lit(False))).alias("t_line_is_total"),
+        count(s_item & (F.col("q").isNull() | ~F.col("sp.valid") | ~F.col("sl.valid"))).alias("s_invalid_items"),
+        count(s_item & ~line_ok).alias("s_bad_lines"),
+        count(s_item & (prod_cents.isNull() | prod_sub.isNull())).alias("s_unsummable"),
+        exact_sum(s_item, prod_cents).alias("s_cents"),
+        exact_sum(s_item, prod_sub).alias("s_sub"),
     )
 
-    matched = F.col("state") == "matched"
+    staged = per_key.withColumn(
+        "state", F.when(F.col("_state") == 0, "matched").when(F.col("_state") == 1, "missing").otherwise("stale")
+    )
+    matched = F.col("_state") == 0
 
     def on_match(c: Column) -> Column:
         return F.when(matched, c.cast("long")).otherwise(F.lit(0).cast("long"))
 
-    s_ok, t_ok, tot, src_tot = F.col("s_ok"), F.col("t_ok"), F.col("tot"), F.col("src_tot")
-    count_differs = F.size("si") != F.size("ti")
-    null_elements = (F.size("si") - F.size(s_ok)) + (F.size("ti") - F.size(t_ok))
-    ids_equal = _seq_equal(F.transform(s_ok, lambda x: x["id"]), F.transform(t_ok, lambda x: x["id"]))
-    lines_equal = _seq_equal(
-        F.transform(s_ok, lambda x: x["line_number"]), F.transform(t_ok, lambda x: x["lineNumber"])
-    )
-    t_lines = F.transform(t_ok, lambda x: x["lineNumber"])
-    misordered = F.exists(t_lines, lambda x: x.isNull()) | (t_lines != F.array_sort(t_lines))
-
-    compared = F.col("compared")
-    n_scalar = F.size(F.filter(compared, lambda c: c["scalars"]))
-    n_price = F.size(F.filter(compared, lambda c: ~c["price"]))
-    n_line = F.size(F.filter(compared, lambda c: ~c["line"]))
-    n_money_invalid = F.size(F.filter(compared, lambda c: c["price"].isNull())) + F.size(
-        F.filter(compared, lambda c: c["line"].isNull())
-    )
-
-    expected_provenance = F.struct(
-        F.lit(PROVENANCE_SOURCE).alias("source"), F.lit(PROVENANCE_MODE).alias("mode")
-    )
-    same_fields = (
-        F.col("src.customer").eqNullSafe(F.col("tgt.customer"))
-        & F.col("src.ordered_at").eqNullSafe(F.col("tgt.orderedAt"))
-        & F.col("src.updated_at").eqNullSafe(F.col("tgt.updatedAt"))
-        & F.col("src.status").eqNullSafe(F.col("tgt.status"))
-        & F.col("tgt.migration").eqNullSafe(expected_provenance)
-    )
-
-    t_parsed, line_sum = F.col("t_parsed"), F.col("line_sum")
-    one_invalid = F.exists(t_parsed, lambda p: ~p["valid"]) | ~tot["valid"]
+    one_invalid = (F.col("t_invalid_lines") > 0) | ~F.col("tot_valid")
+    summable = (F.col("t_unsummable") == 0) & F.col("t_cents").isNotNull() & F.col("t_sub").isNotNull()
     sum_equal = F.coalesce(
-        exact_equal(line_sum["cents"], line_sum["sub"], tot["cents"], tot["sub"]),
-        F.when(F.size(t_parsed) == 1, money_equal(F.element_at(t_parsed, 1), tot)),
+        F.when(summable, exact_equal(F.col("t_cents"), F.col("t_sub"), F.col("tot_cents"), F.col("tot_sub"))),
+        F.when(F.col("t_items") == 1, F.col("t_line_is_total")),
         F.lit(False),
     )
     one_mismatch = ~one_invalid & ~sum_equal
-    two_invalid = ~src_tot["valid"] | ~tot["valid"]
-    two_mismatch = ~two_invalid & ~F.coalesce(money_equal(src_tot, tot), F.lit(False))
-
-    s_parsed, products = F.col("s_parsed"), F.col("products")
-    arith_invalid = F.exists(
-        s_parsed, lambda x: x["q"].isNull() | ~x["p"]["valid"] | ~x["l"]["valid"]
-    ) | ~src_tot["valid"]
-    bad_lines = F.size(
-        F.filter(
-            products,
-            lambda x: ~F.coalesce(exact_equal(x["cents"], x["sub"], x["l"]["cents"], x["l"]["sub"]), F.lit(False)),
-        )
-    )
-    product_sum = sum_parts(products)
+    two_invalid = ~F.col("src_tot_valid") | ~F.col("tot_valid")
+    two_mismatch = ~two_invalid & ~F.col("totals_equal")
+    arith_invalid = (F.col("s_invalid_items") > 0) | ~F.col("src_tot_valid")
+    s_summable = (F.col("s_unsummable") == 0) & F.col("s_cents").isNotNull() & F.col("s_sub").isNotNull()
     bad_total = ~F.coalesce(
-        exact_equal(product_sum["cents"], product_sum["sub"], src_tot["cents"], src_tot["sub"]), F.lit(False)
+        F.when(
+            s_summable, exact_equal(F.col("s_cents"), F.col("s_sub"), F.col("src_tot_cents"), F.col("src_tot_sub"))
+        ),
+        F.lit(False),
     )
 
-    target_null_items = F.when(
-        F.col("tgt_copies").isNotNull(), F.size(F.filter("ti", lambda x: x.isNull() | x["id"].isNull()))
-    ).otherwise(0)
-
-    return derived.select(
+    return staged.select(
         "key",
         "state",
         "src_copies",
         "tgt_copies",
-        F.when(F.col("src_copies").isNotNull(), F.size("si")).otherwise(0).cast("long").alias("src_items"),
-        F.when(F.col("tgt_copies").isNotNull(), F.size("ti")).otherwise(0).cast("long").alias("tgt_items"),
+        F.when(F.col("src_copies").isNotNull(), F.col("n_s")).otherwise(0).cast("long").alias("src_items"),
+        F.when(F.col("tgt_copies").isNotNull(), F.col("n_t")).otherwise(0).cast("long").alias("tgt_items"),
         (F.col("state") == "missing").cast("long").alias("missing_target_key"),
         (F.col("state") == "stale").cast("long").alias("stale_target"),
         (F.col("tgt_copies").isNotNull() & F.col("_deleted")).cast("long").alias("deleted_order_present"),
-        on_match(count_differs).alias("per_order_item_count"),
-        on_match(~(ids_equal & lines_equal)).alias("item_keys"),
-        on_match(null_elements).alias("item_keys_invalid"),
-        on_match(misordered).alias("line_ordering"),
-        on_match(n_scalar + n_price).alias("item_values"),
-        on_match(n_line).alias("line_total"),
-        on_match(n_money_invalid).alias("item_values_invalid"),
-        on_match(~same_fields).alias("normalization"),
+        on_match(F.col("n_s") != F.col("n_t")).alias("per_order_item_count"),
+        on_match(F.col("_keys_differ")).alias("item_keys"),
+        on_match(F.col("s_nulls") + F.col("t_nulls")).alias("item_keys_invalid"),
+        on_match(F.col("_misordered")).alias("line_ordering"),
+        on_match(F.col("n_scalar") + F.col("n_price")).alias("item_values"),
+        on_match(F.col("n_line")).alias("line_total"),
+        on_match(F.col("n_money_invalid")).alias("item_values_invalid"),
+        on_match(F.col("_fields_differ")).alias("normalization"),
         on_match(one_mismatch.cast("int") + two_mismatch.cast("int")).alias("order_total"),
         on_match(one_invalid.cast("int") + two_invalid.cast("int")).alias("order_total_invalid"),
-        on_match(F.when(arith_invalid, 0).otherwise(bad_lines)).alias("source_line_total"),
+        on_match(F.when(arith_invalid, 0).otherwise(F.col("s_bad_lines"))).alias("source_line_total"),
         on_match(F.when(arith_invalid, 0).otherwise(bad_total.cast("int"))).alias("source_order_total"),
         on_match(arith_invalid).alias("source_arithmetic_invalid"),
-        target_null_items.cast("long").alias("target_null_items"),
+        F.when(F.col("tgt_copies").isNotNull(), F.col("t_null_ids")).otherwise(0).cast("long").alias("target_null_items"),
     )
 
 
@@ -386,7 +466,7 @@ def reconcile(
     extra_invalid: DataFrame | None = None,
 ) -> DataFrame:
     """One-row report comparing expected documents with the target collection."""
-    checks = per_key_checks(align(source_docs, target), deleted_orders)
+    checks = per_key_checks(align(source_docs, target, deleted_keys=deleted_orders))
     deleted_count = deleted_items_in_target(target, deleted_items).agg(F.count(F.lit(1)).alias("value"))
     return report(category_totals(checks), deleted_count, extra_invalid)
 
