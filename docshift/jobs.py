@@ -29,7 +29,7 @@ from docshift.sources import export as exp
 from docshift.sources.tables import schema_contract_check as catalog_check
 
 # Default watermark for incremental jobs: changes strictly after this instant count.
-DEFAULT_WATERMARK = "2026-12-01 00:00:00+00:00"
+DEFAULT_WATERMARK = "2026-11-01 00:00:00+00:00"
 # Default page for paging through the target.
 DEFAULT_PAGE_SIZE = 100
 DEFAULT_PAGE_ITEMS = 3

@@ -342,6 +342,30 @@ FROM order_documents
 WHERE _id IN (SELECT row_key FROM source_changes WHERE source_table = 'orders')
 """
 
+APPEND_ITEM_BATCH_SQL = """
+WITH batch AS (
+  SELECT item_row.order_item_id AS order_item_id, item_row.order_id AS order_id,
+         item_row.line_number AS line_number, item_row.sku AS sku, item_row.quantity AS quantity,
+         item_row.unit_price AS unit_price, item_row.updated_at AS updated_at
+  FROM (SELECT DISTINCT ON (change_id) * FROM source_changes)
+  WHERE source_table = 'order_items' AND op = 'insert'
+),
+key_counts AS (SELECT order_item_id, count(*) AS n FROM batch GROUP BY 1),
+line_counts AS (SELECT order_id, line_number, count(*) AS n FROM batch GROUP BY 1, 2)
+SELECT 'primary key' AS "constraint", count(*) FILTER (WHERE b.order_item_id IS NULL
+         OR b.order_item_id IN (SELECT order_item_id FROM order_items WHERE order_item_id IS NOT NULL)
+         OR (SELECT n FROM key_counts k WHERE k.order_item_id = b.order_item_id) > 1) AS violations FROM batch b
+UNION ALL SELECT 'unique line', count(*) FILTER (WHERE b.order_id IS NOT NULL AND b.line_number IS NOT NULL AND (
+         EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = b.order_id AND i.line_number = b.line_number)
+         OR (SELECT n FROM line_counts l WHERE l.order_id = b.order_id AND l.line_number = b.line_number) > 1))
+  FROM batch b
+UNION ALL SELECT 'foreign key', count(*) FILTER (WHERE b.order_id IS NULL
+         OR NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = b.order_id)) FROM batch b
+UNION ALL SELECT 'quantity', count(*) FILTER (WHERE coalesce(quantity <= 0, TRUE)) FROM batch
+UNION ALL SELECT 'price', count(*) FILTER (WHERE coalesce(unit_price < 0, TRUE)) FROM batch
+UNION ALL SELECT 'not null', count(*) FILTER (WHERE sku IS NULL OR line_number IS NULL OR updated_at IS NULL) FROM batch
+"""
+
 ORACLE_SQL = {
     "null_item_values": NULL_ITEM_VALUES_SQL,
     "duplicate_business_keys": DUPLICATE_BUSINESS_KEYS_SQL,
@@ -376,4 +400,5 @@ ORACLE_SQL = {
     "incremental_changed_orders": INCREMENTAL_CHANGED_ORDERS_SQL,
     "schema_contract_check": SCHEMA_CONTRACT_CHECK_SQL,
     "inspect_documents": INSPECT_DOCUMENTS_SQL,
+    "append_item_batch": APPEND_ITEM_BATCH_SQL,
 }

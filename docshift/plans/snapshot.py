@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docshift.errors import GuardError, ModeError
@@ -56,9 +56,13 @@ def run_snapshot(
     with phase("gate", metrics):
         gate_or_raise(orders, items, m)
     with phase("write", metrics):
-        docs = built_target_documents(orders, items, m)
+        built = Observation("built")
+        docs = built_target_documents(orders, items, m).observe(
+            built, F.count(F.lit(1)).alias("documents"), F.sum(F.size("items")).alias("items")
+        )
         written = write_table(upsert_documents(target.select(*DOCUMENT_FIELDS), docs), out_path)
-    log.info("snapshot written: %s", {k: v for k, v in metrics.items()})
+    metrics.update({f"built_{k}": v for k, v in built.get.items()})
+    log.info("snapshot written: %s", metrics)
     return written
 
 
