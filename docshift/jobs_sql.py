@@ -366,6 +366,43 @@ UNION ALL SELECT 'price', count(*) FILTER (WHERE coalesce(unit_price < 0, TRUE))
 UNION ALL SELECT 'not null', count(*) FILTER (WHERE sku IS NULL OR line_number IS NULL OR updated_at IS NULL) FROM batch
 """
 
+_ITEM_ORDER = "i.line_number ASC NULLS LAST, i.order_item_id ASC NULLS LAST"
+
+NESTED_ITEMS_SQL = f"""
+WITH r AS ({ACTIVE_ITEMS_OF_ACTIVE_ORDERS_SQL})
+SELECT i.order_id,
+       list({{'id': i.order_item_id, 'lineNumber': i.line_number, 'sku': trim(i.sku, ' '),
+             'quantity': i.quantity, 'unitPrice': i.unit_price,
+             'lineTotal': CASE WHEN abs({_LINE}) < 1e20 THEN CAST({_LINE} AS DECIMAL(22,2)) END}}
+            ORDER BY {_ITEM_ORDER}) AS items,
+       CASE WHEN count(*) FILTER (WHERE abs({_LINE}) >= 1e20) = 0 AND abs(sum({_LINE})) < 1e36
+            THEN CAST(sum({_LINE}) AS DECIMAL(38,2)) END AS order_total
+FROM r i GROUP BY i.order_id
+"""
+
+EXPECTED_DOCUMENTS_SQL = f"""
+WITH r AS ({ACTIVE_ITEMS_OF_ACTIVE_ORDERS_SQL}),
+lists AS (
+  SELECT i.order_id,
+         list({{'id': i.order_item_id, 'line_number': i.line_number, 'sku': trim(i.sku, ' '),
+               'quantity': i.quantity, 'unit_price': CAST(i.unit_price AS VARCHAR),
+               'line_total': CAST({_LINE} AS VARCHAR)}} ORDER BY {_ITEM_ORDER}) AS items,
+         CAST(sum({_LINE}) AS VARCHAR) AS total
+  FROM r i GROUP BY i.order_id
+)
+SELECT o.order_id,
+       {{'id': o.customer_id,
+        'name': concat_ws(' ', trim(o.customer_first_name, ' '), trim(o.customer_last_name, ' ')),
+        'email': lower(trim(o.customer_email, ' '))}} AS customer,
+       {_UTC.format(col='o.ordered_at')} AS ordered_at,
+       {_UTC.format(col='o.updated_at')} AS updated_at,
+       upper(trim(o.order_status, ' ')) AS status,
+       coalesce(l.items, []) AS items,
+       coalesce(l.total, '0') AS order_total
+FROM shop_orders o LEFT JOIN lists l ON l.order_id = o.order_id
+WHERE o.is_deleted = FALSE
+"""
+
 ORACLE_SQL = {
     "null_item_values": NULL_ITEM_VALUES_SQL,
     "duplicate_business_keys": DUPLICATE_BUSINESS_KEYS_SQL,
@@ -401,4 +438,6 @@ ORACLE_SQL = {
     "schema_contract_check": SCHEMA_CONTRACT_CHECK_SQL,
     "inspect_documents": INSPECT_DOCUMENTS_SQL,
     "append_item_batch": APPEND_ITEM_BATCH_SQL,
+    "nested_items": NESTED_ITEMS_SQL,
+    "expected_documents": EXPECTED_DOCUMENTS_SQL,
 }

@@ -53,6 +53,7 @@ class DocumentMapping:
     delete_flag: str
     quantity: str
     price: str
+    label: str
     parent_required: tuple[str, ...]
     child_required: tuple[str, ...]
     rule_messages: tuple[str, ...] = ORDER_RULE_MESSAGES
@@ -138,6 +139,7 @@ ORDERS = DocumentMapping(
     delete_flag="is_deleted",
     quantity="quantity",
     price="unit_price",
+    label="sku",
     parent_required=(
         "customer_id",
         "customer_first_name",

@@ -49,7 +49,7 @@ def order_item_struct(m: DocumentMapping = ORDERS) -> Column:
     return F.struct(
         F.col(m.child_key).alias("id"),
         F.col(m.child_order).alias("lineNumber"),
-        normalize_text("sku").alias("sku"),
+        normalize_text(m.label).alias("sku"),
         F.col(m.quantity).alias("quantity"),
         F.col(m.price).alias("unitPrice"),
         line_total(m.quantity, m.price).alias("lineTotal"),
