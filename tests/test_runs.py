@@ -110,4 +110,5 @@ def test_rerun_proof_holds_on_the_seed(spark):
     ]
     assert all(r.passed for r in phases.values()), phases
     assert phases["targeted_stale_resolution"].document_count == 3
+    assert not phases["targeted_stale_resolution"].fingerprint_equals_baseline
     assert phases["reset"].document_count == 4 and phases["reset"].fingerprint_equals_baseline
