@@ -12,6 +12,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from docshift import jobs
 from docshift.operators.documents import deleted_keys
@@ -109,3 +110,50 @@ def test_per_key_counts_match_plain_python(spark, data_dir, folder):
         if have != want:
             wrong.append((key, {k: (have[k], want[k]) for k in want if have[k] != want[k]}))
     assert not wrong, wrong[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_item_pairs_match_plain_python(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    orders, items, target = jobs._orders(spark, base), jobs._items(spark, base), jobs._target(spark, base)
+    aligned = rec.align(rec.expected_documents(orders, items), target).where("state = 'matched'")
+    want = []
+    for r in aligned.collect():
+        si, ti = r["src"]["items"] or [], r["tgt"]["items"] or []
+        for p, (s, t) in enumerate(zip(si, ti), start=1):
+            want.append(
+                (r["key"], p, field(s, "id"), field(t, "id"), field(s, "line_number"), field(t, "lineNumber"),
+                 field(s, "sku"), field(t, "sku"))
+            )
+    pairs = rec.item_pairs(aligned)
+    got = aligned.select("key", F.posexplode(pairs)).collect()
+    got = [
+        (r["key"], r["pos"] + 1, field(r["col"]["s"], "id"), field(r["col"]["t"], "id"),
+         field(r["col"]["s"], "line_number"), field(r["col"]["t"], "lineNumber"),
+         field(r["col"]["s"], "sku"), field(r["col"]["t"], "sku"))
+        for r in got
+    ]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_money_text_classes_match_plain_python(spark, data_dir, folder):
+    rows = jobs.money_text_check(spark, f"{data_dir}/{folder}").collect()
+    docs = jobs._target(spark, f"{data_dir}/{folder}").collect()
+    texts = set()
+    for d in docs:
+        texts.add(d["orderTotal"])
+        for x in d["items"] or []:
+            if x is not None:
+                texts.update([x["unitPrice"], x["lineTotal"]])
+    texts.discard(None)
+    assert sorted(r["money_text"] for r in rows) == sorted(texts)
+    for r in rows:
+        value = money(r["money_text"])
+        if value is None:
+            assert r["class"] == "invalid" and r["value"] is None
+        elif value == value.quantize(Decimal("0.01"), context=CTX):
+            assert r["class"] == "on_scale"
+            assert r["value"] == (value if abs(value) < Decimal("1e36") else None)
+        else:
+            assert r["class"] == "off_scale" and r["value"] is None
