@@ -35,6 +35,21 @@ def built_target_documents(orders: DataFrame, items: DataFrame, m: DocumentMappi
     return stored_form(assemble_documents(orders, items, m))
 
 
+def rebuild_documents(orders: DataFrame, items: DataFrame, keys: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """Stored documents for the given order keys only.
+
+    Both source tables are cut down to the keys with semi joins before any
+    nesting, so the work grows with the number of changed orders, not with the
+    size of the tables.
+    """
+    wanted = keys.select(F.col(keys.columns[0]).alias(m.parent_key)).distinct()
+    some_orders = orders.join(wanted, m.parent_key, "left_semi").select(*orders.columns)
+    some_items = items.join(
+        wanted.withColumnRenamed(m.parent_key, m.child_parent_key), m.child_parent_key, "left_semi"
+    ).select(*items.columns)
+    return built_target_documents(some_orders, some_items, m)
+
+
 def run_snapshot(
     orders: DataFrame,
     items: DataFrame,
@@ -93,9 +108,8 @@ def incremental_snapshot(
     """
     gate_or_raise(orders, items, m)
     changed = incremental_changed_orders(orders, items, watermark)
-    rebuilt = built_target_documents(orders, items, m).join(
-        changed.where(F.col("action") == "upsert").select(F.col("order_id").alias("_id")), "_id", "left_semi"
-    )
+    upserts = changed.where(F.col("action") == "upsert").select("order_id")
+    rebuilt = rebuild_documents(orders, items, upserts, m)
     touched = changed.select(F.col("order_id").alias("_id"))
     kept = target.select(*DOCUMENT_FIELDS).join(touched, "_id", "left_anti")
     return write_table(kept.unionByName(rebuilt), out_path)
