@@ -5,11 +5,10 @@
 WITH active_orders AS (
     SELECT * FROM {orders} WHERE is_deleted = FALSE
 ),
+-- Item lists are built for every order key with active items; the final join
+-- from active orders keeps only theirs, so no separate semi join is needed.
 active_items AS (
-    SELECT i.*
-    FROM {items} AS i
-    LEFT SEMI JOIN active_orders AS o ON i.order_id = o.order_id
-    WHERE i.is_deleted = FALSE
+    SELECT * FROM {items} WHERE is_deleted = FALSE
 ),
 priced_items AS (
     SELECT
