@@ -525,3 +525,35 @@ def report_json(report_row) -> str:
 def outcome(report_row) -> int:
     """Exit outcome: 0 pass, 1 mismatch."""
     return 0 if report_row["passed"] else 1
+
+
+UNREADABLE = 2
+
+
+def write_report(report_df: DataFrame, path: str) -> None:
+    """Write the one-row report as JSON lines (it holds counts and category names only)."""
+    report_df.coalesce(1).write.json(path)
+
+
+def run_reconciliation(spark, orders_path: str, items_path: str, target_path: str, report_path: str) -> int:
+    """Read, reconcile and write the report; return 0 (pass), 1 (mismatch) or 2 (unreadable input).
+
+    Inputs that cannot be read or do not have the expected columns give outcome
+    2 and a report with the single category ``boundary_error``.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        orders = spark.read.parquet(orders_path)
+        items = spark.read.parquet(items_path)
+        target = spark.read.parquet(target_path)
+        report_df = reconcile_source(orders, items, target)
+        row = report_df.first()
+    except AnalysisException:
+        boundary = spark.createDataFrame(
+            [(1, False, 0, 0, 0, 0, {"boundary_error": 1}, 1)], REPORT_SCHEMA
+        )
+        write_report(boundary, report_path)
+        return UNREADABLE
+    write_report(report_df, report_path)
+    return outcome(row)

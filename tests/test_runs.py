@@ -112,3 +112,30 @@ def test_rerun_proof_holds_on_the_seed(spark):
     assert phases["targeted_stale_resolution"].document_count == 3
     assert not phases["targeted_stale_resolution"].fingerprint_equals_baseline
     assert phases["reset"].document_count == 4 and phases["reset"].fingerprint_equals_baseline
+
+
+def test_reconciliation_outcomes_and_report_file(spark, data_dir):
+    import json
+    import os
+
+    from docshift.plans.reconcile import run_reconciliation
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = f"{data_dir}/sf0.001"
+    code = run_reconciliation(
+        spark, f"{base}/shop_orders.parquet", f"{base}/order_items.parquet", f"{base}/order_documents.parquet", f"{folder}/r1"
+    )
+    assert code == 1
+    part = [f for f in os.listdir(f"{folder}/r1") if f.endswith(".json")][0]
+    report = json.loads(open(f"{folder}/r1/{part}").read())
+    assert report["schema_version"] == 1 and report["mismatch_count"] > 0
+    missing = run_reconciliation(spark, f"{folder}/none", f"{folder}/none", f"{folder}/none", f"{folder}/r2")
+    assert missing == 2
+
+
+def test_scan_documents_keeps_known_fields(spark, data_dir):
+    from docshift.sources.documents import scan_documents
+
+    docs = scan_documents(spark, f"{data_dir}/odd/order_documents.parquet")
+    assert docs.schema.simpleString() == STORED_DOCUMENT_SCHEMA.simpleString()
+    assert docs.where(F.col("items").isNull()).count() == 0
