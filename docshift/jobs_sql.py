@@ -403,6 +403,12 @@ FROM shop_orders o LEFT JOIN lists l ON l.order_id = o.order_id
 WHERE o.is_deleted = FALSE
 """
 
+GATE_AFTER_CHANGES_SQL = f"""
+WITH shop_orders AS ({APPLY_ORDER_CHANGES_SQL}),
+order_items AS ({APPLY_ITEM_CHANGES_SQL})
+SELECT * FROM ({QUALITY_GATE_SQL})
+"""
+
 ORACLE_SQL = {
     "null_item_values": NULL_ITEM_VALUES_SQL,
     "duplicate_business_keys": DUPLICATE_BUSINESS_KEYS_SQL,
@@ -440,4 +446,5 @@ ORACLE_SQL = {
     "append_item_batch": APPEND_ITEM_BATCH_SQL,
     "nested_items": NESTED_ITEMS_SQL,
     "expected_documents": EXPECTED_DOCUMENTS_SQL,
+    "gate_after_changes": GATE_AFTER_CHANGES_SQL,
 }
