@@ -14,12 +14,12 @@ from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Row, SparkSession
 
+# collected timestamps are converted in the process time zone; keep it UTC
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from pyspark.sql import Row, SparkSession  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
