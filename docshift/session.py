@@ -10,6 +10,7 @@ steps that follow.
 from __future__ import annotations
 
 import logging
+import tempfile
 import time
 import uuid
 from contextlib import contextmanager
@@ -29,6 +30,10 @@ def work_dir(spark: SparkSession) -> str:
             conf_value = None
     if not conf_value:
         conf_value = spark.sparkContext.getCheckpointDir()
+    if not conf_value and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own disk is the shared storage
+        conf_value = tempfile.mkdtemp(prefix="docshift-")
+        spark.sparkContext.setCheckpointDir(conf_value)
     if not conf_value:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "
