@@ -9,7 +9,7 @@ order and partitioning never change a document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docshift.functions.money import line_total, money_text
@@ -160,12 +160,12 @@ def first_n_by_key(docs: DataFrame, n: int, max_items: int | None = None, key: s
         raise ValueError("n and max_items must be >= 0")
     page = docs.orderBy(key).limit(n + 1)
     if max_items is not None:
-        page = page.withColumn(
-            "items", F.when(F.col("items").isNotNull(), F.slice("items", 1, max_items) if max_items > 0 else F.filter("items", lambda x: F.lit(False)))
-        )
-    has_more = F.count(F.lit(1)).over(_whole()) > F.lit(n)
+        page = page.withColumn("items", F.when(F.col("items").isNotNull(), F.slice("items", 1, max_items)))
+    # both windows span only the page itself (at most n + 1 rows)
+    whole_page = Window.partitionBy(F.lit(0))
+    has_more = F.count(F.lit(1)).over(whole_page) > F.lit(n)
     numbered = page.withColumn("_has_more", has_more).withColumn(
-        "_rank", F.row_number().over(_whole().orderBy(key))
+        "_rank", F.row_number().over(whole_page.orderBy(key))
     )
     return (
         numbered.where(F.col("_rank") <= n)
@@ -173,9 +173,3 @@ def first_n_by_key(docs: DataFrame, n: int, max_items: int | None = None, key: s
         .withColumnRenamed("_has_more", "has_more")
         .orderBy(key)
     )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from docshift.functions.money import exact_equal, money_equal, parse_money
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
 from docshift.operators.documents import deleted_keys
-from docshift.operators.keys import keep_one_per_key
 
 EXPECTED_SQL = resources.files("docshift.plans").joinpath("expected_documents.sql").read_text()
 

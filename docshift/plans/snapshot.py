@@ -24,7 +24,7 @@ from docshift.operators.mutations import delete_by_keys, upsert_documents
 from docshift.operators.quality import gate_or_raise
 from docshift.plans.build import assemble_documents
 from docshift.plans.reconcile import reconcile_source
-from docshift.session import new_location, phase, write_table
+from docshift.session import phase, write_table
 from docshift.sources.tables import EXPECTED_TABLES, scan_with_contract
 
 log = logging.getLogger("docshift")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from decimal import Decimal, InvalidOperation
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
