@@ -373,6 +373,11 @@ def reconcile_report(spark: SparkSession, base: str) -> DataFrame:
     return rec.reconcile_source(orders, items, _target(spark, base))
 
 
+def reconcile_report_json(spark: SparkSession, base: str) -> DataFrame:
+    """The reconciliation report as one line of canonical JSON, as written to a report file."""
+    return rec.report_as_json(reconcile_report(spark, base))
+
+
 def parse_target_export(spark: SparkSession, base: str) -> DataFrame:
     """Typed documents read from the JSON-lines export."""
     return exp.parse_target_export(read_table(spark, base, "target_export"))

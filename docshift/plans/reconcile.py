@@ -504,6 +504,21 @@ def keys_by_category(checks: DataFrame) -> DataFrame:
     )
 
 
+def report_as_json(report_df: DataFrame) -> DataFrame:
+    """The report as one row of compact JSON text with keys in code-point order (``report``)."""
+    counts = F.struct(
+        *[F.col(c).alias(c) for c in ("active_source_items", "active_source_orders", "target_documents", "target_embedded_items")]
+    )
+    doc = F.struct(
+        counts.alias("counts"),
+        F.col("mismatch_categories").alias("mismatch_categories"),
+        F.col("mismatch_count").alias("mismatch_count"),
+        F.col("passed").alias("passed"),
+        F.col("schema_version").alias("schema_version"),
+    )
+    return report_df.select(F.to_json(doc).alias("report"))
+
+
 def report_json(report_row) -> str:
     """The report as compact JSON text with sorted keys (it holds counts and names only)."""
     payload = {
