@@ -199,7 +199,7 @@ def target_counts(spark: SparkSession, base: str) -> DataFrame:
     t = _target(spark, base)
     return t.agg(
         F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.coalesce(F.size("items"), F.lit(0)).cast("long")), F.lit(0)).alias("embedded_items"),
+        F.coalesce(F.sum(F.coalesce(F.array_size("items"), F.lit(0)).cast("long")), F.lit(0)).alias("embedded_items"),
     )
 
 

@@ -316,7 +316,7 @@ def extract_integrity(orders: DataFrame, items: DataFrame, extract: DataFrame, m
         + _named(
             extract,
             extracted_orders=F.count(F.lit(1)),
-            extracted_items=F.coalesce(F.sum(F.coalesce(F.size("items"), F.lit(0))), F.lit(0)),
+            extracted_items=F.coalesce(F.sum(F.coalesce(F.array_size("items"), F.lit(0))), F.lit(0)),
         )
     )
     names = [

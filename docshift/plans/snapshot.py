@@ -73,7 +73,7 @@ def run_snapshot(
     with phase("write", metrics):
         built = Observation("built")
         docs = built_target_documents(orders, items, m).observe(
-            built, F.count(F.lit(1)).alias("documents"), F.sum(F.size("items")).alias("items")
+            built, F.count(F.lit(1)).alias("documents"), F.sum(F.array_size("items")).alias("items")
         )
         written = write_table(upsert_documents(target.select(*DOCUMENT_FIELDS), docs), out_path)
     metrics.update({f"built_{k}": v for k, v in built.get.items()})
