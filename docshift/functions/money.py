@@ -13,12 +13,16 @@ texts into false matches, so a text is first parsed into
   sub / 10^30``, used for exact sums and products.
 
 Everything is built from regular expressions and decimal arithmetic, so it runs
-in the JVM without Python.
+in the JVM without Python.  A valid text, once trimmed, is an optional sign,
+digits with an optional point, and an optional exponent; the reading itself
+lives in ``money.sql`` as session SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from importlib import resources
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +31,6 @@ from docshift.mapping import LINE_MONEY, ORDER_MONEY
 WHOLE = T.DecimalType(38, 0)
 SUB_DIGITS = 28  # digits kept beyond the second decimal place in the exact form
 
-# A money text, once trimmed: optional sign, digits with an optional point, optional exponent.
-MONEY_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Whitespace removed around a money text before it is read.
-_WHITESPACE = " \t\n\r\f\u000b"
-# Plain money text: optional minus, up to 36 digits, a point and exactly two decimals.
-_PLAIN = r"^-?[0-9]{1,36}[.][0-9]{2}$"
-_PARTS = r"^([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -56,9 +52,23 @@ def money_text(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (keeps expression trees linear)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+_FUNCTIONS_SQL = resources.files("docshift.functions").joinpath("money.sql").read_text()
+PARSE_FUNCTION = "docshift_parse_money"
+
+
+def register_money_functions(spark: SparkSession) -> None:
+    """Register the money-reading SQL functions in the session (idempotent)."""
+    for statement in _FUNCTIONS_SQL.split("\n;\n"):
+        if statement.strip():
+            spark.sql(statement)
+
+
+def _ensure_registered() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        raise RuntimeError("parse_money needs an active Spark session")
+    if not spark.catalog.functionExists(PARSE_FUNCTION):
+        register_money_functions(spark)
 
 
 def parse_money(c: Column | str) -> Column:
@@ -69,107 +79,21 @@ def parse_money(c: Column | str) -> Column:
     non-zero digit lies beyond the second decimal place.  ``cents`` and ``sub``
     give the exact value as ``cents / 100 + sub / 10^30``; they are null when the
     value needs more than 36 integer digits or more than 30 decimal places.
-    Each intermediate value is bound once, so the expression stays small.
+
+    The reading is the SQL function ``docshift_parse_money`` (``money.sql``),
+    registered in the active session on first use: one call per use keeps
+    plans small, and plain two-decimal text takes a direct path.
     """
+    _ensure_registered()
+    return F.call_function(PARSE_FUNCTION, _col(c))
+
 
-    def parts(t: Column) -> Column:
-        exp_text = F.regexp_extract(t, _PARTS, 4)
-        int_digits = F.regexp_extract(t, _PARTS, 2)
-        digits = F.concat(int_digits, F.regexp_extract(t, _PARTS, 3))
-        return F.struct(
-            F.coalesce(t.rlike(MONEY_PATTERN), F.lit(False)).alias("ok"),
-            (F.regexp_extract(t, _PARTS, 1) == "-").alias("negative"),
-            F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).alias("exponent"),
-            F.length(int_digits).alias("n_int"),
-            digits.alias("digits"),
-        )
-
-    def normal(p: Column) -> Column:
-        no_lead = F.regexp_replace(p["digits"], "^0+", "")
-        return F.struct(
-            (p["ok"] & p["exponent"].isNotNull()).alias("valid"),
-            p["negative"].alias("negative"),
-            F.regexp_replace(no_lead, "0+$", "").alias("sig"),
-            # value = 0.<sig> x 10^point
-            (p["n_int"] + p["exponent"] - (F.length(p["digits"]) - F.length(no_lead))).alias("point"),
-        )
-
-    def layout(n: Column) -> Column:
-        point, sig = n["point"], n["sig"]
-        size = F.length(sig)
-        pad_left = F.greatest(F.least(-point, F.lit(40)), F.lit(0))
-        pad_right = F.greatest(F.least(point - size, F.lit(40)), F.lit(0))
-        whole = (
-            F.when(point <= 0, F.lit("0"))
-            .when(point >= size, F.concat(sig, F.repeat(F.lit("0"), pad_right)))
-            .otherwise(F.substring(sig, F.lit(1), point))
-        )
-        fraction = (
-            F.when(point <= 0, F.concat(F.repeat(F.lit("0"), pad_left), sig))
-            .when(point >= size, F.lit(""))
-            .otherwise(F.substring(sig, point + 1, F.lit(64)))
-        )
-        zero = sig == ""
-        places = size - point
-        return F.struct(
-            n["valid"].alias("valid"),
-            n["negative"].alias("negative"),
-            zero.alias("zero"),
-            F.when(zero, F.lit("0"))
-            .otherwise(
-                F.concat(F.when(n["negative"], F.lit("-")).otherwise(F.lit("")), sig, F.lit("e"), point.cast("string"))
-            )
-            .alias("canon"),
-            (zero | (places <= 2)).alias("on_scale"),
-            (zero | ((point <= 36) & (places <= 30))).alias("fits"),
-            whole.alias("whole"),
-            fraction.alias("fraction"),
-        )
-
-    def finish(x: Column) -> Column:
-        rest = F.substring(x["fraction"], 3, 64)
-        cents_text = F.concat(x["whole"], F.substring(F.rpad(x["fraction"], 2, "0"), 1, 2))
-        magnitude_cents = F.when(x["zero"], F.lit(0).cast(WHOLE)).otherwise(cents_text.try_cast(WHOLE))
-        magnitude_sub = F.when(x["zero"] | (F.length(rest) == 0), F.lit(0).cast(WHOLE)).otherwise(
-            F.rpad(rest, SUB_DIGITS, "0").try_cast(WHOLE)
-        )
-        usable = x["valid"] & x["fits"]
-        cents = F.when(usable, F.when(x["negative"], -magnitude_cents).otherwise(magnitude_cents))
-        sub = F.when(usable, F.when(x["negative"], -magnitude_sub).otherwise(magnitude_sub))
-        return _let(
-            F.struct(cents.alias("cents"), sub.alias("sub")),
-            lambda v: F.struct(
-                x["valid"].alias("valid"),
-                F.when(
-                    x["valid"],
-                    F.when(usable, _exact_canon(v["cents"], v["sub"])).otherwise(F.concat(F.lit("x"), x["canon"])),
-                ).alias("canon"),
-                (x["valid"] & x["on_scale"]).alias("on_scale"),
-                v["cents"].alias("cents"),
-                v["sub"].alias("sub"),
-            ),
-        )
-
-    def plain(t: Column) -> Column:
-        cents = F.regexp_replace(t, "[.]", "").cast(WHOLE)
-        return F.struct(
-            F.lit(True).alias("valid"),
-            _exact_canon(cents, F.lit(0).cast(WHOLE)).alias("canon"),
-            F.lit(True).alias("on_scale"),
-            cents.alias("cents"),
-            F.lit(0).cast(WHOLE).alias("sub"),
-        )
-
-    def general(t: Column) -> Column:
-        return _let(_let(_let(_let(t, parts), normal), layout), finish)
-
-    trimmed = F.trim(_col(c), F.lit(_WHITESPACE))
-    return F.when(F.coalesce(trimmed.rlike(_PLAIN), F.lit(False)), plain(trimmed)).otherwise(general(trimmed))
-
-
-def _exact_canon(cents: Column, sub: Column) -> Column:
-    """Canonical text of a value that fits the exact two-part form."""
-    return F.concat(cents.cast("string"), F.lit(":"), sub.cast("string"))
+def is_money_text(c: Column | str) -> Column:
+    """True when the text is valid money (same rule as ``parse_money``); usable inside lambdas."""
+    t = F.trim(_col(c), F.lit(" \t\n\r\f\u000b"))
+    exponent = F.regexp_extract(t, "[eE]([+-]?[0-9]+)$", 1)
+    shaped = t.rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+    return F.coalesce(shaped & ((exponent == "") | exponent.try_cast("int").isNotNull()), F.lit(False))
 
 
 def money_value(parsed: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshift.functions.money import parse_money
+from docshift.functions.money import is_money_text
 
 _TOP = T.StructType(
     [
@@ -97,7 +97,7 @@ def _is_object(v: Column) -> Column:
 
 def _valid_money(v: Column) -> Column:
     return F.coalesce(
-        v.rlike(_JSON_INTEGER) | (v.startswith("s:") & parse_money(F.substring(v, 3, 1 << 30))["valid"]),
+        v.rlike(_JSON_INTEGER) | (v.startswith("s:") & is_money_text(F.substring(v, 3, 1 << 30))),
         F.lit(False),
     )
 

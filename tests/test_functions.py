@@ -40,6 +40,15 @@ def test_money_equality_matches_exact_decimals(spark):
             assert want == got, (a.t, b.t)
 
 
+def test_money_validity_rule_matches_parser(spark):
+    from docshift.functions.money import is_money_text
+
+    rows = spark.createDataFrame([(t,) for t in MONEY_TEXTS], "t string").select(
+        parse_money("t")["valid"].alias("a"), is_money_text("t").alias("b")
+    ).collect()
+    assert all(r.a == r.b for r in rows)
+
+
 def test_money_exact_parts_reconstruct_the_value(spark):
     rows = spark.createDataFrame([(t,) for t in MONEY_TEXTS], "t string").select("t", parse_money("t").alias("p")).collect()
     for r in rows:
