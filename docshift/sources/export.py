@@ -122,15 +122,17 @@ def parse_target_export(export: DataFrame) -> DataFrame:
     t = F.col("t")
     raw_items = _items_array(t)
     objects = F.filter(F.coalesce(raw_items, F.array().cast(T.ArrayType(T.StringType()))), lambda e: _is_object(e))
+    # each element is parsed once; its fields are then read from the parsed struct
+    parsed = F.transform(objects, lambda e: F.from_json(e, _ITEM))
     items = F.transform(
-        objects,
-        lambda e: F.struct(
-            _integer(F.from_json(e, _ITEM)["id"]).alias("id"),
-            _integer(F.from_json(e, _ITEM)["lineNumber"], "int").alias("lineNumber"),
-            _text(F.from_json(e, _ITEM)["sku"]).alias("sku"),
-            _integer(F.from_json(e, _ITEM)["quantity"], "int").alias("quantity"),
-            _money_text(F.from_json(e, _ITEM)["unitPrice"]).alias("unitPrice"),
-            _money_text(F.from_json(e, _ITEM)["lineTotal"]).alias("lineTotal"),
+        parsed,
+        lambda o: F.struct(
+            _integer(o["id"]).alias("id"),
+            _integer(o["lineNumber"], "int").alias("lineNumber"),
+            _text(o["sku"]).alias("sku"),
+            _integer(o["quantity"], "int").alias("quantity"),
+            _money_text(o["unitPrice"]).alias("unitPrice"),
+            _money_text(o["lineTotal"]).alias("lineTotal"),
         ),
     )
     customer = F.from_json(t["customer"], _CUSTOMER)
