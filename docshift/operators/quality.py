@@ -138,41 +138,41 @@ def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = OR
         F.col("c_overflow") | (F.col("c_good_lines") == 0) | F.col("c_sum").isNull()
     )
     summary = joined.agg(
-        _total("p_null_flag").alias("r1"),
-        _total("c_null_flag").alias("r2"),
-        _total(F.when(F.col(pk).isNull(), F.col("p_active"))).alias("r3"),
-        F.count_if(F.coalesce(F.col("p_active"), F.lit(0)) > 1).cast("long").alias("r4"),
-        _total("c_null_key").alias("r5"),
-        _total("c_null_bkey").alias("r7"),
-        _total("c_dup_bkey").alias("r8"),
-        _total(F.when(~parent_present, F.col("c_active"))).alias("r9"),
-        _total("c_bad_qty").alias("r10"),
-        _total("c_bad_price").alias("r11"),
-        _total("p_required").alias("r12"),
-        _total("c_required").alias("r13"),
-        _total(F.when(parent_active & ~has_children, F.col("p_active"))).alias("r14"),
-        _total(F.when(parent_active & parent_present, F.col("c_null_line"))).alias("r15"),
+        _total("p_null_flag").alias("rule_1"),
+        _total("c_null_flag").alias("rule_2"),
+        _total(F.when(F.col(pk).isNull(), F.col("p_active"))).alias("rule_3"),
+        F.count_if(F.coalesce(F.col("p_active"), F.lit(0)) > 1).cast("long").alias("rule_4"),
+        _total("c_null_key").alias("rule_5"),
+        _total("c_null_bkey").alias("rule_7"),
+        _total("c_dup_bkey").alias("rule_8"),
+        _total(F.when(~parent_present, F.col("c_active"))).alias("rule_9"),
+        _total("c_bad_qty").alias("rule_10"),
+        _total("c_bad_price").alias("rule_11"),
+        _total("p_required").alias("rule_12"),
+        _total("c_required").alias("rule_13"),
+        _total(F.when(parent_active & ~has_children, F.col("p_active"))).alias("rule_14"),
+        _total(F.when(parent_active & parent_present, F.col("c_null_line"))).alias("rule_15"),
         F.count_if(parent_active & has_children & F.coalesce(order_total_bad, F.lit(True)))
         .cast("long")
-        .alias("r16"),
+        .alias("rule_16"),
     )
     dup_child_keys = (
         children.where(active)
         .groupBy(ck)
         .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).cast("long").alias("r6"))
+        .agg(F.count_if(F.col("n") > 1).cast("long").alias("rule_6"))
     )
     stacked = summary.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("position"), F.col(f"r{i}").alias("violations"))
+                    F.struct(F.lit(i).alias("position"), F.col(f"rule_{i}").alias("violations"))
                     for i in (1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16)
                 ]
             )
         ).alias("r")
     ).select("r.*")
-    six = dup_child_keys.select(F.lit(6).alias("position"), F.col("r6").alias("violations"))
+    six = dup_child_keys.select(F.lit(6).alias("position"), F.col("rule_6").alias("violations"))
     return stacked.unionByName(six)
 
 
