@@ -228,10 +228,14 @@ def inspect_documents(spark: SparkSession, base: str, keys: DataFrame | None = N
 def money_text_check(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct money text of the target classified as invalid, on_scale or off_scale."""
     t = _target(spark, base)
+    items = F.coalesce(F.col("items"), F.array())
+    every_text = F.concat(
+        F.array(F.col("orderTotal")),
+        F.transform(items, lambda x: x["unitPrice"]),
+        F.transform(items, lambda x: x["lineTotal"]),
+    )
     texts = (
-        t.select(F.col("orderTotal").alias("money_text"))
-        .unionByName(t.select(F.explode("items").alias("i")).select(F.col("i.unitPrice").alias("money_text")))
-        .unionByName(t.select(F.explode("items").alias("i")).select(F.col("i.lineTotal").alias("money_text")))
+        t.select(F.explode(every_text).alias("money_text"))
         .where(F.col("money_text").isNotNull())
         .distinct()
     )
