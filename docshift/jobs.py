@@ -196,11 +196,7 @@ def target_fingerprint(spark: SparkSession, base: str) -> DataFrame:
 
 def target_counts(spark: SparkSession, base: str) -> DataFrame:
     """Target documents and embedded items (null arrays count zero)."""
-    t = _target(spark, base)
-    return t.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.coalesce(F.sum(F.coalesce(F.array_size("items"), F.lit(0)).cast("long")), F.lit(0)).alias("embedded_items"),
-    )
+    return docs_ops.target_counts(_target(spark, base))
 
 
 def target_item_ids(spark: SparkSession, base: str) -> DataFrame:

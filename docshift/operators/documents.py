@@ -44,6 +44,49 @@ def provenance(source: str = PROVENANCE_SOURCE, mode: str = PROVENANCE_MODE) ->
     return F.struct(F.lit(source).alias("source"), F.lit(mode).alias("mode"))
 
 
+def stamp_provenance(df: DataFrame, source: str = PROVENANCE_SOURCE, mode: str = PROVENANCE_MODE) -> DataFrame:
+    """Add the constant ``migration`` object to every row."""
+    return df.withColumn("migration", provenance(source, mode))
+
+
+def nest_struct(fields: dict) -> Column:
+    """Group flat columns (name -> column or column name) into one object, in the given order."""
+    return F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in fields.items()])
+
+
+def project_document(df: DataFrame, key: str, fields: dict) -> DataFrame:
+    """Use ``key`` as ``_id`` and project the named fields (name -> column) in order."""
+    return df.select(
+        F.col(key).alias("_id"), *[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in fields.items()]
+    )
+
+
+def sum_money(children: DataFrame, key: str, amount: Column) -> DataFrame:
+    """Exact per-parent total of ``amount`` as ``decimal(38,2)`` (null on overflow)."""
+    return children.groupBy(key).agg(F.try_sum(amount.cast(ORDER_MONEY)).alias("total"))
+
+
+def target_counts(docs: DataFrame, array: str = "items") -> DataFrame:
+    """Documents and embedded elements; a null array or an empty collection counts zero."""
+    return docs.agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.coalesce(F.sum(F.coalesce(F.array_size(array), F.lit(0)).cast("long")), F.lit(0)).alias("embedded_items"),
+    )
+
+
+def distinct_child_keys(docs: DataFrame, path: str = "items.id", name: str = "item_id") -> DataFrame:
+    """Distinct non-null values of an embedded array field across all documents."""
+    return docs.select(F.explode(F.col(path)).alias(name)).where(F.col(name).isNotNull()).distinct()
+
+
+def zip_children(left: Column, right: Column) -> Column:
+    """Pair two arrays by position, stopping at the shorter one (a null array counts as empty)."""
+    left = F.coalesce(left, F.array())
+    right = F.coalesce(right, F.array())
+    pairs = F.zip_with(left, right, lambda a, b: F.struct(a.alias("left"), b.alias("right")))
+    return F.slice(pairs, 1, F.least(F.size(left), F.size(right)))
+
+
 def order_item_struct(m: DocumentMapping = ORDERS) -> Column:
     """One embedded item: id, line number, trimmed SKU, quantity, unit price and exact line total."""
     return F.struct(

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from docshift.functions.money import exact_equal, money_equal, parse_money
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
-from docshift.operators.documents import deleted_keys
+from docshift.operators.documents import deleted_keys, distinct_child_keys
 
 EXPECTED_SQL = resources.files("docshift.plans").joinpath("expected_documents.sql").read_text()
 
@@ -357,11 +357,7 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
 
 def target_item_ids(target: DataFrame) -> DataFrame:
     """Distinct non-null item ids embedded in any target row, stale and repeated rows included."""
-    return (
-        target.select(F.explode(F.col("items.id")).alias("item_id"))
-        .where(F.col("item_id").isNotNull())
-        .distinct()
-    )
+    return distinct_child_keys(target, "items.id", "item_id")
 
 
 def deleted_items_in_target(target: DataFrame, deleted_items: DataFrame) -> DataFrame:

@@ -49,3 +49,23 @@ def test_nesting_does_not_depend_on_names(spark):
     b = nest_children(filter_active(il, "voided"), INVOICE).orderBy("invoice_ref").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
     assert b[0]["items"][0]["sku"] == "KB-101"
+
+
+def test_small_document_helpers(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from docshift.operators.documents import nest_struct, project_document, stamp_provenance, sum_money, zip_children
+
+    # made-up rows for the helpers
+    df = spark.createDataFrame([(1, "a", Decimal("1.10")), (1, "b", Decimal("2.20")), (2, "c", None)], "k long, v string, m decimal(12,2)")
+    doc = project_document(df, "k", {"value": "v", "pair": nest_struct({"v": "v", "m": F.col("m")})})
+    assert doc.columns == ["_id", "value", "pair"]
+    assert tuple(stamp_provenance(doc).first()["migration"]) == ("postgresql", "snapshot")
+    totals = {r.k: r.total for r in sum_money(df, "k", F.col("m")).collect()}
+    assert totals == {1: Decimal("3.30"), 2: None}
+    pairs = spark.range(1).select(zip_children(F.array(F.lit(1), F.lit(2), F.lit(3)), F.array(F.lit(9))).alias("p")).first().p
+    assert [(x.left, x.right) for x in pairs] == [(1, 9)]
+    empty = spark.range(1).select(zip_children(F.lit(None).cast("array<int>"), F.array(F.lit(1))).alias("p")).first().p
+    assert empty == []
