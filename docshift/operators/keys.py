@@ -56,4 +56,4 @@ def stale_keys(target_keys: DataFrame, source_keys: DataFrame, target_key: str,
 def present_keys(target_keys: DataFrame, keys: DataFrame, target_key: str) -> DataFrame:
     """Distinct target keys that are among ``keys`` (target intersect keys)."""
     k = keys.select(F.col(keys.columns[0]).alias(target_key))
-    return target_keys.select(target_key).distinct().join(k, target_key, "left_semi")
+    return target_keys.select(target_key).join(k, target_key, "left_semi").distinct()

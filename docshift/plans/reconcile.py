@@ -361,9 +361,15 @@ def target_item_ids(target: DataFrame) -> DataFrame:
 
 
 def deleted_items_in_target(target: DataFrame, deleted_items: DataFrame) -> DataFrame:
-    """Embedded item ids that are keys of soft-deleted source items."""
+    """Embedded item ids that are keys of soft-deleted source items.
+
+    Ids are filtered by the deleted keys before they are de-duplicated, so when
+    the deleted keys are few the planner can broadcast them and the full list of
+    embedded ids is never shuffled.
+    """
     keys = deleted_items.select(F.col(deleted_items.columns[0]).alias("item_id"))
-    return target_item_ids(target).join(keys, "item_id", "left_semi")
+    ids = target.select(F.explode(F.col("items.id")).alias("item_id")).where(F.col("item_id").isNotNull())
+    return ids.join(keys, "item_id", "left_semi").distinct()
 
 
 def _sum(c: str) -> Column:
