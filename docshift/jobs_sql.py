@@ -172,7 +172,8 @@ FROM shop_orders WHERE is_deleted = FALSE
 """
 
 TARGET_COUNTS_SQL = """
-SELECT count(*) AS documents, coalesce(sum(coalesce(len(items), 0)), 0) AS embedded_items FROM order_documents
+SELECT count(*) AS documents, CAST(coalesce(sum(coalesce(len(items), 0)), 0) AS BIGINT) AS embedded_items
+FROM order_documents
 """
 
 TARGET_ITEM_IDS_SQL = """
@@ -208,9 +209,10 @@ FROM s FULL OUTER JOIN t ON s.k = t.k
 
 DUPLICATE_KEY_COUNTS_SQL = """
 SELECT
-  (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM shop_orders WHERE is_deleted = FALSE GROUP BY order_id))
+  CAST((SELECT coalesce(sum(n - 1), 0)
+        FROM (SELECT count(*) AS n FROM shop_orders WHERE is_deleted = FALSE GROUP BY order_id)) AS BIGINT)
     AS duplicate_source_key,
-  (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM order_documents GROUP BY _id))
+  CAST((SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM order_documents GROUP BY _id)) AS BIGINT)
     AS duplicate_target_key
 """
 
