@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshift.functions.money import exact_equal, money_equal, parse_money
+from docshift.functions.money import PARSE_FUNCTION, SUB_DIGITS, exact_equal, money_equal, parse_money
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
 from docshift.operators.documents import deleted_keys, distinct_child_keys
 
@@ -65,6 +65,23 @@ def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.sparkSession.sql(EXPECTED_SQL, orders=orders, items=items)
 
 
+def _sql_money_equal(a: str, b: str) -> str:
+    """SQL for exact equality of two parsed money structs; null when either is invalid."""
+    return f"(CASE WHEN {a}.valid AND {b}.valid THEN {a}.canon = {b}.canon END)"
+
+
+def _sql_exact_equal(cents_a: str, sub_a: str, cents_b: str, sub_b: str) -> str:
+    """SQL for exact equality of two values in the two-part form; null when a part is unknown."""
+    gap = f"try_subtract({cents_a}, {cents_b})"
+    sub_gap = f"try_subtract({sub_b}, {sub_a})"
+    scaled = f"try_cast(try_multiply({gap}, CAST('{10 ** SUB_DIGITS}' AS DECIMAL(38,0))) AS DECIMAL(38,0))"
+    return f"(CASE WHEN {gap} IS NOT NULL AND {sub_gap} IS NOT NULL THEN coalesce({scaled} = {sub_gap}, false) END)"
+
+
+def _ensure_money_functions() -> None:
+    parse_money(F.lit(None).cast("string"))
+
+
 def _empty(array_type: T.ArrayType) -> Column:
     return F.array().cast(array_type)
 
@@ -233,72 +250,64 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         "_tot",
         F.posexplode_outer("_pairs").alias("_pos", "_pair"),
     )
-    s, t = F.col("_pair.s"), F.col("_pair.t")
-    in_s = F.col("_pos") < F.col("n_s")
-    in_t = F.col("_pos") < F.col("n_t")
-    paired = (F.col("_state") == 0) & in_s & in_t
-    items = exploded.select(
+    # The per-item work is written as SQL expressions: one call each keeps plan building cheap.
+    _ensure_money_functions()
+    items = exploded.selectExpr(
         *carried,
         "_tot",
         "_pos",
-        in_s.alias("in_s"),
-        in_t.alias("in_t"),
-        paired.alias("paired"),
-        (in_s & s.isNull()).alias("s_null"),
-        (in_t & t.isNull()).alias("t_null"),
-        (in_t & (t.isNull() | t["id"].isNull())).alias("t_null_id"),
-        (
-            ~(
-                s["id"].eqNullSafe(t["id"])
-                & s["line_number"].eqNullSafe(t["lineNumber"])
-                & s["sku"].eqNullSafe(t["sku"])
-                & s["quantity"].eqNullSafe(t["quantity"])
-            )
-        ).alias("scalars_differ"),
-        s["quantity"].alias("q"),
-        parse_money(s["unit_price"]).alias("sp"),
-        parse_money(s["line_total"]).alias("sl"),
-        parse_money(t["unitPrice"]).alias("tp"),
-        parse_money(t["lineTotal"]).alias("tl"),
+        "_pos < n_s AS in_s",
+        "_pos < n_t AS in_t",
+        "_state = 0 AND _pos < n_s AND _pos < n_t AS paired",
+        "_pos < n_s AND _pair.s IS NULL AS s_null",
+        "_pos < n_t AND _pair.t IS NULL AS t_null",
+        "_pos < n_t AND (_pair.t IS NULL OR _pair.t.id IS NULL) AS t_null_id",
+        "NOT (_pair.s.id <=> _pair.t.id AND _pair.s.line_number <=> _pair.t.lineNumber "
+        "AND _pair.s.sku <=> _pair.t.sku AND _pair.s.quantity <=> _pair.t.quantity) AS scalars_differ",
+        "_pair.s.quantity AS q",
+        f"{PARSE_FUNCTION}(_pair.s.unit_price) AS sp",
+        f"{PARSE_FUNCTION}(_pair.s.line_total) AS sl",
+        f"{PARSE_FUNCTION}(_pair.t.unitPrice) AS tp",
+        f"{PARSE_FUNCTION}(_pair.t.lineTotal) AS tl",
     )
-    price_eq = money_equal(F.col("sp"), F.col("tp"))
-    line_eq = money_equal(F.col("sl"), F.col("tl"))
-    q10 = F.col("q").cast(T.DecimalType(10, 0))
-    prod_cents = F.try_multiply(q10, F.col("sp.cents")).try_cast(T.DecimalType(38, 0))
-    prod_sub = F.try_multiply(q10, F.col("sp.sub")).try_cast(T.DecimalType(38, 0))
-    s_item = F.col("in_s") & ~F.col("s_null")
-    t_item = F.col("in_t") & ~F.col("t_null")
-    line_ok = F.coalesce(exact_equal(prod_cents, prod_sub, F.col("sl.cents"), F.col("sl.sub")), F.lit(False))
-
-    def count(cond: Column) -> Column:
-        return F.count_if(F.coalesce(cond, F.lit(False)))
-
-    def exact_sum(cond: Column, value: Column) -> Column:
+    price_eq = _sql_money_equal("sp", "tp")
+    line_eq = _sql_money_equal("sl", "tl")
+    prod_cents = "try_cast(try_multiply(CAST(q AS DECIMAL(10,0)), sp.cents) AS DECIMAL(38,0))"
+    prod_sub = "try_cast(try_multiply(CAST(q AS DECIMAL(10,0)), sp.sub) AS DECIMAL(38,0))"
+    s_item = "(in_s AND NOT s_null)"
+    t_item = "(in_t AND NOT t_null)"
+    line_ok = f"coalesce({_sql_exact_equal(prod_cents, prod_sub, 'sl.cents', 'sl.sub')}, false)"
+
+    def count(cond: str) -> str:
+        return f"count_if(coalesce({cond}, false))"
+
+    def exact_sum(cond: str, value: str) -> str:
         # zero over no items; null only when the sum overflows (null parts are counted separately)
-        return F.when(F.count_if(F.coalesce(cond, F.lit(False))) == 0, F.lit(0).cast(T.DecimalType(38, 0))).otherwise(
-            F.try_sum(F.when(cond, value))
-        )
-
+        return f"CASE WHEN {count(cond)} = 0 THEN CAST(0 AS DECIMAL(38,0)) ELSE try_sum(CASE WHEN {cond} THEN {value} END) END"
+
+    sums = {
+        "s_nulls": count("s_null"),
+        "t_nulls": count("t_null"),
+        "t_null_ids": count("t_null_id"),
+        "n_scalar": count("paired AND scalars_differ"),
+        "n_price": count(f"paired AND {price_eq} = false"),
+        "n_line": count(f"paired AND {line_eq} = false"),
+        "n_money_invalid": f"{count(f'paired AND {price_eq} IS NULL')} + {count(f'paired AND {line_eq} IS NULL')}",
+        "t_invalid_lines": count(f"{t_item} AND NOT tl.valid"),
+        "t_items": count(t_item),
+        "t_unsummable": count(f"{t_item} AND tl.cents IS NULL"),
+        "t_cents": exact_sum(t_item, "tl.cents"),
+        "t_sub": exact_sum(t_item, "tl.sub"),
+        "t_line_is_total": f"bool_or({t_item} AND coalesce({_sql_money_equal('tl', '_tot')}, false))",
+        "s_invalid_items": count(f"{s_item} AND (q IS NULL OR NOT sp.valid OR NOT sl.valid)"),
+        "s_bad_lines": count(f"{s_item} AND NOT {line_ok}"),
+        "s_unsummable": count(f"{s_item} AND ({prod_cents} IS NULL OR {prod_sub} IS NULL)"),
+        "s_cents": exact_sum(s_item, prod_cents),
+        "s_sub": exact_sum(s_item, prod_sub),
+    }
     per_key = items.groupBy("key").agg(
         *[F.first(c).alias(c) for c in carried if c != "key"],
-        count(F.col("s_null")).alias("s_nulls"),
-        count(F.col("t_null")).alias("t_nulls"),
-        count(F.col("t_null_id")).alias("t_null_ids"),
-        count(F.col("paired") & F.col("scalars_differ")).alias("n_scalar"),
-        count(F.col("paired") & (price_eq == F.lit(False))).alias("n_price"),
-        count(F.col("paired") & (line_eq == F.lit(False))).alias("n_line"),
-        (count(F.col("paired") & price_eq.isNull()) + count(F.col("paired") & line_eq.isNull())).alias("n_money_invalid"),
-        count(t_item & ~F.col("tl.valid")).alias("t_invalid_lines"),
-        count(t_item).alias("t_items"),
-        count(t_item & F.col("tl.cents").isNull()).alias("t_unsummable"),
-        exact_sum(t_item, F.col("tl.cents")).alias("t_cents"),
-        exact_sum(t_item, F.col("tl.sub")).alias("t_sub"),
-        F.bool_or(t_item & F.coalesce(money_equal(F.col("tl"), F.col("_tot")), F.lit(False))).alias("t_line_is_total"),
-        count(s_item & (F.col("q").isNull() | ~F.col("sp.valid") | ~F.col("sl.valid"))).alias("s_invalid_items"),
-        count(s_item & ~line_ok).alias("s_bad_lines"),
-        count(s_item & (prod_cents.isNull() | prod_sub.isNull())).alias("s_unsummable"),
-        exact_sum(s_item, prod_cents).alias("s_cents"),
-        exact_sum(s_item, prod_sub).alias("s_sub"),
+        *[F.expr(sql).alias(name) for name, sql in sums.items()],
     )
 
     staged = per_key.withColumn(
