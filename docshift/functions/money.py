@@ -63,7 +63,8 @@ def register_money_functions(spark: SparkSession) -> None:
             spark.sql(statement)
 
 
-def _ensure_registered() -> None:
+def ensure_money_functions() -> None:
+    """Make sure the active session has the money-reading SQL functions."""
     spark = SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError("parse_money needs an active Spark session")
@@ -84,7 +85,7 @@ def parse_money(c: Column | str) -> Column:
     registered in the active session on first use: one call per use keeps
     plans small, and plain two-decimal text takes a direct path.
     """
-    _ensure_registered()
+    ensure_money_functions()
     return F.call_function(PARSE_FUNCTION, _col(c))
 
 

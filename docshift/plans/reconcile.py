@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshift.functions.money import PARSE_FUNCTION, SUB_DIGITS, exact_equal, money_equal, parse_money
+from docshift.functions.money import (
+    PARSE_FUNCTION,
+    SUB_DIGITS,
+    ensure_money_functions,
+    exact_equal,
+    money_equal,
+    parse_money,
+)
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
 from docshift.operators.documents import deleted_keys, distinct_child_keys
 
@@ -78,10 +85,6 @@ def _sql_exact_equal(cents_a: str, sub_a: str, cents_b: str, sub_b: str) -> str:
     return f"(CASE WHEN {gap} IS NOT NULL AND {sub_gap} IS NOT NULL THEN coalesce({scaled} = {sub_gap}, false) END)"
 
 
-def _ensure_money_functions() -> None:
-    parse_money(F.lit(None).cast("string"))
-
-
 def _empty(array_type: T.ArrayType) -> Column:
     return F.array().cast(array_type)
 
@@ -251,7 +254,7 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         F.posexplode_outer("_pairs").alias("_pos", "_pair"),
     )
     # The per-item work is written as SQL expressions: one call each keeps plan building cheap.
-    _ensure_money_functions()
+    ensure_money_functions()
     items = exploded.selectExpr(
         *carried,
         "_tot",
