@@ -242,7 +242,7 @@ def money_text_check(spark: SparkSession, base: str) -> DataFrame:
 # --- reconciliation ----------------------------------------------------------------
 
 
-def _checks(spark, base):
+def _key_checks(spark, base):
     orders, items = _sources(spark, base)
     deleted = docs_ops.deleted_keys(orders, "order_id")
     aligned = rec.align(rec.expected_documents(orders, items), _target(spark, base), deleted_keys=deleted)
@@ -309,13 +309,13 @@ def deleted_items_in_target(spark: SparkSession, base: str) -> DataFrame:
 
 def count_parity(spark: SparkSession, base: str) -> DataFrame:
     """Absolute differences of distinct keys and item totals between the two sides."""
-    checks = _checks(spark, base)
+    checks = _key_checks(spark, base)
     totals = rec.category_totals(checks)
     return totals.select("active_order_count", "active_item_count")
 
 
 def _sum_of(spark, base, columns: dict) -> DataFrame:
-    checks = _checks(spark, base)
+    checks = _key_checks(spark, base)
     return checks.agg(*[F.coalesce(F.sum(src), F.lit(0)).cast("long").alias(name) for name, src in columns.items()])
 
 
@@ -364,7 +364,7 @@ def source_arithmetic(spark: SparkSession, base: str) -> DataFrame:
 
 def mismatched_keys_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Per order key, the categories it fails and how often."""
-    return rec.keys_by_category(_checks(spark, base))
+    return rec.keys_by_category(_key_checks(spark, base))
 
 
 def reconcile_report(spark: SparkSession, base: str) -> DataFrame:
