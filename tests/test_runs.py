@@ -139,3 +139,35 @@ def test_scan_documents_keeps_known_fields(spark, data_dir):
     docs = scan_documents(spark, f"{data_dir}/odd/order_documents.parquet")
     assert docs.schema.simpleString() == STORED_DOCUMENT_SCHEMA.simpleString()
     assert docs.where(F.col("items").isNull()).count() == 0
+
+
+def test_load_assertions_on_the_seed(spark):
+    from docshift.operators.quality import assert_metrics, load_metrics
+
+    orders, items = seed(spark)
+    metrics = load_metrics(orders, items)
+    values = {r.metric: r.value for r in metrics.collect()}
+    expected = {
+        "order_rows": 5, "active_orders": 4, "item_rows": 9, "active_items": 7, "orphan_items": 0,
+        "duplicate_business_keys": 0, "invalid_quantity": 0, "invalid_price": 0, "grand_total": Decimal("428.99"),
+    }
+    assert values == {k: Decimal(v) for k, v in expected.items()}
+    assert_metrics(metrics, {k: Decimal(v) for k, v in expected.items()})
+    with pytest.raises(GateError, match="grand_total"):
+        assert_metrics(metrics, {"grand_total": Decimal("1.00")})
+
+
+def test_latest_crawl_guard(spark, data_dir):
+    from docshift.sources.tables import require_latest_crawl_accepted, schema_contract_check
+
+    checks = schema_contract_check(spark.read.parquet(f"{data_dir}/sf0.001/catalog_columns.parquet"))
+    rows = sorted(checks.collect(), key=lambda r: (r.crawled_at, r.crawl_id))
+    assert any(r.accepted for r in rows) and not all(r.accepted for r in rows)
+    if rows[-1].accepted:
+        require_latest_crawl_accepted(checks)
+    else:
+        with pytest.raises(SchemaDriftError):
+            require_latest_crawl_accepted(checks)
+    rejected = checks.where(~F.col("accepted"))
+    with pytest.raises(SchemaDriftError):
+        require_latest_crawl_accepted(rejected)
