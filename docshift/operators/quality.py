@@ -272,7 +272,12 @@ def load_metrics(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDER
     dec = "decimal(38,2)"
     parts = (
         _named(orders, order_rows=F.count(F.lit(1)), active_orders=_count_if(_is_active(flag)))
-        + _named(items, item_rows=F.count(F.lit(1)))
+        + _named(
+            items,
+            item_rows=F.count(F.lit(1)),
+            invalid_quantity=_count_if(_is_active(flag) & (F.col(m.quantity).isNull() | (F.col(m.quantity) <= 0))),
+            invalid_price=_count_if(_is_active(flag) & (F.col(m.price).isNull() | (F.col(m.price) < 0))),
+        )
         + _named(
             relevant,
             active_items=F.count(F.lit(1)),
@@ -280,11 +285,6 @@ def load_metrics(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDER
         )
         + _named(active_items.join(all_order_keys, fk, "left_anti"), orphan_items=F.count(F.lit(1)))
         + _named(dup_pairs, duplicate_business_keys=F.count_if(F.col("n") > 1))
-        + _named(
-            active_items,
-            invalid_quantity=_count_if(F.col(m.quantity).isNull() | (F.col(m.quantity) <= 0)),
-            invalid_price=_count_if(F.col(m.price).isNull() | (F.col(m.price) < 0)),
-        )
     )
     stacked = reduce(
         DataFrame.unionByName, [p.select(F.col("name").alias("metric"), F.col("value").cast(dec).alias("value")) for p in parts]
