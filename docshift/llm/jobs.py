@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docshift.llm import quality, toxicity
 from docshift.llm.components import saved
 from docshift.llm.decontamination import find_test_items
+from docshift.llm.jaccard import near_copies
 from docshift.session import read_table
 
 
@@ -52,3 +53,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.with_ratio(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Classes of documents that share nine tenths of their 3-word shingles."""
+    return near_copies(read_table(spark, base, "documents"), size=3, percent=90)
