@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import quality, toxicity
+from docshift.llm import embeddings, licences, links, mixing, pii, quality, toxicity
 from docshift.llm.components import saved
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
@@ -58,3 +58,46 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, base: str) -> DataFrame:
     """Classes of documents that share nine tenths of their 3-word shingles."""
     return near_copies(read_table(spark, base, "documents"), size=3, percent=90)
+
+
+#: Hosts (with all below them) and path prefixes whose verdict is known.
+URL_RULES = [
+    links.Rule("block", "net", "/"),
+    links.Rule("allow", "example.net", "/en/"),
+    links.Rule("block", "example.com", "/de/"),
+    links.Rule("allow", "org", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to keep each page, by rules and by what its host links to."""
+    return links.judge(read_table(spark, base, "pages"), URL_RULES)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return mixing.words_taken(mixing.mix(read_table(spark, base, "documents"), size))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans."""
+    docs = read_table(spark, base, "documents")
+    rows = pii.find_personal_data(docs, pii.fit(docs), ["doc_id"])
+    order = F.array(*(F.lit(k) for k in pii.KINDS))
+    placed = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s.start, F.array_position(order, s.kind), s.end, s.kind)))
+    text = lambda spans: F.array_join(F.transform(placed(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda k: lambda s: s.kind == k
+    counts = [F.size(F.filter("found", of_kind(k))).cast("bigint").alias(f"n_{k}") for k in pii.KINDS]
+    every = text(F.array_union("found", "added"))
+    return rows.select("doc_id", *counts, F.sha2(text("found"), 256).alias("base_sha256"), every.alias("spans"))
+
+
+def embedding_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Classes of vectors with a cosine of at least 0.9."""
+    return embeddings.near_vectors(read_table(spark, base, "embeddings"), 0.9)
+
+
+def licence_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The licence that each document is, and those that its lines grant."""
+    return licences.match(read_table(spark, base, "documents"), licences.known(spark))
