@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import embeddings, licences, links, mixing, pii, quality, toxicity
+from docshift.llm import embeddings, licences, links, mixing, pii, quality, repeats, toxicity
 from docshift.llm.components import saved
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     known = labels.where(~_held_out(5, 0)).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = toxicity.fit(docs, known)
     held_out = F.coalesce(_held_out(5, 0), F.lit(False))
     return toxicity.with_ratio(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -101,3 +101,9 @@ def embedding_classes(spark: SparkSession, base: str) -> DataFrame:
 def licence_matches(spark: SparkSession, base: str) -> DataFrame:
     """The licence that each document is, and those that its lines grant."""
     return licences.match(read_table(spark, base, "documents"), licences.known(spark))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What stays of every document once all 200-byte strings that occur twice are gone."""
+    rows = repeats.remove_repeats(read_table(spark, base, "documents"), 200)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

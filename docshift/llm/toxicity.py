@@ -7,7 +7,7 @@ word to both models, and such pairs are left to the backoff: only shared counts
 mean log-likelihood ratio of its words; of each ratio only what goes beyond a factor of two and
 beyond chance counts, as the rest tells what the labelled texts are about rather than their tone.
 
-Spark counts words and pairs over all labelled texts.  An expression is kept if it makes
+Spark counts words over all texts, and pairs over all labelled ones.  An expression is kept if it makes
 up at least ``1 / MODEL_SIZE`` of what was counted, so a model can't hold more than
 ``MODEL_SIZE`` words and as many pairs however large the corpus is; that bounds what is sent to tasks.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from docshift.llm.calibration import Logistic, fit_logistic
 from docshift.llm.components import saved
-from docshift.llm.text import ALPHANUMERIC, mix, runs, words
+from docshift.llm.text import ALPHANUMERIC, lists, mix, runs, words
 
 MODEL_SIZE = 1 << 20
 LEAST_COUNT = 20
@@ -54,14 +54,11 @@ class ToxicityModel(NamedTuple):
     ratio: np.ndarray  # log ratio of the pair
     scale: Logistic
 
-    def mean_ratio(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Mean log-likelihood ratio per word; 0 for texts without words."""
-        n = len(bounds) - 1
-        row, code = encode(data, bounds, self.word)
+    def mean_ratio(self, row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
+        """Mean log-likelihood ratio per word of n texts; 0 for texts without words."""
         if not len(row):
             return np.zeros(n)
-        before = np.concatenate([[0], code[:-1]])
-        before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
+        before = _before(row, code)
         value = self.backoff[before] + self.alone[code]
         if len(self.pair):
             key = before * np.int64(len(self.word) + 1) + code
@@ -84,50 +81,79 @@ def encode(data: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.
     return found.row, np.where(known[at] == value, at + 1, 0)
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """(key, toxic, plain, contexts) over all texts.
+def _before(row: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The code before each one; 0 at the start of a text."""
+    before = np.roll(code, 1)
+    before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
+    return before
+
+
+def _contexts(which: np.ndarray, before: np.ndarray, n: int) -> np.ndarray:
+    """Per expression, a bit for each of 64 kinds of word before it."""
+    bits = np.zeros(n, np.uint64)
+    np.bitwise_or.at(bits, which, np.uint64(1) << (mix(before) & np.uint64(63)))
+    return bits.view(np.int64)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, bounds in runs(batch):
+            found = words(data, bounds, ALPHANUMERIC).hash
+            key, which = np.unique(found, return_inverse=True)
+            columns = key.view(np.int64), np.bincount(which, minlength=len(key)), _contexts(which, np.roll(found, 1), len(key))
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["key", "n", "contexts"])
 
-    ``keys`` gives (row, key, hash of the word before) of a run's expressions; ``contexts`` has a bit
-    for each of 64 kinds of word before.
-    """
 
+def _coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(row, code) of the words in a batch's ``codes`` lists."""
+    codes = batch.column("codes")
+    row = np.repeat(np.arange(len(codes)), np.diff(codes.offsets.to_numpy()))
+    return row, codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _count_pairs(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, bounds in runs(batch):
-                row, key, before = keys(data, bounds)
-                toxic = part.column("toxic").to_numpy(zero_copy_only=False)[row] == 1
-                key, which = np.unique(key, return_inverse=True)
-                contexts = np.zeros(len(key), np.uint64)
-                np.bitwise_or.at(contexts, which, np.uint64(1) << (before & np.uint64(63)))
-                counts = [np.bincount(which[m], minlength=len(key)) for m in (toxic, ~toxic)]
-                yield pa.record_batch([pa.array(x.view(np.int64)) for x in (key, *counts, contexts)], ["key", "toxic", "plain", "contexts"])
-
-    counted = texts.mapInArrow(count, "key bigint, toxic bigint, plain bigint, contexts bigint")
-    return counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.bit_or("contexts").alias("contexts"))
-
-
-def fit(texts: DataFrame) -> ToxicityModel:
-    """A model from rows with ``text`` and ``toxic`` (0 or 1; others are ignored)."""
-    texts = saved(texts.where("toxic in (0, 1)").select("text", "toxic"), "labelled-texts")
-
-    def single(data, bounds):
-        found = words(data, bounds, ALPHANUMERIC)
-        return found.row, found.hash.view(np.int64), np.roll(found.hash, 1)
-
-    counts = saved(_counted(texts, single), "word-counts")
-    total = counts.agg(F.sum(F.col("toxic") + F.col("plain"))).first()[0] or 0
-    least = max(LEAST_COUNT, total / MODEL_SIZE)
-    well_known = (F.col("toxic") + F.col("plain") >= least) & (F.bit_count("contexts") >= LEAST_CONTEXTS)
-    known = np.sort(counts.where(well_known).select("key").toPandas()["key"].to_numpy(np.int64))
-    size = len(known) + 1
+            row, code = _coded(batch)
+            before = _before(row, code)
+            key, which = np.unique(before * np.int64(size) + code, return_inverse=True)
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[row] == 1
+            counts = [np.bincount(which[m], minlength=len(key)) for m in (toxic, ~toxic)]
+            columns = key, *counts, _contexts(which, np.roll(before, 1).view(np.uint64), len(key))
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["key", "toxic", "plain", "contexts"])
+
+    return count
 
-    def pairs(data, bounds):
-        row, code = encode(data, bounds, known)
-        before = np.concatenate([[0], code[:-1]]) if len(code) else code
-        before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
-        return row, before * np.int64(size) + code, mix(np.roll(before, 1).view(np.uint64))
 
-    seen = saved(_counted(texts, pairs), "pair-counts").withColumns({"v": F.expr(f"key div {size}"), "w": F.col("key") % size})
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from all texts (``doc_id``, ``text``) and some labels (``doc_id``, ``toxic``: 0 or 1, others are ignored).
+
+    The vocabulary comes from all texts.  Texts then become lists of word codes, so that labels meet
+    a fraction of the bytes.
+    """
+    counts = docs.select("text").mapInArrow(_count_words, "key bigint, n bigint, contexts bigint")
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.bit_or("contexts").alias("contexts"))
+    counts = saved(counts.where(F.col("n") >= LEAST_COUNT), "word-counts")
+    least = lambda total: max(LEAST_COUNT, (total or 0) / MODEL_SIZE)
+    diverse = F.bit_count("contexts") >= LEAST_CONTEXTS
+    often = F.col("n") >= least(counts.agg(F.sum("n")).first()[0])
+    known = np.sort(counts.where(often & diverse).select("key").toPandas()["key"].to_numpy(np.int64))
+    size = len(known) + 1
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, bounds in runs(batch):
+                row, codes = encode(data, bounds, known)
+                yield pa.record_batch([part.column("doc_id"), lists(codes.astype(np.int32), row, part.num_rows)], ["doc_id", "codes"])
+
+    key = docs.schema["doc_id"].dataType.simpleString()
+    coded = docs.select("doc_id", "text").mapInArrow(code, f"doc_id {key}, codes array<int>")
+    # labels may be as many as documents: both sides are sorted, whatever their size
+    texts = saved(coded.join(labels.where("toxic in (0, 1)").hint("merge"), "doc_id").select("codes", "toxic"), "labelled-texts")
+    seen = texts.mapInArrow(_count_pairs(size), "key bigint, toxic bigint, plain bigint, contexts bigint").groupBy("key")
+    seen = saved(seen.agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.bit_or("contexts").alias("contexts")), "pair-counts")
+    seen = seen.withColumns({"v": F.expr(f"key div {size}"), "w": F.col("key") % size})
+    well_known = (F.col("toxic") + F.col("plain") >= least(seen.agg(F.sum(F.col("toxic") + F.col("plain"))).first()[0])) & diverse
 
     by_word = seen.groupBy("w").agg(F.sum("toxic"), F.sum("plain"), F.count("*")).toPandas().to_numpy(float)
     by_before = seen.groupBy("v").agg(F.sum("toxic"), F.sum("plain")).toPandas().to_numpy(float)
@@ -155,9 +181,13 @@ def fit(texts: DataFrame) -> ToxicityModel:
     backoff = _beyond_chance(np.log(rest[0] / rest[1]), after.sum(0) * rarer)
     ratio = _beyond_chance(np.log(p[0] / p[1]), kept[["toxic", "plain"]].to_numpy(float).sum(1) * rarer)
     model = ToxicityModel(known, backoff, alone, pair, ratio, Logistic(1.0, 0.0))
-    n = texts.count()
-    sample = texts.sample(min(1.0, CALIBRATION_ROWS / max(n, 1)), seed=7).limit(CALIBRATION_ROWS)
-    points = with_ratio(sample, model, ["toxic"]).toPandas()
+    sample = texts.sample(min(1.0, CALIBRATION_ROWS / max(texts.count(), 1)), seed=7).limit(CALIBRATION_ROWS)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column("toxic").cast(pa.int32()), pa.array(model.mean_ratio(*_coded(batch), batch.num_rows))], ["toxic", "ratio"])
+
+    points = sample.mapInArrow(rate, "toxic int, ratio double").toPandas()
     return model._replace(scale=fit_logistic(_spread(points["ratio"].to_numpy(float)), points["toxic"].to_numpy(float)))
 
 
@@ -170,7 +200,7 @@ def with_ratio(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> Dat
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in runs(batch):
-                ratio = model.mean_ratio(data, bounds)
+                ratio = model.mean_ratio(*encode(data, bounds, model.word), part.num_rows)
                 yield pa.record_batch([*(part.column(c) for c in columns), pa.array(ratio), pa.array(model.score(ratio))], [*columns, "ratio", "score"])
 
     source = docs.select(*columns, "text")
