@@ -92,7 +92,7 @@ def draws(quota: np.ndarray, shard_slots: int, seed: int) -> np.ndarray:
             drawn += np.minimum(np.random.default_rng([seed, k, int(short)]).multinomial(short, room / room.sum()), room)
         rows.append(drawn)
         left -= drawn
-    return np.array(rows, np.int64).reshape(-1, len(quota))
+    return np.array(rows, np.int64).reshape(len(rows), len(quota))
 
 
 class Mix(NamedTuple):

@@ -38,7 +38,7 @@ class Words(NamedTuple):
     start: np.ndarray  # byte offset within the run
 
 
-class _Powers:
+class Powers:
     """Powers of the multiplier and of its inverse, grown on demand."""
 
     up = down = np.ones(1, np.uint64)
@@ -87,7 +87,7 @@ def words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> Words:
     start = np.flatnonzero(first)
     if not len(start):
         return Words(start, np.zeros(0, np.uint64), start)
-    up, down = _Powers.of(len(data))
+    up, down = Powers.of(len(data))
     value = np.add.reduceat(low * up, start) * down[start]
     return Words(np.searchsorted(bounds, start, side="right") - 1, mix(value), start)
 
