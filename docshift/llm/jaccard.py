@@ -6,7 +6,7 @@ here the pivots are documents themselves:
 
 1. A document with a partner shares all but a tenth of its shingles with it (at the default
    threshold).  Documents with more shingles that no other text has are set aside, on
-   counts over a fifth of the shingle space, which can only err towards keeping one.
+   counts over a part of the shingle space, which can only err towards keeping one.
 2. Of linked documents, each has one of the other's rarest shingles among its own.  All documents
    with such a shingle form a region around a pivot, the one with fewest rare shingles; regions with one
    pivot are one, and documents near several pivots are copied to each.
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from docshift.llm.components import components, saved
 from docshift.llm.text import SPACED, lists, mix, runs, shingles, words
 
-SAMPLED = 5  # one in so many shingles is counted to set documents aside
 FIRST_PIVOTS = 16  # further pivots per region in the first round; each round takes 16 times as many
 
 
@@ -144,8 +143,10 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     no linked row has an id.
     """
     spare = 1 - percent / 100
+    # a text without partners has twice as many shingles of its own in the counted part as it may have in all
+    counted = max(1, int(1 / (2 * spare))) if spare else 1
     docs = docs.select("doc_id", "text")
-    prints = saved(_sets(docs.withColumn("text_key", F.xxhash64("text")), size, ["doc_id", "text_key"], SAMPLED), "shingle-prints")
+    prints = saved(_sets(docs.withColumn("text_key", F.xxhash64("text")), size, ["doc_id", "text_key"], counted), "shingle-prints")
     sets = _candidates(docs, prints, size, spare)
     classes = components(_links(sets, percent, spare)).withColumnRenamed("node", "id")
     named = sets.select("a", "b", "id").join(classes, "id", "left").select("a", "b", F.coalesce("component", "id").alias("class"))
