@@ -20,6 +20,7 @@ lives in ``money.sql`` as session SQL functions.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from importlib import resources
 
 from pyspark.sql import Column, SparkSession
@@ -92,15 +93,13 @@ def parse_money(c: Column | str) -> Column:
 def is_money_text(c: Column | str) -> Column:
     """True when the text is valid money (same rule as ``parse_money``); usable inside lambdas."""
     t = F.trim(_col(c), F.lit(" \t\n\r\f\u000b"))
-    exponent = F.regexp_extract(t, "[eE]([+-]?[0-9]+)$", 1)
-    shaped = t.rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.coalesce(shaped & ((exponent == "") | exponent.try_cast("int").isNotNull()), F.lit(False))
+    return F.coalesce(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"), F.lit(False))
 
 
 def money_value(parsed: Column) -> Column:
     """The exact value of a parsed on-scale money text as ``decimal(38,2)``, else null."""
     return F.when(
-        parsed["on_scale"], F.try_divide(parsed["cents"], F.lit(100)).try_cast(ORDER_MONEY)
+        parsed["on_scale"], F.try_multiply(parsed["cents"], F.lit(Decimal("0.01"))).try_cast(ORDER_MONEY)
     )
 
 

@@ -120,10 +120,12 @@ def money_overflow(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def assert_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Named load assertions: row counts, zero-violation counts and the exact grand total."""
-    orders, items = _sources(spark, base)
-    return q.load_metrics(orders, items)
+def assert_metrics(spark: SparkSession, base: str, expected: dict | None = None) -> DataFrame:
+    """Row counts, zero-violation counts and the exact grand total; fails where one differs from ``expected``."""
+    metrics = q.load_metrics(*_sources(spark, base))
+    if expected:
+        q.assert_metrics(metrics, expected)
+    return metrics
 
 
 def deleted_order_keys(spark: SparkSession, base: str) -> DataFrame:
@@ -453,14 +455,22 @@ def upsert_order_rows(spark: SparkSession, base: str) -> DataFrame:
     return mut.upsert_rows(_orders(spark, base), batch, "order_id")
 
 
-def append_item_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Constraint violations of the batch of inserted items; the batch is appended only when all are zero."""
+def append_item_batch(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Constraint violations of the batch of inserted items.
+
+    Only when all are zero, the items with the batch appended are written to ``out_path``
+    (by default a new location).
+    """
     orders, items = _sources(spark, base)
     inserts = ch.dedup_changes(_changes(spark, base)).where(
         (F.col("source_table") == "order_items") & (F.col("op") == "insert")
     )
     batch = inserts.select("item_row.*").withColumn("is_deleted", F.coalesce(F.col("is_deleted"), F.lit(False)))
-    return mut.constraint_violations(batch, items, orders)
+    batch = write_table(batch, new_location(spark, "item-batch"))
+    report = write_table(mut.constraint_violations(batch, items, orders), new_location(spark, "item-batch-report"))
+    if report.where(F.col("violations") > 0).isEmpty():
+        write_table(items.unionByName(batch.select(items.columns)), out_path or new_location(spark, "items-appended"))
+    return report
 
 
 def update_orders_by_key(spark: SparkSession, base: str, expect: int | None = None) -> DataFrame:
@@ -482,6 +492,7 @@ def set_orders_deleted(spark: SparkSession, base: str) -> DataFrame:
 
 def run_snapshot(spark: SparkSession, base: str, mode: str = "snapshot") -> DataFrame:
     """Gate, build and upsert into the existing target; the new target is written to a new location."""
+    snapshot.check_mode(mode)
     orders, items = _sources(spark, base)
     return snapshot.run_snapshot(orders, items, _target(spark, base), new_location(spark, "snapshot"), mode)
 
@@ -576,41 +587,41 @@ def verify_rerun(spark: SparkSession, base: str) -> DataFrame:
 # --- streams ---------------------------------------------------------------------------
 
 
-def _stream_state(spark, name):
-    return new_location(spark, name)
+# Each stream keeps its progress and logged changes in ``state``; a job started again on the same
+# folder goes on where the last one stopped.  Without it, the stream starts afresh in a new folder.
 
 
-def stream_apply_order_changes(spark: SparkSession, base: str) -> DataFrame:
+def stream_apply_order_changes(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Orders kept current by the change log read as a stream."""
     from docshift.streaming.changes import stream_apply_changes
 
     schema = _changes(spark, base).schema
     return stream_apply_changes(
         spark, _orders(spark, base), f"{base.rstrip('/')}/source_changes.parquet", schema,
-        _stream_state(spark, "stream-orders"), "orders", "order_id", "order_row",
+        state or new_location(spark, "stream-orders"), "orders", "order_id", "order_row",
     )
 
 
-def stream_apply_item_changes(spark: SparkSession, base: str) -> DataFrame:
+def stream_apply_item_changes(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Items kept current by the change log read as a stream."""
     from docshift.streaming.changes import stream_apply_changes
 
     schema = _changes(spark, base).schema
     return stream_apply_changes(
         spark, _items(spark, base), f"{base.rstrip('/')}/source_changes.parquet", schema,
-        _stream_state(spark, "stream-items"), "order_items", "order_item_id", "item_row",
+        state or new_location(spark, "stream-items"), "order_items", "order_item_id", "item_row",
     )
 
 
-def stream_validate_changes(spark: SparkSession, base: str) -> DataFrame:
+def stream_validate_changes(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Quarantined changes: change rows whose image breaks a source rule."""
     from docshift.streaming.changes import stream_validate_changes as run
 
     schema = _changes(spark, base).schema
-    return run(spark, f"{base.rstrip('/')}/source_changes.parquet", schema, _stream_state(spark, "stream-validate"))
+    return run(spark, f"{base.rstrip('/')}/source_changes.parquet", schema, state or new_location(spark, "stream-validate"))
 
 
-def stream_refresh_documents(spark: SparkSession, base: str) -> DataFrame:
+def stream_refresh_documents(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Target documents refreshed from the change stream."""
     from docshift.streaming.changes import stream_refresh_documents as run
 
@@ -618,7 +629,7 @@ def stream_refresh_documents(spark: SparkSession, base: str) -> DataFrame:
     orders, items = _sources(spark, base)
     return run(
         spark, orders, items, _target(spark, base), f"{base.rstrip('/')}/source_changes.parquet", schema,
-        _stream_state(spark, "stream-refresh"),
+        state or new_location(spark, "stream-refresh"),
     )
 
 

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from docshift.errors import BatchRejected, GuardError
 
 
-def upsert_documents(target: DataFrame, docs: DataFrame, key: str = "_id") -> DataFrame:
+def upsert_documents(target: DataFrame, docs: DataFrame, key: str = "_id", keys: DataFrame | None = None) -> DataFrame:
     """Insert new documents and replace every existing row of a key by its new document.
 
     Rows of keys not in ``docs`` stay unchanged, repeats included; nothing is
     deleted and nothing is merged field by field.  Applying the same documents to
-    the result again gives the same rows.
+    the result again gives the same rows.  ``keys``, where the caller has the keys of
+    ``docs`` at hand, saves building the documents a second time to list them.
     """
-    replaced = docs.select(key).distinct()
+    replaced = (docs if keys is None else keys).select(key).distinct()
     kept = target.join(replaced, key, "left_anti").select(*target.columns)
     return kept.unionByName(docs.select(*target.columns))
 
@@ -123,7 +124,9 @@ def update_by_key(
     With ``only_active`` (a delete-flag column) only rows whose flag is false
     change.  With ``expect``, the number of rows that now hold the new values
     must equal it, else :class:`GuardError` is raised and nothing changes.
+    A key with several changes is refused in the same way.
     """
+    assert_unique_keys(changes.where(F.col(key).isNotNull()), key)
     new = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
     joined = table.join(new, key, "left")
     eligible = F.coalesce(F.col("_hit"), F.lit(False))

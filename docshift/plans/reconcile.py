@@ -19,6 +19,7 @@ The report carries counts and category names only, never a key or value.
 from __future__ import annotations
 
 import json
+import logging
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ from docshift.functions.money import (
 from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
 from docshift.operators.documents import deleted_keys, distinct_child_keys
 
+log = logging.getLogger("docshift")
+
 EXPECTED_SQL = resources.files("docshift.plans").joinpath("expected_documents.sql").read_text()
 
 # Categories of the reconciliation report, in name order.
@@ -566,22 +569,23 @@ def write_report(report_df: DataFrame, path: str) -> None:
 def run_reconciliation(spark, orders_path: str, items_path: str, target_path: str, report_path: str) -> int:
     """Read, reconcile and write the report; return 0 (pass), 1 (mismatch) or 2 (unreadable input).
 
-    Inputs that cannot be read or do not have the expected columns give outcome
+    Inputs that are missing, damaged or without the expected columns give outcome
     2 and a report with the single category ``boundary_error``.
     """
-    from pyspark.errors import AnalysisException
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
 
     try:
         orders = spark.read.parquet(orders_path)
         items = spark.read.parquet(items_path)
         target = spark.read.parquet(target_path)
-        report_df = reconcile_source(orders, items, target)
-        row = report_df.first()
-    except AnalysisException:
+        row = reconcile_source(orders, items, target).first()
+    except (PySparkException, Py4JJavaError) as error:
+        log.error("reconciliation stopped: %s", type(error).__name__)
         boundary = spark.createDataFrame(
             [(1, False, 0, 0, 0, 0, {"boundary_error": 1}, 1)], REPORT_SCHEMA
         )
         write_report(boundary, report_path)
         return UNREADABLE
-    write_report(report_df, report_path)
+    write_report(spark.createDataFrame([row], REPORT_SCHEMA), report_path)
     return outcome(row)

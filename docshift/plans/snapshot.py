@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docshift.errors import GuardError, ModeError
 from docshift.mapping import DOCUMENT_FIELDS, ORDERS, DocumentMapping
-from docshift.operators.documents import stored_form
+from docshift.operators.documents import filter_active, stored_form
 from docshift.operators.fingerprint import fingerprint
 from docshift.operators.keys import stale_keys
 from docshift.operators.mutations import delete_by_keys, upsert_documents
@@ -50,6 +50,17 @@ def rebuild_documents(orders: DataFrame, items: DataFrame, keys: DataFrame, m: D
     return built_target_documents(some_orders, some_items, m)
 
 
+def active_keys(orders: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """``_id`` of every active order: once the gate has passed, the keys of the built documents."""
+    return filter_active(orders, m.delete_flag).select(F.col(m.parent_key).alias("_id"))
+
+
+def check_mode(mode: str) -> None:
+    """Refuse any load mode but ``snapshot``."""
+    if mode != "snapshot":
+        raise ModeError(f"unsupported load mode: {mode!r}")
+
+
 def run_snapshot(
     orders: DataFrame,
     items: DataFrame,
@@ -64,8 +75,7 @@ def run_snapshot(
     Only mode ``snapshot`` is accepted.  Stale and repeated documents of keys
     that are not rebuilt stay as they are; nothing is ever deleted.
     """
-    if mode != "snapshot":
-        raise ModeError(f"unsupported load mode: {mode!r}")
+    check_mode(mode)
     metrics = metrics if metrics is not None else {}
     scan_with_contract({"orders": orders, "order_items": items}, EXPECTED_TABLES)
     with phase("gate", metrics):
@@ -75,7 +85,7 @@ def run_snapshot(
         docs = built_target_documents(orders, items, m).observe(
             built, F.count(F.lit(1)).alias("documents"), F.sum(F.array_size("items")).alias("items")
         )
-        written = write_table(upsert_documents(target.select(*DOCUMENT_FIELDS), docs), out_path)
+        written = write_table(upsert_documents(target.select(*DOCUMENT_FIELDS), docs, keys=active_keys(orders, m)), out_path)
     metrics.update({f"built_{k}": v for k, v in built.get.items()})
     log.info("snapshot written: %s", metrics)
     return written
@@ -104,7 +114,9 @@ def incremental_snapshot(
     """Rebuild documents of orders changed after ``watermark`` and remove those no longer active.
 
     The gate runs on the whole source.  Keys with no source row at all are never
-    touched.  A rerun with the same watermark writes the same target.
+    touched.  A rerun with the same watermark writes the same target.  Once the target is
+    written, the latest update time of the source is stored beside it, in ``<out_path>-watermark``,
+    as the ``watermark`` of the next run.
     """
     gate_or_raise(orders, items, m)
     changed = incremental_changed_orders(orders, items, watermark)
@@ -112,7 +124,11 @@ def incremental_snapshot(
     rebuilt = rebuild_documents(orders, items, upserts, m)
     touched = changed.select(F.col("order_id").alias("_id"))
     kept = target.select(*DOCUMENT_FIELDS).join(touched, "_id", "left_anti")
-    return write_table(kept.unionByName(rebuilt), out_path)
+    written = write_table(kept.unionByName(rebuilt), out_path)
+    latest = orders.select("updated_at").union(items.select("updated_at")).agg(F.max("updated_at").alias("latest"))
+    given = F.lit(watermark).cast("timestamp")
+    write_table(latest.select(F.greatest("latest", given).alias("watermark")), f"{out_path}-watermark")
+    return written
 
 
 def repair_target(

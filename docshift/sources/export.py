@@ -30,8 +30,8 @@ _ITEM = T.StructType(
     [T.StructField(n, T.StringType()) for n in ("id", "lineNumber", "sku", "quantity", "unitPrice", "lineTotal")]
 )
 _PROVENANCE = T.StructType([T.StructField(n, T.StringType()) for n in ("source", "mode")])
-_INTEGER = r"^[ns]:-?[0-9]+$"
-_JSON_INTEGER = r"^n:-?[0-9]+$"
+_INTEGER = r"^[ns]:-?[0-9]+\z"
+_JSON_INTEGER = r"^n:-?[0-9]+\z"
 
 
 def _make_tagger():
@@ -80,7 +80,7 @@ tag_scalars, tag_json_text = _make_tagger()
 
 
 def _integer(v: Column, dtype: str = "bigint") -> Column:
-    return F.when(v.rlike(_INTEGER), F.substring(v, 3, 64).try_cast(dtype))
+    return F.when(v.rlike(_INTEGER), F.substring(v, 3, 1 << 30).try_cast(dtype))
 
 
 def _text(v: Column) -> Column:

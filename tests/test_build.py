@@ -1,4 +1,4 @@
-"""Building documents: golden results, exact decimals, gate rejections, order invariance."""
+"""Building documents: exact results, decimal limits, one rejection per gate rule, order invariance."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshift.errors import GateError
 from docshift.mapping import ITEM_SCHEMA, ORDER_SCHEMA
@@ -14,46 +15,28 @@ from docshift.operators.quality import quality_gate
 from docshift.plans.build import build_documents
 
 
-def tz(hours):
-    return timezone(timedelta(hours=hours))
-
-
 def ts(y, mo, d, h, mi, offset=0, sec=0, micro=0):
-    return datetime(y, mo, d, h, mi, sec, micro, tzinfo=tz(offset))
+    return datetime(y, mo, d, h, mi, sec, micro, tzinfo=timezone(timedelta(hours=offset)))
 
 
-# Small made-up order store used by several tests: five orders, nine items.
-SEED_ORDERS = [
-    (1001, 42, " Ava ", " Smith ", " Ava.Smith@Example.COM ", " shipped ", ts(2026, 8, 1, 10, 30, -4), ts(2026, 8, 1, 11, 10, -4), False),
-    (1002, 77, "Mateo", "Garcia", " MATEO.GARCIA@example.com", " processing ", ts(2026, 8, 2, 18, 15, 2), ts(2026, 8, 2, 18, 45, 2), False),
-    (1003, 91, "Li", "Wei", "li.wei@example.com ", " new ", ts(2026, 8, 3, 9, 0, 9), ts(2026, 8, 3, 9, 5, 9), False),
-    (1004, 55, "Noah", "Jones", "noah.jones@example.com", "cancelled", ts(2026, 8, 4, 8, 0), ts(2026, 8, 4, 8, 30), True),
-    (1005, 66, "Sara", "Ahmed", " sara.ahmed@example.com ", " paid ", ts(2026, 8, 5, 12, 0, -7), ts(2026, 8, 5, 12, 20, -7), False),
-]
-SEED_ITEMS = [
-    (5001, 1001, 1, "KB-101", 2, Decimal("25.00"), ts(2026, 8, 1, 11, 0, -4), False),
-    (5002, 1001, 2, "MS-205", 1, Decimal("19.95"), ts(2026, 8, 1, 11, 5, -4), False),
-    (5003, 1002, 1, "MON-24", 1, Decimal("199.99"), ts(2026, 8, 2, 18, 30, 2), False),
-    (5004, 1002, 2, "CBL-2M", 3, Decimal("7.50"), ts(2026, 8, 2, 18, 31, 2), False),
-    (5005, 1002, 3, "PAD-XL", 1, Decimal("12.25"), ts(2026, 8, 2, 18, 32, 2), False),
-    (5006, 1003, 1, "USB-C-65W", 1, Decimal("49.90"), ts(2026, 8, 3, 9, 2, 9), False),
-    (5007, 1004, 1, "OLD-001", 1, Decimal("5.00"), ts(2026, 8, 4, 8, 10), False),
-    (5008, 1005, 1, "CAM-1080", 1, Decimal("74.40"), ts(2026, 8, 5, 12, 10, -7), False),
-    (5009, 1005, 2, "CAM-CASE", 1, Decimal("9.60"), ts(2026, 8, 5, 12, 11, -7), True),
-]
+NOON = ts(2027, 5, 4, 12, 0)
 
-# Second made-up fixture: same ids, different values, unsorted lines and a deleted order.
-T_ORDERS = [
-    (1001, 42, "  Ava ", " Smith  ", " AVA@Example.COM ", " shipped ", ts(2026, 8, 1, 9, 30, -5), ts(2026, 8, 1, 15, 10), False),
-    (1002, 43, "Noah", "Jones", "noah@example.com", "NEW", ts(2026, 8, 2, 10, 0), ts(2026, 8, 2, 10, 5), False),
-    (1003, 44, "Deleted", "Order", "deleted@example.com", "NEW", ts(2026, 8, 3, 0, 0), ts(2026, 8, 3, 0, 0), True),
+# Made-up rows. 11: its time falls on the next day in UTC; 14: leap day, lines stored in reverse;
+# 15: deleted, with an item that is not; 18: a free item.
+ORDERS = [
+    (11, 3, "  Ines", "Duarte ", "Ines.D@Mail.Test ", "packed ", ts(2027, 2, 10, 23, 15, -3), ts(2027, 2, 11, 6, 0, 5), False),
+    (14, 8, "Tomas", " Berg", "t.berg@mail.test", "Open", ts(2028, 2, 29, 12, 0), ts(2028, 2, 29, 12, 0, 0, 59, 999999), False),
+    (15, 3, "Ines", "Duarte", "ines.d@mail.test", "void", NOON, NOON, True),
+    (18, 21, "Oki", "Mori", "OKI@MAIL.TEST", "sent", NOON, NOON, False),
 ]
-T_ITEMS = [
-    (5001, 1001, 2, " MOUSE-2 ", 3, Decimal("0.10"), ts(2026, 8, 1, 0, 0), False),
-    (5002, 1001, 1, " KB-101 ", 2, Decimal("25.00"), ts(2026, 8, 1, 0, 0), False),
-    (5003, 1001, 3, "DELETED", 1, Decimal("99.99"), ts(2026, 8, 1, 0, 0), True),
-    (5004, 1002, 1, "CABLE-1", 1, Decimal("7.25"), ts(2026, 8, 2, 0, 0), False),
-    (5005, 1003, 1, "DELETED-ORDER-ITEM", 1, Decimal("1.00"), ts(2026, 8, 3, 0, 0), False),
+ITEMS = [
+    (201, 14, 2, " bolt ", 40, Decimal("0.05"), NOON, False),
+    (202, 14, 1, "nut", 40, Decimal("0.03"), NOON, False),
+    (203, 11, 5, "lamp", 2, Decimal("31.49"), NOON, False),
+    (204, 11, 7, "bulb", 6, Decimal("1.10"), NOON, True),
+    (205, 15, 1, "wire", 1, Decimal("4.00"), NOON, False),
+    (206, 18, 1, "fuse", 3, Decimal("0.00"), NOON, False),
+    (207, 18, 2, "plug", 1, Decimal("2.75"), NOON, False),
 ]
 
 
@@ -61,143 +44,106 @@ def frames(spark, orders, items):
     return spark.createDataFrame(orders, ORDER_SCHEMA), spark.createDataFrame(items, ITEM_SCHEMA)
 
 
-def test_seed_documents(spark):
-    docs = build_documents(*frames(spark, SEED_ORDERS, SEED_ITEMS)).collect()
-    assert [d["_id"] for d in docs] == [1001, 1002, 1003, 1005]
-    by_id = {d["_id"]: d for d in docs}
-    d = by_id[1001]
-    assert (d["customer"]["id"], d["customer"]["name"], d["customer"]["email"]) == (42, "Ava Smith", "ava.smith@example.com")
-    assert (d["orderedAt"], d["updatedAt"], d["status"]) == ("2026-08-01T14:30:00Z", "2026-08-01T15:10:00Z", "SHIPPED")
-    assert [i["id"] for i in d["items"]] == [5001, 5002]
-    assert d["orderTotal"] == Decimal("69.95")
-    assert tuple(d["migration"]) == ("postgresql", "snapshot")
-    assert by_id[1002]["customer"]["email"] == "mateo.garcia@example.com"
-    assert by_id[1002]["orderedAt"] == "2026-08-02T16:15:00Z"
-    assert by_id[1002]["orderTotal"] == Decimal("234.74")
-    assert by_id[1003]["orderedAt"] == "2026-08-03T00:00:00Z"
-    assert by_id[1003]["orderTotal"] == Decimal("49.90")
-    assert by_id[1005]["orderedAt"] == "2026-08-05T19:00:00Z"
-    assert [i["id"] for i in by_id[1005]["items"]] == [5008]
-    assert sum(len(x["items"]) for x in docs) == 7
-
-
-def test_transform_documents(spark):
-    docs = build_documents(*frames(spark, T_ORDERS, T_ITEMS)).collect()
-    assert [d["_id"] for d in docs] == [1001, 1002]
-    d = docs[0]
-    assert d["customer"]["name"] == "Ava Smith" and d["customer"]["email"] == "ava@example.com"
-    assert (d["orderedAt"], d["updatedAt"], d["status"]) == ("2026-08-01T14:30:00Z", "2026-08-01T15:10:00Z", "SHIPPED")
-    assert [i["sku"] for i in d["items"]] == ["KB-101", "MOUSE-2"]
-    assert [i["lineTotal"] for i in d["items"]] == [Decimal("50.00"), Decimal("0.30")]
-    assert d["orderTotal"] == Decimal("50.30")
-    assert docs[1]["orderTotal"] == Decimal("7.25")
-    schema = dict((f.name, f.dataType.simpleString()) for f in build_documents(*frames(spark, T_ORDERS, T_ITEMS)).schema)
-    assert schema["orderTotal"] == "decimal(38,2)"
-    assert schema["items"].endswith("unitPrice:decimal(12,2),lineTotal:decimal(22,2)>>")
-
-
-def test_decimal_extreme(spark):
-    items = [(5001, 1001, 1, "X", 2147483647, Decimal("9999999999.99"), ts(2026, 8, 1, 0, 0), False)]
-    docs = build_documents(*frames(spark, T_ORDERS[:1], items)).collect()
-    assert docs[0]["items"][0]["lineTotal"] == Decimal("21474836469978525163.53")
-    assert docs[0]["orderTotal"] == Decimal("21474836469978525163.53")
-
-
-def test_fractional_seconds_are_dropped_in_any_session_zone(spark):
-    orders = [T_ORDERS[1][:6] + (ts(2026, 3, 8, 2, 30, 0, 59, 999999), ts(2026, 11, 1, 1, 30, -4, 1, 500000), False)]
-    items = [T_ITEMS[3]]
-    d = build_documents(*frames(spark, orders, items)).first()
-    assert d["orderedAt"] == "2026-03-08T02:30:59Z"
-    assert d["updatedAt"] == "2026-11-01T05:30:01Z"
-
-
-def _mutated(rows, schema, index=0, **changes):
-    names = [f.name for f in schema.fields]
-    out = [list(r) for r in rows]
-    for k, v in changes.items():
-        out[index][names.index(k)] = v
-    return [tuple(r) for r in out]
-
-
-REJECTIONS = [
-    ("orders", {"is_deleted": None}, "null order deletion flag"),
-    ("items", {"is_deleted": None}, "null item deletion flag"),
-    ("orders", {"order_id": None}, "null order key"),
-    ("orders_repeat", {}, "duplicate order key"),
-    ("items", {"order_item_id": None}, "null item key"),
-    ("items_repeat", {}, "duplicate item key"),
-    ("items", {"order_id": None}, "null item business key"),
-    ("items", {"line_number": None}, "null item business key"),
-    ("items_extra_line", {}, "duplicate item business key"),
-    ("items", {"order_id": 9999}, "orphan item"),
-    ("items", {"quantity": 0}, "invalid quantity: null or nonpositive quantity"),
-    ("items", {"quantity": None}, "invalid quantity: null or nonpositive quantity"),
-    ("items", {"quantity": -1}, "invalid quantity: null or nonpositive quantity"),
-    ("items", {"unit_price": Decimal("-0.01")}, "invalid price: null or negative price"),
-    ("items", {"unit_price": None}, "invalid price: null or negative price"),
-    ("orders", {"customer_id": None}, "null required order value"),
-    ("orders", {"customer_first_name": None}, "null required order value"),
-    ("orders", {"customer_last_name": None}, "null required order value"),
-    ("orders", {"customer_email": None}, "null required order value"),
-    ("orders", {"order_status": None}, "null required order value"),
-    ("orders", {"ordered_at": None}, "null required order value"),
-    ("orders", {"updated_at": None}, "null required order value"),
-    ("items", {"sku": None}, "null required item value"),
-    ("items", {"updated_at": None}, "null required item value"),
-    ("no_items_1002", {}, "active order without active items"),
+def with_value(rows, schema, row, column, value):
+    """The rows with one value of one row replaced."""
+    at = schema.fieldNames().index(column)
+    return [r[:at] + (value,) + r[at + 1 :] if i == row else r for i, r in enumerate(rows)]
+
+
+def test_documents(spark):
+    built = build_documents(*frames(spark, ORDERS, ITEMS))
+    docs = {d["_id"]: d for d in built.collect()}
+    assert list(docs) == [11, 14, 18]
+    assert tuple(docs[11]["customer"]) == (3, "Ines Duarte", "ines.d@mail.test")
+    assert docs[11]["status"] == "PACKED"
+    assert (docs[11]["orderedAt"], docs[11]["updatedAt"]) == ("2027-02-11T02:15:00Z", "2027-02-11T01:00:00Z")
+    assert docs[14]["updatedAt"] == "2028-02-29T12:00:59Z"
+    assert [(i["id"], i["sku"], i["lineTotal"]) for i in docs[14]["items"]] == [
+        (202, "nut", Decimal("1.20")),
+        (201, "bolt", Decimal("2.00")),
+    ]
+    assert {k: d["orderTotal"] for k, d in docs.items()} == {11: Decimal("62.98"), 14: Decimal("3.20"), 18: Decimal("2.75")}
+    assert len({d["migration"] for d in docs.values()}) == 1
+    types = {f.name: f.dataType.simpleString() for f in built.schema}
+    assert types["orderTotal"] == "decimal(38,2)"
+    assert types["items"].endswith("unitPrice:decimal(12,2),lineTotal:decimal(22,2)>>")
+
+
+def test_largest_quantity_and_price_give_an_exact_total(spark):
+    quantity, price = 2**31 - 1, Decimal(10**12 - 1).scaleb(-2)
+    items = [(line, 18, line, "x", quantity, price, NOON, False) for line in (1, 2)]
+    doc = build_documents(*frames(spark, ORDERS[3:], items)).first()
+    assert [i["lineTotal"] for i in doc["items"]] == [quantity * price] * 2
+    assert doc["orderTotal"] == 2 * quantity * price
+
+
+REQUIRED_IN_ORDERS = [n for n in ORDER_SCHEMA.fieldNames() if n not in ("order_id", "is_deleted")]
+# (table, column, value put into its first active row, message)
+BAD_VALUES = [
+    ("orders", "is_deleted", None, "null order deletion flag"),
+    ("items", "is_deleted", None, "null item deletion flag"),
+    ("orders", "order_id", None, "null order key"),
+    ("items", "order_item_id", None, "null item key"),
+    ("items", "order_item_id", 207, "duplicate item key"),
+    ("items", "order_id", None, "null item business key"),
+    ("items", "line_number", None, "null item business key"),
+    ("items", "line_number", 1, "duplicate item business key"),
+    ("items", "order_id", 12, "orphan item"),
+    *[("items", "quantity", v, "invalid quantity: null or nonpositive quantity") for v in (None, 0, -40)],
+    *[("items", "unit_price", v, "invalid price: null or negative price") for v in (None, Decimal("-3.20"))],
+    *[("orders", name, None, "null required order value") for name in REQUIRED_IN_ORDERS],
+    *[("items", name, None, "null required item value") for name in ("sku", "updated_at")],
+    ("orders", "order_id", 14, "duplicate order key"),
+    ("items", "is_deleted", True, None),
 ]
 
 
-@pytest.mark.parametrize("table,change,message", REJECTIONS)
-def test_gate_rejections(spark, table, change, message):
-    orders, items = list(T_ORDERS), list(T_ITEMS)
+@pytest.mark.parametrize("table,column,value,message", BAD_VALUES)
+def test_one_bad_value_stops_the_build(spark, table, column, value, message):
+    orders, items = ORDERS, ITEMS
     if table == "orders":
-        orders = _mutated(orders, ORDER_SCHEMA, **change)
-    elif table == "items":
-        items = _mutated(items, ITEM_SCHEMA, **change)
-    elif table == "orders_repeat":
-        orders = orders + [orders[0]]
-    elif table == "items_repeat":
-        items = items + [items[0]]
-    elif table == "items_extra_line":
-        items = items + [(5999, 1001, 1, "EXTRA", 1, Decimal("1.00"), ts(2026, 8, 1, 0, 0), False)]
-    elif table == "no_items_1002":
-        items = [i for i in items if i[1] != 1002]
+        orders = with_value(ORDERS, ORDER_SCHEMA, 0, column, value)
+    else:
+        items = with_value(ITEMS, ITEM_SCHEMA, 0, column, value)
+    if message is None:
+        assert build_documents(*frames(spark, orders, items)).count() == 3
+        return
     with pytest.raises(GateError) as raised:
         build_documents(*frames(spark, orders, items))
     assert str(raised.value) == message
 
 
+def test_active_order_needs_an_active_item(spark):
+    items = with_value(ITEMS, ITEM_SCHEMA, 2, "is_deleted", True)
+    with pytest.raises(GateError, match="^active order without active items$"):
+        build_documents(*frames(spark, ORDERS, items))
+
+
 def test_deleted_rows_face_only_the_flag_rules(spark):
-    # a deleted order may repeat an active key and hold nulls; a deleted item may be an orphan
-    orders = T_ORDERS + [(1001, None, None, None, None, None, None, None, True)]
-    items = T_ITEMS + [(5001, 9999, None, None, 0, Decimal("-0.01"), None, True)]
-    assert [d["_id"] for d in build_documents(*frames(spark, orders, items)).collect()] == [1001, 1002]
+    # a deleted order may share an active key and hold nulls; a deleted item may belong to no order
+    orders = ORDERS + [(18, *[None] * 7, True)]
+    items = ITEMS + [(207, 12, None, None, -1, None, None, True)]
+    assert [d["_id"] for d in build_documents(*frames(spark, orders, items)).collect()] == [11, 14, 18]
 
 
 def test_line_overflow_is_caught_with_wider_inputs(spark):
-    from pyspark.sql import types as T
-
     wide = T.StructType([f if f.name != "unit_price" else T.StructField("unit_price", T.DecimalType(30, 2)) for f in ITEM_SCHEMA.fields])
-    items = [(5001, 1001, 1, "X", 2147483647, Decimal("999999999999999999.99"), ts(2026, 8, 1, 0, 0), False)]
-    orders = spark.createDataFrame(T_ORDERS[:1], ORDER_SCHEMA)
+    items = [(1, 18, 1, "x", 1000, Decimal(10**18), NOON, False)]
+    orders = spark.createDataFrame(ORDERS[3:], ORDER_SCHEMA)
     report = {r["position"]: r["violations"] for r in quality_gate(orders, spark.createDataFrame(items, wide)).collect()}
     assert report[15] == 1
 
 
 def test_gate_report_marks_first_failure(spark):
-    orders = _mutated(T_ORDERS, ORDER_SCHEMA, customer_email=None)
-    items = _mutated(T_ITEMS, ITEM_SCHEMA, quantity=0)
+    orders = with_value(ORDERS, ORDER_SCHEMA, 3, "order_status", None)
+    items = with_value(ITEMS, ITEM_SCHEMA, 6, "quantity", -1)
     rows = {r["position"]: r for r in quality_gate(*frames(spark, orders, items)).collect()}
-    assert rows[10]["violations"] == 1 and rows[12]["violations"] == 1
-    assert [p for p, r in rows.items() if r["first_failure"]] == [10]
     assert len(rows) == 16
+    assert {p: r["violations"] for p, r in rows.items() if r["violations"]} == {10: 1, 12: 1}
+    assert [p for p, r in rows.items() if r["first_failure"]] == [10]
 
 
 def test_input_order_and_partitioning_do_not_change_documents(spark):
-    orders, items = frames(spark, SEED_ORDERS, SEED_ITEMS)
-    base = [r.asDict(recursive=True) for r in build_documents(orders, items).collect()]
-    shuffled = build_documents(
-        orders.orderBy(F.rand(7)).repartition(5), items.orderBy(F.rand(3)).repartition(7, "sku")
-    ).collect()
-    assert [r.asDict(recursive=True) for r in shuffled] == base
+    orders, items = frames(spark, ORDERS, ITEMS)
+    base = build_documents(orders, items).collect()
+    assert build_documents(orders.orderBy(F.rand(7)).repartition(5), items.orderBy(F.rand(3)).repartition(7, "sku")).collect() == base

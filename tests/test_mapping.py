@@ -9,7 +9,7 @@ from docshift.mapping import ORDERS
 from docshift.operators.documents import filter_active, nest_children
 from docshift.operators.quality import rule_counts
 
-from .test_build import T_ITEMS, T_ORDERS, frames
+from .test_build import ITEMS, ORDERS as ORDER_ROWS, frames
 
 # made-up invoice tables: the same rows under other column names
 INVOICE = replace(
@@ -35,8 +35,8 @@ def both(spark, orders, items):
 
 
 def test_gate_counts_do_not_depend_on_names(spark):
-    orders = T_ORDERS + [T_ORDERS[0]]
-    items = T_ITEMS + [(5001, 9999, None, None, 0, None, None, False)]
+    orders = ORDER_ROWS + [ORDER_ROWS[0]]
+    items = ITEMS + [(203, 12, None, None, -1, None, None, False)]
     (o, i), (io, il) = both(spark, orders, items)
     a = sorted(tuple(r) for r in rule_counts(o, i, ORDERS).collect())
     b = sorted(tuple(r) for r in rule_counts(io, il, INVOICE).collect())
@@ -44,11 +44,11 @@ def test_gate_counts_do_not_depend_on_names(spark):
 
 
 def test_nesting_does_not_depend_on_names(spark):
-    (o, i), (io, il) = both(spark, T_ORDERS, T_ITEMS)
+    (o, i), (io, il) = both(spark, ORDER_ROWS, ITEMS)
     a = nest_children(filter_active(i), ORDERS).orderBy("order_id").collect()
     b = nest_children(filter_active(il, "voided"), INVOICE).orderBy("invoice_ref").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
-    assert b[0]["items"][0]["sku"] == "KB-101"
+    assert b[0]["items"][0]["sku"] == "lamp"
 
 
 def test_small_document_helpers(spark):

@@ -1,14 +1,15 @@
-"""Reconciliation: each single change to a matching target gives exact category counts."""
+"""Reconciliation: every category of the report is reached by a change made for it, with exact counts."""
 
 from __future__ import annotations
 
-import copy
+from copy import deepcopy
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import types as T
 
 from docshift.mapping import STORED_DOCUMENT_SCHEMA
-from docshift.plans.reconcile import reconcile, report_json
+from docshift.plans.reconcile import reconcile, report_as_json, report_json
 
 SOURCE_ITEM = T.StructType(
     [
@@ -32,30 +33,30 @@ SOURCE_SCHEMA = T.StructType(
     ]
 )
 
-# Made-up expected documents and their matching stored copies.
+def expected(key, status, *lines):
+    """A made-up expected document; its money follows from (sku, quantity, price) lines."""
+    totals = [quantity * Decimal(price) for _, quantity, price in lines]
+    items = [(10 * key + n, n, sku, quantity, price, str(totals[n - 1])) for n, (sku, quantity, price) in enumerate(lines, 1)]
+    return {
+        "order_id": key,
+        "customer": (key + 500, f"Buyer {key}", f"buyer{key}@mail.test"),
+        "ordered_at": "2027-03-01T08:00:00Z",
+        "updated_at": "2027-03-02T09:30:00Z",
+        "status": status,
+        "items": items,
+        "order_total": str(sum(totals)),
+    }
+
+
 SOURCE = [
-    {
-        "order_id": 1001,
-        "customer": (42, "Ava Smith", "ava@example.com"),
-        "ordered_at": "2026-08-01T14:30:00Z",
-        "updated_at": "2026-08-01T15:10:00Z",
-        "status": "SHIPPED",
-        "items": [(5001, 1, "KB-101", 2, "25.00", "50.00"), (5002, 2, "MS-205", 1, "19.95", "19.95")],
-        "order_total": "69.95",
-    },
-    {
-        "order_id": 1002,
-        "customer": (77, "Mateo Garcia", "mateo@example.com"),
-        "ordered_at": "2026-08-02T16:15:00Z",
-        "updated_at": "2026-08-02T16:45:00Z",
-        "status": "PROCESSING",
-        "items": [(5003, 1, "MON-24", 1, "199.99", "199.99")],
-        "order_total": "199.99",
-    },
+    expected(31, "PACKED", ("trowel", 3, "8.40"), ("tray", 12, "0.95"), ("twine", 1, "2.10")),
+    expected(32, "OPEN", ("hose", 1, "31.00")),
+    expected(35, "SENT", ("rake", 2, "17.25"), ("gloves", 4, "3.05")),
 ]
+DELETED_ORDER, DELETED_ITEM = 36, 990
 
 
-def as_target(doc):
+def stored(doc):
     return {
         "_id": doc["order_id"],
         "customer": doc["customer"],
@@ -68,148 +69,91 @@ def as_target(doc):
     }
 
 
-def run(spark, source, target):
-    src = spark.createDataFrame([tuple(d[f.name] for f in SOURCE_SCHEMA.fields) for d in source], SOURCE_SCHEMA)
-    tgt = spark.createDataFrame(
-        [tuple(d[f.name] for f in STORED_DOCUMENT_SCHEMA.fields) for d in target], STORED_DOCUMENT_SCHEMA
-    )
-    deleted_orders = spark.createDataFrame([(1004,)], "order_id bigint")
-    deleted_items = spark.createDataFrame([(5009,)], "order_item_id bigint")
-    return reconcile(src, tgt, deleted_orders, deleted_items).first()
-
-
-def target_with(change):
-    target = [as_target(d) for d in copy.deepcopy(SOURCE)]
-    return change(target) or target
-
-
-def first(target):
-    return target[0]
-
-
-def _drop_1002(t):
-    return [d for d in t if d["_id"] != 1002]
-
-
-def _copy_as(key, first_item_id=None):
-    def change(t):
-        extra = copy.deepcopy(t[0])
-        extra["_id"] = key
-        if first_item_id is not None:
-            extra["items"][0] = (first_item_id,) + tuple(extra["items"][0][1:])
-        return t + [extra]
-
-    return change
-
-
-def _set(field, value):
-    def change(t):
-        t[0][field] = value
+def report_of(spark, source, target):
+    src = spark.createDataFrame([tuple(d[n] for n in SOURCE_SCHEMA.names) for d in source], SOURCE_SCHEMA)
+    tgt = spark.createDataFrame([tuple(d[n] for n in STORED_DOCUMENT_SCHEMA.names) for d in target], STORED_DOCUMENT_SCHEMA)
+    orders = spark.createDataFrame([(DELETED_ORDER,)], "order_id bigint")
+    items = spark.createDataFrame([(DELETED_ITEM,)], "order_item_id bigint")
+    return reconcile(src, tgt, orders, items)
 
-    return change
 
+def both_sides():
+    return deepcopy(SOURCE), [stored(d) for d in deepcopy(SOURCE)]
 
-def _drop_last_item(t):
-    t[0]["items"] = t[0]["items"][:-1]
 
+def with_item(doc, position, **changes):
+    """Change fields of one embedded item, by the names of the source side."""
+    names = SOURCE_ITEM.names
+    doc["items"][position] = tuple(changes.get(n, v) for n, v in zip(names, doc["items"][position]))
 
-def _reverse_items(t):
-    t[0]["items"] = list(reversed(t[0]["items"]))
 
-
-def _mixed_email(t):
-    c = t[0]["customer"]
-    t[0]["customer"] = (c[0], c[1], "Ava@Example.com")
-
-
-def _extra_zeros(t):
-    t[0]["orderTotal"] = "69.950"
-    item = t[0]["items"][0]
-    t[0]["items"][0] = item[:4] + ("25.0",) + item[5:]
-
-
-CASES = [
-    ("unchanged", lambda t: None, {}),
-    ("drop 1002", _drop_1002, {"active_order_count": 1, "active_item_count": 1, "missing_target_key": 1}),
-    ("copy as 9999", _copy_as(9999), {"active_order_count": 1, "active_item_count": 2, "stale_target": 1}),
-    (
-        "drop last item",
-        _drop_last_item,
-        {"active_item_count": 1, "per_order_item_count": 1, "item_keys": 1, "order_total": 1},
+# category -> (change to the source and target lists, all nonzero counts it must give)
+CHANGES = {
+    "nothing": (lambda s, t: None, {}),
+    "missing_target_key": (lambda s, t: t.pop(1), {"missing_target_key": 1, "active_order_count": 1, "active_item_count": 1}),
+    "stale_target": (lambda s, t: s.pop(2), {"stale_target": 1, "active_order_count": 1, "active_item_count": 2}),
+    "missing and stale, equal counts": (lambda s, t: t[1].update(_id=40), {"missing_target_key": 1, "stale_target": 1}),
+    "deleted_order_present": (
+        lambda s, t: t[1].update(_id=DELETED_ORDER),
+        {"missing_target_key": 1, "stale_target": 1, "deleted_order_present": 1},
     ),
-    ("off-scale total", _set("orderTotal", "69.9500000000000000001"), {"order_total": 2}),
-    ("reversed items", _reverse_items, {"item_keys": 1, "line_ordering": 1, "item_values": 4, "line_total": 2}),
-    ("mixed-case email", _mixed_email, {"normalization": 1}),
-    (
-        "copy as deleted 1004",
-        _copy_as(1004, 5009),
-        {
-            "active_order_count": 1,
-            "active_item_count": 2,
-            "stale_target": 1,
-            "deleted_order_present": 1,
-            "deleted_item_present": 1,
-        },
+    "deleted_item_present": (lambda s, t: with_item(t[1], 0, id=DELETED_ITEM), {"deleted_item_present": 1, "item_keys": 1, "item_values": 1}),
+    "per_order_item_count": (
+        lambda s, t: t[1]["items"].append((329, 2, "gift", 1, "0.00", "0.00")),
+        {"per_order_item_count": 1, "active_item_count": 1, "item_keys": 1},
     ),
-    ("NaN total", _set("orderTotal", "NaN"), {"invalid_summary": 2}),
-    ("Infinity total", _set("orderTotal", "Infinity"), {"invalid_summary": 2}),
-    ("junk total", _set("orderTotal", "not-money"), {"invalid_summary": 2}),
-    ("extra zeros", _extra_zeros, {}),
-]
-
-
-@pytest.mark.parametrize("name,change,expected", CASES, ids=[c[0] for c in CASES])
-def test_single_change_gives_exact_categories(spark, name, change, expected):
-    report = run(spark, SOURCE, target_with(change))
-    assert dict(report["mismatch_categories"]) == expected
-    assert report["passed"] == (not expected)
-    assert report["mismatch_count"] == sum(expected.values())
-
-
-def test_repeated_key_on_both_sides(spark):
-    source = SOURCE + [copy.deepcopy(SOURCE[0])]
-    target = target_with(lambda t: t + [copy.deepcopy(t[0])])
-    report = run(spark, source, target)
-    assert dict(report["mismatch_categories"]) == {"duplicate_source_key": 1, "duplicate_target_key": 1}
-    assert (report["active_source_orders"], report["target_documents"]) == (2, 2)
-    assert (report["active_source_items"], report["target_embedded_items"]) == (3, 3)
+    "line_ordering": (
+        lambda s, t: (with_item(t[2], 0, line_number=2), with_item(t[2], 1, line_number=1)),
+        {"line_ordering": 1, "item_keys": 1, "item_values": 2},
+    ),
+    "item_values, quantity": (lambda s, t: with_item(t[0], 1, quantity=13), {"item_values": 1}),
+    "item_values, price": (lambda s, t: with_item(t[0], 1, unit_price="0.96"), {"item_values": 1}),
+    "line_total": (lambda s, t: with_item(t[0], 1, line_total="11.41"), {"line_total": 1, "order_total": 1}),
+    "order_total": (lambda s, t: t[0].update(orderTotal="38.71"), {"order_total": 2}),
+    "order_total, beyond doubles": (lambda s, t: t[1].update(orderTotal="31." + "0" * 25 + "1"), {"order_total": 2}),
+    "equal numbers, other spelling": (lambda s, t: (t[0].update(orderTotal="3.87e1"), with_item(t[1], 0, unit_price=" +31 ")), {}),
+    "normalization, status": (lambda s, t: t[0].update(status="packed"), {"normalization": 1}),
+    "normalization, provenance": (lambda s, t: t[2].update(migration=("postgresql", "other")), {"normalization": 1}),
+    "invalid line money": (lambda s, t: with_item(t[2], 1, line_total="n/a"), {"invalid_summary": 2}),
+    "invalid total": (lambda s, t: t[2].update(orderTotal="46.70\u2028"), {"invalid_summary": 2}),
+    "source_line_total": (lambda s, t: with_item(s[1], 0, line_total="30.00"), {"source_line_total": 1, "line_total": 1}),
+    "source_order_total": (lambda s, t: s[1].update(order_total="30.00"), {"source_order_total": 1, "order_total": 1}),
+    "duplicate_source_key": (lambda s, t: s.extend([s[0]] * 3), {"duplicate_source_key": 3}),
+    "duplicate_target_key": (lambda s, t: t.extend([t[2]] * 2), {"duplicate_target_key": 2}),
+}
+
+
+@pytest.mark.parametrize("name", CHANGES)
+def test_change_gives_exact_categories(spark, name):
+    change, counts = CHANGES[name]
+    source, target = both_sides()
+    change(source, target)
+    report = report_of(spark, source, target).first()
+    assert dict(report["mismatch_categories"]) == counts
+    assert report["passed"] == (not counts)
+    assert report["mismatch_count"] == sum(counts.values())
 
 
 def test_null_items_and_null_elements(spark):
-    def change(t):
-        t[0]["items"] = None
-        t[1]["items"] = [None] + t[1]["items"]
-
-    report = run(spark, SOURCE, target_with(change))
-    cats = dict(report["mismatch_categories"])
-    assert report["target_embedded_items"] == 2
-    assert cats["per_order_item_count"] == 2
-    # one null element is skipped in the key comparison and counted again as a null target item
-    assert cats["invalid_summary"] >= 2
+    source, target = both_sides()
+    target[0]["items"] = None
+    target[1]["items"].insert(0, None)
+    report = report_of(spark, source, target).first()
+    assert report["target_embedded_items"] == 4
+    counts = dict(report["mismatch_categories"])
+    assert counts["per_order_item_count"] == 2 and counts["invalid_summary"] >= 2
 
 
 def test_two_empty_sides_pass(spark):
-    report = run(spark, [], [])
+    report = report_of(spark, [], []).first()
     assert report["passed"] and report["mismatch_count"] == 0
 
 
-def test_report_holds_no_record_values(spark):
-    report = run(spark, SOURCE, target_with(_mixed_email))
-    text = report_json(report)
-    for secret in ("Ava", "ava@example.com", "KB-101", "1001", "69.95", "Mateo"):
-        assert secret not in text
+def test_report_texts_agree_and_hold_no_record_values(spark):
+    source, target = both_sides()
+    target[0]["customer"] = (531, "Buyer 31", "BUYER31@mail.test")
+    report = report_of(spark, source, target)
+    text = report_json(report.first())
+    assert report_as_json(report).first()["report"] == text
     assert '"normalization":1' in text
-
-
-def test_report_json_text_matches_python(spark):
-    from docshift.plans.reconcile import report_as_json
-
-    src = spark.createDataFrame([tuple(d[f.name] for f in SOURCE_SCHEMA.fields) for d in SOURCE], SOURCE_SCHEMA)
-    tgt = spark.createDataFrame(
-        [tuple(d[f.name] for f in STORED_DOCUMENT_SCHEMA.fields) for d in target_with(_reverse_items)],
-        STORED_DOCUMENT_SCHEMA,
-    )
-    deleted_orders = spark.createDataFrame([(1004,)], "order_id bigint")
-    deleted_items = spark.createDataFrame([(5009,)], "order_item_id bigint")
-    report = reconcile(src, tgt, deleted_orders, deleted_items)
-    assert report_as_json(report).first()["report"] == report_json(report.first())
+    assert not any(value in text for value in ("Buyer", "mail.test", "trowel", "38.7", "531"))

@@ -10,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshift.errors import BatchRejected, GateError, GuardError, ModeError, SchemaDriftError
-from docshift.mapping import ITEM_SCHEMA, ORDER_SCHEMA, STORED_DOCUMENT_SCHEMA
+from docshift.mapping import ITEM_SCHEMA, STORED_DOCUMENT_SCHEMA
 from docshift.operators.mutations import append_constrained, delete_by_keys, update_by_key, upsert_documents
 from docshift.plans.rerun import verify_rerun
-from docshift.plans.snapshot import run_snapshot
+from docshift.plans.snapshot import active_keys, built_target_documents, run_snapshot
 
 from .conftest import multiset
-from .test_build import SEED_ITEMS, SEED_ORDERS, ts
+from .test_build import ITEMS, NOON, ORDERS, frames
 
 
 def seed(spark):
-    return spark.createDataFrame(SEED_ORDERS, ORDER_SCHEMA), spark.createDataFrame(SEED_ITEMS, ITEM_SCHEMA)
+    return frames(spark, ORDERS, ITEMS)
 
 
 def empty_target(spark):
@@ -35,23 +35,23 @@ def test_snapshot_then_rerun_is_idempotent(spark):
     orders, items = seed(spark)
     first = run_snapshot(orders, items, empty_target(spark), out("t1"))
     second = run_snapshot(orders, items, first, out("t2"))
-    assert first.count() == 4
+    assert first.count() == 3
     assert multiset(first.collect()) == multiset(second.collect())
-    assert first.where(F.col("_id") == 1001).first()["orderTotal"] == "69.95"
+    assert first.where(F.col("_id") == 14).first()["orderTotal"] == "3.20"
 
 
 def test_upsert_replaces_all_copies_and_keeps_the_rest(spark):
     orders, items = seed(spark)
     built = run_snapshot(orders, items, empty_target(spark), out("t"))
-    stale = built.where(F.col("_id") == 1001).withColumn("_id", F.lit(9999).cast("long"))
-    repeated = built.where(F.col("_id") == 1002).withColumn("status", F.lit("OLD"))
-    target = built.where(F.col("_id") != 1002).unionByName(repeated).unionByName(repeated).unionByName(stale)
-    new = built.where(F.col("_id") == 1002)
+    stale = built.where(F.col("_id") == 11).withColumn("_id", F.lit(77).cast("long"))
+    repeated = built.where(F.col("_id") == 14).withColumn("status", F.lit("OLD"))
+    target = built.where(F.col("_id") != 14).unionByName(repeated).unionByName(repeated).unionByName(stale)
+    new = built.where(F.col("_id") == 14)
     once = upsert_documents(target, new)
     twice = upsert_documents(once, new)
     assert multiset(once.collect()) == multiset(twice.collect())
-    assert once.where(F.col("_id") == 1002).count() == 1
-    assert once.where(F.col("_id") == 9999).count() == 1
+    assert once.where(F.col("_id") == 14).count() == 1
+    assert once.where(F.col("_id") == 77).count() == 1
 
 
 def test_mode_schema_and_gate_refusals_write_nothing(spark):
@@ -69,36 +69,41 @@ def test_mode_schema_and_gate_refusals_write_nothing(spark):
 def test_guards(spark):
     orders, items = seed(spark)
     target = run_snapshot(orders, items, empty_target(spark), out("t"))
-    keys = spark.createDataFrame([(1003,)], "_id bigint")
+    keys = spark.createDataFrame([(18,)], "_id bigint")
     with pytest.raises(GuardError):
         delete_by_keys(target, keys, expect=2)
-    assert delete_by_keys(target, keys, expect=1).count() == 3
-    change = spark.createDataFrame([(1001, " rerun-replaced ")], "order_id bigint, order_status string")
+    assert delete_by_keys(target, keys, expect=1).count() == 2
+    change = spark.createDataFrame([(11, "on hold")], "order_id bigint, order_status string")
     with pytest.raises(GuardError):
         update_by_key(orders, change, "order_id", ["order_status"], only_active="is_deleted", expect=2)
     updated = update_by_key(orders, change, "order_id", ["order_status"], only_active="is_deleted", expect=1)
-    assert updated.where(F.col("order_status") == " rerun-replaced ").count() == 1
+    assert updated.where(F.col("order_status") == "on hold").count() == 1
+    with pytest.raises(GuardError, match="repeated"):
+        update_by_key(orders, change.union(change), "order_id", ["order_status"])
 
 
-def test_append_rejects_each_bad_insert(spark):
+def test_append_takes_a_batch_only_without_violations(spark):
     orders, items = seed(spark)
-    when = ts(2026, 8, 1, 0, 0)
-    # made-up inserts, each breaking one constraint
-    bad = [
-        (9901, 1001, 1, "DUP-LINE", 1, Decimal("1.00"), when, None),
-        (9902, 1001, 99, "BAD-PRICE", 1, Decimal("-0.01"), when, None),
-        (9903, 1001, 98, "BAD-QTY", 0, Decimal("1.00"), when, None),
-        (9904, 999999, 1, "ORPHAN", 1, Decimal("1.00"), when, None),
-    ]
-    for row in bad:
-        with pytest.raises(BatchRejected):
-            append_constrained(items, spark.createDataFrame([row], ITEM_SCHEMA), orders, {"is_deleted": False})
-    good = spark.createDataFrame([(9905, 1001, 3, "OK", 1, Decimal("1.00"), when, None)], ITEM_SCHEMA)
-    report, state = append_constrained(items, good, orders, {"is_deleted": False})
-    assert {r.constraint: r.violations for r in report.collect()} == {
-        "primary key": 0, "unique line": 0, "foreign key": 0, "quantity": 0, "price": 0, "not null": 0
+    # a made-up row that fits, and for each constraint the one value that breaks it
+    row = dict(zip(ITEM_SCHEMA.names, (230, 18, 3, "tape", 2, Decimal("1.15"), NOON, None)))
+    breaks = {
+        "primary key": {"order_item_id": 206},
+        "unique line": {"line_number": 2},
+        "foreign key": {"order_id": 12},
+        "quantity": {"quantity": -2},
+        "price": {"unit_price": Decimal("-1.15")},
+        "not null": {"sku": None},
     }
-    assert state.count() == 10 and state.where(F.col("order_item_id") == 9905).first()["is_deleted"] is False
+
+    def append(values):
+        return append_constrained(items, spark.createDataFrame([tuple(values.values())], ITEM_SCHEMA), orders, {"is_deleted": False})
+
+    for constraint, change in breaks.items():
+        with pytest.raises(BatchRejected, match=f": {constraint}$"):
+            append(row | change)
+    report, state = append(row)
+    assert {r.constraint: r.violations for r in report.collect()} == dict.fromkeys(breaks, 0)
+    assert state.count() == 8 and state.where(F.col("order_item_id") == 230).first()["is_deleted"] is False
 
 
 def test_rerun_proof_holds_on_the_seed(spark):
@@ -109,9 +114,22 @@ def test_rerun_proof_holds_on_the_seed(spark):
         "stale_target_detection", "targeted_stale_resolution", "reset",
     ]
     assert all(r.passed for r in phases.values()), phases
-    assert phases["targeted_stale_resolution"].document_count == 3
+    assert phases["targeted_stale_resolution"].document_count == 2
     assert not phases["targeted_stale_resolution"].fingerprint_equals_baseline
-    assert phases["reset"].document_count == 4 and phases["reset"].fingerprint_equals_baseline
+    assert phases["reset"].document_count == 3 and phases["reset"].fingerprint_equals_baseline
+
+
+def test_rerun_proof_holds_beside_deleted_rows_of_the_same_keys(spark):
+    orders, items = frames(spark, ORDERS + [(11, *[None] * 7, True)], ITEMS + [(203, 11, None, None, None, None, None, True)])
+    phases = verify_rerun(spark, orders, items, empty_target(spark)).collect()
+    assert len(phases) == 7 and all(r.passed for r in phases), phases
+
+
+def test_snapshot_nests_the_items_once(spark):
+    orders, items = seed(spark)
+    docs = built_target_documents(orders, items)
+    plan = upsert_documents(empty_target(spark), docs, keys=active_keys(orders))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list") == 1
 
 
 def test_reconciliation_outcomes_and_report_file(spark, data_dir):
@@ -131,6 +149,12 @@ def test_reconciliation_outcomes_and_report_file(spark, data_dir):
     assert report["schema_version"] == 1 and report["mismatch_count"] > 0
     missing = run_reconciliation(spark, f"{folder}/none", f"{folder}/none", f"{folder}/none", f"{folder}/r2")
     assert missing == 2
+    os.mkdir(f"{folder}/broken")
+    with open(f"{folder}/broken/part-0.parquet", "wb") as file:
+        file.write(b"PAR1 made up for the test: no Parquet content PAR1")
+    tables = f"{base}/shop_orders.parquet", f"{base}/order_items.parquet"
+    assert run_reconciliation(spark, *tables, f"{folder}/broken", f"{folder}/r3") == 2
+    assert spark.read.json(f"{folder}/r3").first()["mismatch_categories"]["boundary_error"] == 1
 
 
 def test_scan_documents_keeps_known_fields(spark, data_dir):
@@ -148,8 +172,8 @@ def test_load_assertions_on_the_seed(spark):
     metrics = load_metrics(orders, items)
     values = {r.metric: r.value for r in metrics.collect()}
     expected = {
-        "order_rows": 5, "active_orders": 4, "item_rows": 9, "active_items": 7, "orphan_items": 0,
-        "duplicate_business_keys": 0, "invalid_quantity": 0, "invalid_price": 0, "grand_total": Decimal("428.99"),
+        "order_rows": 4, "active_orders": 3, "item_rows": 7, "active_items": 5, "orphan_items": 0,
+        "duplicate_business_keys": 0, "invalid_quantity": 0, "invalid_price": 0, "grand_total": Decimal("68.93"),
     }
     assert values == {k: Decimal(v) for k, v in expected.items()}
     assert_metrics(metrics, {k: Decimal(v) for k, v in expected.items()})
