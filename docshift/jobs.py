@@ -22,7 +22,7 @@ from docshift.operators import documents as docs_ops
 from docshift.operators import keys as key_ops
 from docshift.operators import mutations as mut
 from docshift.operators import quality as q
-from docshift.operators.fingerprint import document_json, fingerprint
+from docshift.operators.fingerprint import compare_fingerprints, document_json, fingerprint
 from docshift.plans import build, reconcile as rec, snapshot
 from docshift.session import new_location, read_table, write_table
 from docshift.sources import export as exp
@@ -497,6 +497,17 @@ def run_snapshot(spark: SparkSession, base: str, mode: str = "snapshot") -> Data
     return snapshot.run_snapshot(orders, items, _target(spark, base), new_location(spark, "snapshot"), mode)
 
 
+def snapshot_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What a snapshot run would do to every target document, and which fields it would change."""
+    return snapshot.snapshot_preview(*_sources(spark, base), _target(spark, base))
+
+
+def fingerprint_compare(spark: SparkSession, base: str, before: DataFrame | None = None, after: DataFrame | None = None) -> DataFrame:
+    """Whether documents, items or content differ between two collections: by default, the target before and after a snapshot."""
+    before = _target(spark, base) if before is None else before
+    return compare_fingerprints(before, run_snapshot(spark, base) if after is None else after)
+
+
 def upsert_documents(spark: SparkSession, base: str) -> DataFrame:
     """Expected documents with items upserted into the target by key; written to a new location."""
     orders, items = _sources(spark, base)

@@ -91,6 +91,33 @@ def run_snapshot(
     return written
 
 
+def snapshot_preview(orders: DataFrame, items: DataFrame, target: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """``_id, action, copies, changed_fields``: what a snapshot run would do to each target document.
+
+    ``insert``, ``unchanged``, ``replace`` or ``keep`` (no document is built for the key).  Every
+    stored copy is compared on its own row, so a key with many copies is never gathered.
+    """
+    gate_or_raise(orders, items, m)
+    fields = [f for f in DOCUMENT_FIELDS if f != "_id"]
+    new = built_target_documents(orders, items, m).select("_id", F.struct(*fields).alias("new"))
+    old = target.select("_id", F.struct(*fields).alias("old"))
+    differs = [F.bool_or(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}"))).alias(f) for f in fields]
+    per_key = old.join(new, "_id", "full_outer").groupBy("_id").agg(F.count("old").alias("copies"), F.count("new").alias("built"), *differs)
+    changed = F.array_compact(F.array(*[F.when(F.col(f), F.lit(f)) for f in fields]))
+    action = (
+        F.when(F.col("built") == 0, "keep")
+        .when(F.col("copies") == 0, "insert")
+        .when((F.col("copies") == 1) & (F.size("changed") == 0), "unchanged")
+        .otherwise("replace")
+    )
+    return per_key.select("_id", "copies", "built", changed.alias("changed")).select(
+        "_id",
+        action.alias("action"),
+        "copies",
+        F.when(action == "replace", F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+    )
+
+
 def incremental_changed_orders(orders: DataFrame, items: DataFrame, watermark) -> DataFrame:
     """Orders touched after ``watermark`` (by their own row or any item row) and the action to take."""
     after = F.lit(watermark).cast("timestamp")

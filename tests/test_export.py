@@ -158,3 +158,10 @@ def test_made_up_lines(spark):
     assert sorted(parsed) == [7, 8, 10]
     assert parsed[7]["orderTotal"] == "25.00" and parsed[7]["items"][0]["lineTotal"] == "2"
     assert parsed[8]["items"] == [] and parsed[10]["orderTotal"] == " 1e2 "
+
+
+def test_ids_are_whole_digit_texts_of_any_length(spark):
+    # made-up export lines: a zero-padded id and one with a trailing line break
+    bodies = ['{"_id": "%s7"}' % ("0" * 64), '{"_id": "8\\n"}']
+    export = spark.createDataFrame(list(enumerate(bodies)), "export_line long, body string")
+    assert [d["_id"] for d in parse_target_export(export).collect()] == [7]

@@ -138,3 +138,22 @@ def test_document_json_matches_brute_force(spark, data_dir):
         for r in docs.collect()
     )
     assert sorted(r.json for r in document_json(docs).collect()) == want
+
+
+def test_money_texts_beyond_every_fixed_size(spark):
+    from docshift.functions.money import money_value, parse_money, text_class
+
+    long = "7" * 33 + ".25"
+    texts = {
+        long: ("on_scale", Decimal(long)),
+        "1e99999999999": ("on_scale", None),
+        "10E+99999999998": ("on_scale", None),
+        "1e-99999999999": ("off_scale", None),
+        "0e99999999999": ("on_scale", Decimal("0.00")),
+        "12.34 ": ("invalid", None),
+        "12.34\u0085": ("invalid", None),
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_money("t").alias("p"))
+    found = {r.t: r for r in rows.select("t", text_class(F.col("p")).alias("c"), money_value(F.col("p")).alias("v"), "p.canon").collect()}
+    assert {t: (r.c, r.v) for t, r in found.items()} == texts
+    assert found["1e99999999999"].canon == found["10E+99999999998"].canon
