@@ -79,20 +79,33 @@ def _candidates(docs: DataFrame, prints: DataFrame, size: int, spare: float) ->
 
 
 def _regions(sets: DataFrame, spare: float) -> DataFrame:
-    """(pivot, id) for every document that shares a rare shingle with another."""
-    rows = sets.select("id", "n", F.explode("shingles").alias("s"))
-    counts = rows.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
-    shared = rows.join(counts, "s").groupBy("id").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
-    rare = F.col("n") - F.size("own")
-    room = (F.floor(spare * F.col("n") + 1e-9) + 1 - rare).cast("int")
-    rarest = shared.where(room > 0).select("id", (rare / F.col("n")).alias("rare"), F.explode(F.slice("own", 1, room)).alias("x"))
-    rarest = saved(rarest.select("id", "rare", "x.s"), "rare-shingles")
-    pivots = rarest.groupBy("s").agg(F.min_by("id", F.struct("rare", "id")).alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    return rarest.join(pivots, "s").where("id <> pivot").select("pivot", "id").distinct()
+    """(pivot, id) for every document that shares a rare shingle with another.
+
+    A document may lack ``spare * n`` of another's shingles, so one more than that many of its rarest hold a
+    shared one, also when only a part of the shingle space is looked at.  A document with too few shingles in
+    that part for this to hold is also looked at with all its shingles, beside others of that kind.
+    """
+    part = max(1, int(1 / (2.5 * spare))) if spare else 1
+    lacking = F.floor(spare * F.col("n") + 1e-9)
+    counted = F.filter("shingles", lambda s: F.pmod(s, F.lit(part)) == 0)
+    views = sets.select("id", "n", F.lit(False).alias("whole"), counted.alias("seen"))
+    views = views.union(sets.where(F.size(counted) <= lacking).select("id", "n", F.lit(True), "shingles"))
+    rows = views.select("id", "n", "whole", F.size("seen").alias("size"), F.explode("seen").alias("s"))
+    counts = rows.groupBy("whole", "s").agg(F.count("*").alias("df")).where("df > 1")
+    shared = rows.join(counts, ["whole", "s"]).groupBy("id", "whole")
+    shared = shared.agg(F.first("n").alias("n"), F.first("size").alias("size"), F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
+    rare = F.col("size") - F.size("own")
+    room = (lacking + 1 - rare).cast("int")
+    rarest = shared.where(room > 0).select("id", "whole", (rare / F.col("size")).alias("rare"), F.explode(F.slice("own", 1, room)).alias("x"))
+    rarest = saved(rarest.select("id", "whole", "rare", "x.s"), "rare-shingles")
+    pivots = rarest.groupBy("whole", "s").agg(F.min_by("id", F.struct("rare", "id")).alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    return rarest.join(pivots, ["whole", "s"]).where("id <> pivot").select("pivot", "id").distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (x, y) with their exact ``distance`` and whether they link."""
+    pairs = saved(pairs, "compared-pairs")  # its size is then known, and few pairs move few sets
+    sets = sets.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
     x = sets.select(F.col("id").alias("x"), F.col("n").alias("nx"), F.col("shingles").alias("sx"))
     y = sets.select(F.col("id").alias("y"), F.col("n").alias("ny"), F.col("shingles").alias("sy"))
     both = F.size(F.array_intersect("sx", "sy"))
