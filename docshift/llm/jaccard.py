@@ -33,6 +33,8 @@ from docshift.llm.text import SPACED, lists, mix, runs, shingles, words
 
 FIRST_PIVOTS = 16  # further pivots per region in the first round; each round takes 16 times as many
 
+BROADCAST_KEYS = 4_000_000  # up to so many 8-byte keys go to every executor; beyond, texts are shuffled to meet them
+
 
 def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int) -> DataFrame:
     """The named columns with ``n`` (set size), ``a`` and ``b`` (a digest of the set) and ``shingles``
@@ -73,6 +75,8 @@ def _candidates(docs: DataFrame, prints: DataFrame, size: int, spare: float) ->
     kept = saved(
         sizes.join(alone, "text_key", "left").where(F.coalesce("alone", F.lit(0)) <= F.floor(spare * F.col("n") + 1e-9)).select("text_key"), "kept-texts"
     )
+    if kept.count() <= BROADCAST_KEYS:
+        kept = F.broadcast(kept)
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(kept, "text_key", "left_semi")
     sets = _sets(texts.select("text"), size, [], 1).groupBy("a", "b").agg(F.min("n").alias("n"), F.first("shingles").alias("shingles"))
     return saved(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
