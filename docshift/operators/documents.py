@@ -201,9 +201,9 @@ def first_n_by_key(docs: DataFrame, n: int, max_items: int | None = None, key: s
     """
     if n < 0 or (max_items is not None and max_items < 0):
         raise ValueError("n and max_items must be >= 0")
+    if max_items is not None:  # before the sort, which then carries short documents
+        docs = docs.withColumn("items", F.when(F.col("items").isNotNull(), F.slice("items", 1, max_items)))
     page = docs.orderBy(key).limit(n + 1)
-    if max_items is not None:
-        page = page.withColumn("items", F.when(F.col("items").isNotNull(), F.slice("items", 1, max_items)))
     # both windows span only the page itself (at most n + 1 rows)
     whole_page = Window.partitionBy(F.lit(0))
     has_more = F.count(F.lit(1)).over(whole_page) > F.lit(n)

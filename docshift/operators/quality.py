@@ -221,8 +221,14 @@ def fold_metrics(parts: list[DataFrame], names: list[str], dtype: str = "long")
 
 
 def _named(df: DataFrame, **columns: Column) -> list[DataFrame]:
-    row = df.agg(*[c.alias(n) for n, c in columns.items()])
-    return [row.select(F.lit(n).alias("name"), F.col(n).alias("value")) for n in columns]
+    """``name, value`` rows from one aggregate, so the table is read once for all of them."""
+    return [_rows_of(df.agg(*[c.alias(n) for n, c in columns.items()]), {n: n for n in columns})]
+
+
+def _rows_of(row: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The named columns of a one-row table as ``name, value`` rows; ``names`` maps names to columns."""
+    pairs = [F.struct(F.lit(n).alias("name"), F.col(c).cast("decimal(38,2)").alias("value")) for n, c in names.items()]
+    return row.select(F.inline(F.array(*pairs)))
 
 
 def source_counts(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
@@ -307,10 +313,7 @@ def extract_integrity(orders: DataFrame, items: DataFrame, extract: DataFrame, m
     deleted_orders = orders.where(F.col(flag) & F.col(m.parent_key).isNotNull()).select(m.parent_key).distinct()
     deleted_items = items.where(F.col(flag) & F.col(m.child_key).isNotNull()).select(m.child_key).distinct()
     parts = (
-        [
-            counts.select(F.lit("declared_orders").alias("name"), F.col("active_orders").alias("value")),
-            counts.select(F.lit("declared_items").alias("name"), F.col("active_items").alias("value")),
-        ]
+        [_rows_of(counts, {"declared_orders": "active_orders", "declared_items": "active_items"})]
         + _named(deleted_orders, declared_deleted_orders=F.count(F.lit(1)))
         + _named(deleted_items, declared_deleted_items=F.count(F.lit(1)))
         + _named(

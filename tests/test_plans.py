@@ -8,6 +8,7 @@ import pytest
 
 from docshift import jobs
 from docshift.operators.documents import deleted_keys
+from docshift.operators.quality import load_metrics, source_counts
 from docshift.plans import reconcile as rec
 from docshift.plans.build import assemble_documents
 
@@ -49,3 +50,10 @@ def test_reconcile_sums_items_per_key_without_another_shuffle(static_plans, data
     assert "Exchange" not in above, above
     # both sides and the deleted keys meet in one aggregation: a single shuffle keyed by the order key
     assert len(re.findall(r"Exchange hashpartitioning\(key", plan)) == 1
+
+
+@pytest.mark.parametrize("count, most", [(source_counts, 4), (load_metrics, 7)])
+def test_counts_read_a_table_once_per_filter(spark, data_dir, count, most):
+    orders, items = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("shop_orders", "order_items"))
+    plan = count(orders, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= most
