@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
+MOST_DIGITS = {2: 19, 3: 15}  # of cards and phone numbers
 #: Documents, at most, that the field is trained on.
 TRAINING_DOCUMENTS = 20_000
 SURE = 0.9  # how likely a label must be to add a span
@@ -44,6 +45,10 @@ def _luhn(digits: str) -> bool:
     return sum(values[::2] + [sum(divmod(2 * v, 10)) for v in values[1::2]]) % 10 == 0
 
 
+def _digits(text: str) -> int:
+    return sum("0" <= c <= "9" for c in text)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the patterns find, leftmost first for each kind, in code points."""
     found = []
@@ -63,17 +68,17 @@ def pattern_spans(text: str) -> list[Span]:
     for m in _IP.finditer(text):
         if all(len(part.lstrip("0")) < 3 or len(part.lstrip("0")) == 3 and int(part) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end()))
-    for kind, pattern, least, most in ((2, _CARD, 12, 19), (3, _PHONE, 9, 15)):
+    for kind, pattern, least in ((2, _CARD, 12), (3, _PHONE, 9)):
         for m in pattern.finditer(text):
             digits = "".join(c for c in m[0] if "0" <= c <= "9")
-            if least <= len(digits) <= most and (kind == 3 or _luhn(digits)):
+            if least <= len(digits) <= MOST_DIGITS[kind] and (kind == 3 or _luhn(digits)):
                 found.append((m.start(), kind, m.end()))
     return sorted(found)
 
 
 class Tokens(NamedTuple):
     spans: list[tuple[int, int]]
-    features: list[tuple[str, str]]  # shape and the word before
+    features: list[tuple[str, str]]  # shape, with a mark if a card's check digit is wrong, and the word before
     label: np.ndarray  # what the patterns say; OTHER if nothing
     near: np.ndarray  # pairs of neighbours
     same: np.ndarray  # pairs of consecutive occurrences of one token
@@ -88,6 +93,8 @@ def tokens(text: str, found: list[Span]) -> Tokens:
         if word and _MARK.search(word):
             start = m.start() + m[0].index(word)
             shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word))[:24]
+            if _CARD.fullmatch(word) and 12 <= _digits(word) <= MOST_DIGITS[2] and not _luhn(re.sub(r"[^0-9]", "", word)):
+                shape += " wrong"
             key = re.sub(r"[\W_]+", "", word).lower()
             if len(key) > 3:
                 if key in last:
@@ -172,17 +179,30 @@ def fit(docs: DataFrame) -> Field:
 
 
 def all_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
-    """What the patterns find, and what the field adds to it; a text where they find nothing stays as it is."""
+    """What the patterns find, and what the field adds to it in any text with a token that they leave unlabelled."""
     found = pattern_spans(text)
-    if not found:
+    if not _MARK.search(text):
         return found, []
     t = tokens(text, found)
-    if not (t.label == OTHER).any() or not len(t.same):
+    if not (t.label == OTHER).any():
         return found, []
     likely = field.likely(t)
     label = likely.argmax(1)
     new = (t.label == OTHER) & (label < OTHER) & (likely.max(1) >= SURE)
-    return found, [(t.spans[k][0], int(label[k]), t.spans[k][1]) for k in np.flatnonzero(new)]
+    return found, _joined(text, [(t.spans[k][0], int(label[k]), t.spans[k][1]) for k in np.flatnonzero(new)])
+
+
+def _joined(text: str, spans: list[Span]) -> list[Span]:
+    """Neighbouring parts of one card or phone number as one span, as far as its digits go."""
+    out = []
+    for start, kind, end in spans:
+        if out and kind == out[-1][1] and kind in MOST_DIGITS and text[start] != "+":
+            first, _, last = out[-1]
+            if not re.search(r"\w", text[last:start]) and _digits(text[first:end]) <= MOST_DIGITS[kind]:
+                out[-1] = first, kind, end
+                continue
+        out.append((start, kind, end))
+    return out
 
 
 def find_personal_data(docs: DataFrame, field: Field, columns: list[str], mask: bool = False) -> DataFrame:

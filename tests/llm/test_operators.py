@@ -110,6 +110,18 @@ def test_patterns_and_consistent_labels(spark):
     assert found[2].text.startswith("mail <email>, card <card>, ip <ip> not")
 
 
+def test_field_judges_texts_without_repeats_or_pattern_matches(spark):
+    # made-up phone numbers; the digits that follow the last two hide them from the pattern
+    known = [f"call +1 (555) 010-{k} now, room {k % 7}" for k in range(1000, 1060)]
+    hidden = ["call +1 (555) 010-9999 10.20.30.40", "call +1 (555) 010-9999 0000000"]
+    field = pii.fit(_table(spark, known))
+    for text in hidden:
+        found, added = pii.all_spans(text, field)
+        assert all(pii.KINDS[k] != "phone" for _, k, _ in found)
+        assert (5, pii.KINDS.index("phone"), 22) in added
+    assert pii.all_spans("room 5", field) == ([], [])
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(7)
     rows = [(k, ["a", "b", None][k % 3], rng.randrange(0, 900)) for k in range(300)]
