@@ -7,7 +7,9 @@ looked up too, as documents grant a licence in one.  All steps are DataFrame exp
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +48,20 @@ def canonical(text: Column) -> Column:
     return F.trim(text)
 
 
+def wordings(text: str) -> list[str]:
+    """The text with and without each of the parts marked optional, such as titles and instructions for use."""
+    parts = re.split(r"<<(?:begin|end)Optional>>\n", text)
+    choices = product(*((part, "") if k % 2 else (part,) for k, part in enumerate(parts)))
+    return ["".join(c) for c in choices]
+
+
 def known(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences that come with the library."""
-    texts = [(f.name.removesuffix(".txt"), f.read_text()) for f in files("docshift.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    """(licence, text) of the licences that come with the library, in all their wordings.
+
+    A file is named after its licence; what follows an underscore tells several files of one licence apart.
+    """
+    names = [f for f in files("docshift.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt").split("_")[0], text) for f in names for text in wordings(f.read_text(encoding="utf-8"))]
     return spark.createDataFrame(sorted(texts) + sorted(NOTICES.items()), "licence string, text string")
 
 

@@ -175,6 +175,16 @@ def test_licences_by_canonical_text(spark):
     assert found == {0: ("MIT", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_whole_licences_with_and_without_title(spark):
+    known = licences.known(spark)
+    longest = {r.licence: r.text for r in known.groupBy("licence").agg(F.max_by("text", F.length("text")).alias("text")).collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"} <= set(longest)
+    begins = {"MIT": "Permission is", "BSD-3-Clause": "Redistribution and", "Apache-2.0": "TERMS AND CONDITIONS FOR", "MPL-2.0": "1. Definitions", "GPL-3.0": "Everyone is permitted"}
+    texts = [t for name, begin in begins.items() for t in (longest[name], longest[name][longest[name].index(begin) :])]
+    found = {r.doc_id: r.licence for r in licences.match(_table(spark, texts), known).collect()}
+    assert [found[k] for k in range(len(texts))] == [name for name in begins for _ in range(2)]
+
+
 @pytest.mark.parametrize("column", ["quality", "toxic"])
 def test_held_out_labels(spark, data_dir, column):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
