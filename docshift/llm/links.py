@@ -8,6 +8,7 @@ a fully blocked host starts with.  Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 DAMPING = 0.85
 SUSPECT = (1 - DAMPING) / 2
+TOLERANCE = SUSPECT / 1000
 
 
 class Rule(NamedTuple):
@@ -59,19 +61,20 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.join(whole, "source").select("source", "target", (F.col("count") / F.col("whole")).alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = 12) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, left: Callable[[Column], Column], damping: float = DAMPING) -> DataFrame:
     """(host, rank): personalised PageRank of all hosts that the seeds (``host``, ``rank``) reach.
 
-    Each round is summed by target before it meets the next.  Twelve rounds leave less than 15% of a
-    seed's mass to move, by then spread thinly.
+    Ranks start at the seeds' own share, and each round adds what arrives over one more link.  ``left``, the sum
+    or the maximum of what moves, must shrink by ``damping`` in every round; rounds end when all that
+    later ones could add to a host is below ``TOLERANCE``.
     """
-    ranks = seeds
-    for k in range(rounds):
-        moved = links.join(ranks, links.source == ranks.host).select(F.col("target").alias("host"), (damping * F.col("weight") * F.col("rank")).alias("rank"))
-        ranks = moved.union(seeds.withColumn("rank", (1 - damping) * F.col("rank"))).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if k % 4 == 3:
-            ranks = saved(ranks, "host-ranks")
-    return ranks
+    own = (1 - damping) * F.col("rank")
+    ranks = seeds.select("host", own.alias("rank"), own.alias("moving"))
+    while (ranks.agg(left("moving")).first()[0] or 0) * damping / (1 - damping) >= TOLERANCE:
+        moved = links.join(ranks.where("moving > 0"), links.source == ranks.host).groupBy("target").agg(F.sum(damping * F.col("weight") * F.col("moving")).alias("moving"))
+        both = ranks.select("host", "rank", F.lit(0.0).alias("moving")).union(moved.select("target", "moving", "moving"))
+        ranks = saved(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")), "host-ranks")
+    return ranks.select("host", "rank")
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -86,8 +89,9 @@ def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     share = lambda verdict: F.avg(F.coalesce(F.col("fit.verdict") == verdict, F.lit(False)).cast("double"))
     seeds = saved(placed.groupBy("host").agg(share("allow").alias("allow"), share("block").alias("block")), "seed-hosts")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    trust = spread(links, seeds.select("host", F.col("allow").alias("rank"))).withColumnRenamed("rank", "trust")
-    distrust = spread(back, seeds.select("host", F.col("block").alias("rank"))).withColumnRenamed("rank", "distrust")
+    # along links a host deals out what it has; against them it takes a weighted mean of what its targets have
+    trust = spread(links, seeds.select("host", F.col("allow").alias("rank")), F.sum).withColumnRenamed("rank", "trust")
+    distrust = spread(back, seeds.select("host", F.col("block").alias("rank")), F.max).withColumnRenamed("rank", "distrust")
     ranks = saved(trust.join(distrust, "host", "full"), "host-verdicts")
     found = placed.drop("html").join(ranks, "host", "left").withColumns({c: F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust")})
     judged = F.when((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= SUSPECT), "block").otherwise("allow")

@@ -167,6 +167,13 @@ def test_url_parts_rules_and_graph(spark):
     assert found[6] == found[7] == ("", "", None, "allow")
 
 
+def test_distrust_fades_along_a_chain_of_links(spark):
+    pages = [(0, "http://bad.net/", "")] + [(k, f"http://h{k}.com/", f'<a href="http://{f"h{k - 1}.com" if k > 1 else "bad.net"}/">x</a>') for k in range(1, 15)]
+    found = links.judge(spark.createDataFrame(pages, "page_id int, url string, html string"), [links.Rule("block", "bad.net", "/")]).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {0, 1, 2, 3, 4}
+    assert all(abs(r.distrust - 0.15 * 0.85**r.page_id) < 1e-4 for r in found)
+
+
 def test_licences_by_canonical_text(spark):
     known = licences.known(spark)
     mit = known.where("licence = 'MIT'").orderBy(F.desc(F.length("text"))).first().text
