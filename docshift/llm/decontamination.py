@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.llm.components import saved
 from docshift.llm.text import ALPHANUMERIC, lists, mix, runs, words
 
 TABLE_BITS = 20
@@ -164,4 +165,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, window: int = 10, columns
             F.array_union("hit_words", "_words").alias("hit_words"),
             F.array_sort(F.array_union("hit_items", "_items")).alias("hit_items"),
         )
+        if k < scans - 1:
+            # scans in one stage would hold the tables of all of them at once
+            found = saved(found, "scanned-texts")
     return found.select(*(F.col(n).alias(c) for c, n in names.items()), *added)

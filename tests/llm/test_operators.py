@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docshift.llm import embeddings, licences, links, mixing, pii, quality, repeats, toxicity
+from docshift.llm import decontamination, embeddings, licences, links, mixing, pii, quality, repeats, toxicity
 from docshift.llm.components import components
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
@@ -94,6 +94,16 @@ def test_test_items_in_documents(spark):
     assert found == {0: (0, [], []), 1: (0, [], []), 2: (12, [*range(1, 11)], [1, 4]), 3: (3, [0, 1], [2]), 4: (22, [*range(22)], [1, 4]), 5: (9, [], [])}
 
 
+def test_each_scan_for_test_items_runs_alone(spark, monkeypatch):
+    docs = _table(spark, [f"some words and w{k} w{k + 1}" for k in range(12)] + [None])
+    items = spark.createDataFrame([(k, f"w{k} w{k + 1}") for k in range(0, 12, 2)], "item_id bigint, text string")
+    once = find_test_items(docs, items).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "SCAN_WORDS", 8)
+    found = find_test_items(docs, items)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert found.orderBy("doc_id").collect() == once and sum(len(r.hit_items) for r in once) == 6
+
+
 def test_patterns_and_consistent_labels(spark):
     # made-up personal data
     text = "mail a.b@c-d.org, card 4111 1111 1111 1111, ip 1.2.3.255 not 1.2.3.256; call +1 (555) 010-9999"
