@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.llm import embeddings, licences, links, mixing, pii, quality, repeats, toxicity
+from docshift.llm import copies, embeddings, licences, links, mixing, pii, quality, repeats, toxicity
 from docshift.llm.components import saved
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
@@ -107,3 +107,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What stays of every document once all 200-byte strings that occur twice are gone."""
     rows = repeats.remove_repeats(read_table(spark, base, "documents"), 200)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of equal texts, and the document of each that stays."""
+    found = copies.exact_copies(read_table(spark, base, "documents"), every_digest=True)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
