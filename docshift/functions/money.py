@@ -117,6 +117,65 @@ def exact_equal(cents_a: Column, sub_a: Column, cents_b: Column, sub_b: Column)
     return F.when(known, F.coalesce(scaled == sub_gap, F.lit(False)))
 
 
+def _bound(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+_GROUP = 9  # digits of one group in the form without limits
+_LONG = 1_000_000_000
+
+
+def _digit_groups(text: Column, sign: int) -> Column:
+    """A valid money text as an array of (place, value): groups of nine digits, ``place`` groups left of the point."""
+    pattern = r"^\s*([+-]?)([0-9]*)(?:[.]([0-9]*))?(?:[eE]([+-]?[0-9]+))?\s*\z"
+    part = lambda k: F.regexp_extract(text, pattern, k)
+    exponent = F.when(part(4) == "", F.lit(0).cast("long")).otherwise(part(4).try_cast("long"))
+    signed = F.when(part(1) == "-", F.lit(-sign)).otherwise(F.lit(sign)).cast("long")
+    digits = F.regexp_replace(F.concat(part(2), part(3)), "^0+", "")
+    read = F.struct(digits.alias("digits"), (exponent - F.length(part(3))).alias("lowest"), signed.alias("sign"))
+
+    def cut(n: Column) -> Column:
+        """From digits filled up to whole groups on both sides."""
+        value = lambda k: F.substring(n["text"], F.length(n["text"]) - _GROUP * (k + 1) + 1, F.lit(_GROUP)).cast("long")
+        group = lambda k: F.struct((n["place"] + k).alias("place"), (n["sign"] * value(k)).alias("value"))
+        return F.transform(F.sequence(F.lit(0), (F.length(n["text"]) / _GROUP).cast("int") - 1), group)
+
+    def filled(r: Column) -> Column:
+        right = F.pmod(r["lowest"], F.lit(_GROUP)).cast("int")
+        size = (F.ceil((F.length(r["digits"]) + right) / _GROUP) * _GROUP).cast("int")
+        text = F.lpad(F.concat(r["digits"], F.repeat(F.lit("0"), right)), size, F.lit("0"))
+        return F.struct(text.alias("text"), F.call_function("div", r["lowest"] - right, F.lit(_GROUP)).alias("place"), r["sign"].alias("sign"))
+
+    none = F.array().cast("array<struct<place:bigint,value:bigint>>")
+    return _bound(read, lambda r: F.when(r["digits"] == "", none).otherwise(_bound(filled(r), cut)))
+
+
+def is_long_money(text: Column) -> Column:
+    """Whether a money text may be too long for the two-part form of :func:`parse_money`, or for sums in it."""
+    return F.coalesce((F.length(text) > 28) | text.rlike("[eE]"), F.lit(False))
+
+
+def sums_to(texts: Column, total: Column) -> Column:
+    """Whether an array of valid money texts adds up to ``total``, whatever their length.
+
+    Groups of digits are summed place by place, ``total`` taken off, and carried upwards: nothing may be left.
+    Null if an exponent has more than 18 digits.
+    """
+    groups = F.array_sort(F.concat(F.flatten(F.transform(texts, lambda t: _digit_groups(t, 1))), _digit_groups(total, -1)))
+    start = F.struct(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("left"), F.lit(True).alias("even"))
+
+    def add(state: Column, group: Column) -> Column:
+        gap = group["place"] - state["place"]
+        unit = F.when(gap == 0, F.lit(1)).when(gap == 1, F.lit(_LONG)).otherwise(F.lit(_LONG * _LONG)).cast("long")
+        # what is left of lower places must be whole units of this one
+        carries = (state["left"] == 0) | ((gap <= 2) & (state["left"] % unit == 0))
+        carried = F.when(state["left"] == 0, F.lit(0).cast("long")).otherwise(F.call_function("div", state["left"], unit))
+        return F.struct(group["place"].alias("place"), (carried + group["value"]).alias("left"), (state["even"] & carries).alias("even"))
+
+    return F.aggregate(groups, start, add, lambda s: s["even"] & (s["left"] == 0))
+
+
 def sum_parts(parsed_array: Column, value=lambda x: x) -> Column:
     """Exact sum of an array of parsed money texts as ``struct<cents, sub>``."""
     zero = F.lit(0).cast(WHOLE)

@@ -14,7 +14,7 @@ RETURN element_at(transform(array(named_struct(
   )), p -> element_at(transform(array(named_struct(
     'ok', p.ok,
     'negative', p.negative,
-    'exponent', CASE WHEN p.exp_text = '' THEN CAST(0 AS DECIMAL(30,0)) ELSE try_cast(p.exp_text AS DECIMAL(30,0)) END,
+    'exponent', CASE WHEN p.exp_text = '' THEN CAST(0 AS DECIMAL(36,0)) ELSE try_cast(p.exp_text AS DECIMAL(36,0)) END,
     'exp_text', p.exp_text,
     'n_int', length(p.int_digits),
     'digits', concat(p.int_digits, p.frac_digits),

@@ -251,6 +251,10 @@ def _key_checks(spark, base):
     return rec.per_key_checks(aligned)
 
 
+def _order_checks(spark, base):
+    return rec.order_checks(_aligned(spark, base))
+
+
 def _aligned(spark, base):
     orders, items = _sources(spark, base)
     return rec.align(rec.expected_documents(orders, items), _target(spark, base))
@@ -311,51 +315,47 @@ def deleted_items_in_target(spark: SparkSession, base: str) -> DataFrame:
 
 def count_parity(spark: SparkSession, base: str) -> DataFrame:
     """Absolute differences of distinct keys and item totals between the two sides."""
-    checks = _key_checks(spark, base)
-    totals = rec.category_totals(checks)
-    return totals.select("active_order_count", "active_item_count")
+    return rec.count_differences(_order_checks(spark, base))
 
 
-def _sum_of(spark, base, columns: dict) -> DataFrame:
-    checks = _key_checks(spark, base)
+def _sum_of(checks: DataFrame, columns: dict) -> DataFrame:
     return checks.agg(*[F.coalesce(F.sum(src), F.lit(0)).cast("long").alias(name) for name, src in columns.items()])
 
 
 def item_count_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Matched orders whose item arrays differ in length."""
-    return _sum_of(spark, base, {"per_order_item_count": "per_order_item_count"})
+    return _sum_of(_order_checks(spark, base), {"per_order_item_count": "per_order_item_count"})
 
 
 def item_key_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Matched orders whose id or line-number sequences differ, and null elements seen."""
-    return _sum_of(spark, base, {"item_keys": "item_keys", "invalid": "item_keys_invalid"})
+    return _sum_of(_order_checks(spark, base), {"item_keys": "item_keys", "invalid": "item_keys_invalid"})
 
 
 def line_order_violation(spark: SparkSession, base: str) -> DataFrame:
     """Matched orders whose target line numbers are missing or not ascending."""
-    return _sum_of(spark, base, {"line_ordering": "line_ordering"})
+    return _sum_of(_order_checks(spark, base), {"line_ordering": "line_ordering"})
 
 
 def item_value_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise item value and exact money differences of matched orders."""
-    return _sum_of(spark, base, {"item_values": "item_values", "line_total": "line_total", "invalid": "item_values_invalid"})
+    return _sum_of(_key_checks(spark, base), {"item_values": "item_values", "line_total": "line_total", "invalid": "item_values_invalid"})
 
 
 def field_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Matched orders whose customer, timestamps, status or provenance differ."""
-    return _sum_of(spark, base, {"normalization": "normalization"})
+    return _sum_of(_order_checks(spark, base), {"normalization": "normalization"})
 
 
 def total_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Target totals against their own lines and against the source total."""
-    return _sum_of(spark, base, {"order_total": "order_total", "invalid": "order_total_invalid"})
+    return _sum_of(_key_checks(spark, base), {"order_total": "order_total", "invalid": "order_total_invalid"})
 
 
 def source_arithmetic(spark: SparkSession, base: str) -> DataFrame:
     """The source side's own line and order arithmetic on matched keys."""
     return _sum_of(
-        spark,
-        base,
+        _key_checks(spark, base),
         {
             "source_line_total": "source_line_total",
             "source_order_total": "source_order_total",

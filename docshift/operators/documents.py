@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshift.functions.money import line_total, money_text
 from docshift.functions.text import compose_name, normalize_text, utc_text
@@ -20,6 +21,8 @@ from docshift.mapping import (
     PROVENANCE_MODE,
     PROVENANCE_SOURCE,
     DocumentMapping,
+    Fields,
+    Value,
 )
 
 
@@ -87,16 +90,22 @@ def zip_children(left: Column, right: Column) -> Column:
     return F.slice(pairs, 1, F.least(F.size(left), F.size(right)))
 
 
-def order_item_struct(m: DocumentMapping = ORDERS) -> Column:
-    """One embedded item: id, line number, trimmed SKU, quantity, unit price and exact line total."""
-    return F.struct(
-        F.col(m.child_key).alias("id"),
-        F.col(m.child_order).alias("lineNumber"),
-        normalize_text(m.label).alias("sku"),
-        F.col(m.quantity).alias("quantity"),
-        F.col(m.price).alias("unitPrice"),
-        line_total(m.quantity, m.price).alias("lineTotal"),
-    )
+def field_column(value: Value | Fields, m: DocumentMapping) -> Column:
+    """The column that a field of the mapping's tree stands for."""
+    if isinstance(value, dict):
+        return F.struct(*[field_column(v, m).alias(name) for name, v in value.items()])
+    if value.form == "line_total":
+        return line_total(m.quantity, m.price)
+    if value.form == "provenance":
+        return provenance()
+    if value.form == "name":
+        return compose_name(*value.columns)
+    (column,) = value.columns
+    if value.form in ("plain", "money"):
+        return F.col(column)
+    if value.form == "utc":
+        return utc_text(column)
+    return normalize_text(column, None if value.form == "text" else value.form)
 
 
 def nest_children(children: DataFrame, m: DocumentMapping = ORDERS, item: Column | None = None) -> DataFrame:
@@ -106,7 +115,7 @@ def nest_children(children: DataFrame, m: DocumentMapping = ORDERS, item: Column
     whatever the input order.  ``order_total`` is the exact sum of the line
     totals as ``decimal(38,2)``, null on overflow.
     """
-    item = item if item is not None else order_item_struct(m)
+    item = item if item is not None else field_column(m.child, m)
     entry = F.struct(
         F.col(m.child_order).isNull().alias("k1"),
         F.col(m.child_order).alias("k2"),
@@ -122,18 +131,10 @@ def nest_children(children: DataFrame, m: DocumentMapping = ORDERS, item: Column
 
 
 def normalized_orders(orders: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
-    """Active orders in the document's top-level shape (no items yet)."""
+    """Active parents in the document's top-level shape (no children yet)."""
+    own = [*m.own_fields, m.field_of("provenance")]
     return filter_active(orders, m.delete_flag).select(
-        F.col(m.parent_key).alias("_id"),
-        F.struct(
-            F.col("customer_id").alias("id"),
-            compose_name("customer_first_name", "customer_last_name").alias("name"),
-            normalize_text("customer_email", "lower").alias("email"),
-        ).alias("customer"),
-        utc_text("ordered_at").alias("orderedAt"),
-        utc_text("updated_at").alias("updatedAt"),
-        normalize_text("order_status", "upper").alias("status"),
-        provenance().alias("migration"),
+        F.col(m.parent_key).alias("_id"), *[field_column(m.document[name], m).alias(name) for name in own]
     )
 
 
@@ -142,14 +143,6 @@ def attach_children(parents: DataFrame, nested: DataFrame, key: str, how: str =
     return parents.join(nested, key, how)
 
 
-def attach_children_or_empty(parents: DataFrame, nested: DataFrame, key: str, empty_total: Column) -> DataFrame:
-    """Left join that gives a childless parent an empty array and the given empty total."""
-    joined = parents.join(nested, key, "left")
-    return joined.withColumn("items", F.coalesce(F.col("items"), F.array())).withColumn(
-        "order_total", F.coalesce(F.col("order_total"), empty_total)
-    )
-
-
 def sort_documents(docs: DataFrame, key: str = "_id") -> DataFrame:
     """Global ascending order by key (a range-partitioned sort)."""
     return docs.orderBy(key)
@@ -157,26 +150,15 @@ def sort_documents(docs: DataFrame, key: str = "_id") -> DataFrame:
 
 def stored_form(docs: DataFrame) -> DataFrame:
     """Typed documents with money rendered as text, the form the target collection holds."""
-    return docs.select(
-        "_id",
-        "customer",
-        "orderedAt",
-        "updatedAt",
-        "status",
-        F.transform(
-            "items",
-            lambda x: F.struct(
-                x["id"].alias("id"),
-                x["lineNumber"].alias("lineNumber"),
-                x["sku"].alias("sku"),
-                x["quantity"].alias("quantity"),
-                money_text(x["unitPrice"]).alias("unitPrice"),
-                money_text(x["lineTotal"]).alias("lineTotal"),
-            ),
-        ).alias("items"),
-        money_text("orderTotal").alias("orderTotal"),
-        "migration",
-    )
+
+    def stored(c: Column, dtype: T.DataType) -> Column:
+        if isinstance(dtype, T.DecimalType):
+            return money_text(c)
+        if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            return F.transform(c, lambda x: F.struct(*[stored(x[f.name], f.dataType).alias(f.name) for f in dtype.elementType.fields]))
+        return c
+
+    return docs.select(*[stored(F.col(f.name), f.dataType).alias(f.name) for f in docs.schema.fields])
 
 
 def inspect_documents(docs: DataFrame, keys: DataFrame, key: str = "_id") -> DataFrame:

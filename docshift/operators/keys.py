@@ -32,15 +32,6 @@ def first_per_key(df: DataFrame, key: str) -> DataFrame:
     return kept.select("doc.*", (F.col("copies") - 1).alias("extra_copies"))
 
 
-def duplicate_extras(df: DataFrame, key: str) -> DataFrame:
-    """One row: the sum over keys of (rows with that key - 1)."""
-    return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("extras"))
-    )
-
-
 def missing_keys(source_keys: DataFrame, target_keys: DataFrame, source_key: str, target_key: str) -> DataFrame:
     """Distinct source keys absent from the target (source except target)."""
     t = target_keys.select(F.col(target_key).alias(source_key))

@@ -160,8 +160,3 @@ def delete_by_keys(target: DataFrame, keys: DataFrame, expect: int, key: str = "
     if matched != expect:
         raise GuardError(f"expected {expect} matching documents, found {matched}")
     return target.join(wanted, key, "left_anti").select(*target.columns)
-
-
-def key_filter(c: Column, keys: list) -> Column:
-    """``c IN keys`` for a small, caller-supplied list of keys."""
-    return c.isin(keys)

@@ -50,11 +50,6 @@ def check_has_children(parent: DataFrame, child: DataFrame, key: str) -> DataFra
     return parent.join(child.select(key), key, "left_anti").select(*parent.columns)
 
 
-def check_overflow(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose computed money is null, i.e. did not fit its type."""
-    return df.where(F.col(column).isNull())
-
-
 def _is_active(flag: str) -> Column:
     return F.col(flag) == F.lit(False)
 

@@ -26,13 +26,9 @@ from docshift.operators.documents import (
     nest_children,
     normalized_orders,
     sort_documents,
-    stored_form,
 )
 from docshift.operators.quality import gate_or_raise
 
-DOCUMENT_COLUMNS = ["_id", "customer", "orderedAt", "updatedAt", "status", "items", "orderTotal", "migration"]
-
-
 def nested_items(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
     """``order_id, items, order_total`` for every order with an active row and active items."""
     active_order_keys = filter_active(orders, m.delete_flag).select(m.parent_key).distinct()
@@ -46,16 +42,8 @@ def assemble_documents(orders: DataFrame, items: DataFrame, m: DocumentMapping =
         m.child_parent_key, "_id"
     )
     docs = attach_children(normalized_orders(orders, m), nested, "_id")
-    return docs.select(
-        "_id",
-        "customer",
-        "orderedAt",
-        "updatedAt",
-        "status",
-        "items",
-        F.col("order_total").alias("orderTotal"),
-        "migration",
-    )
+    made = {m.field_of("children"): "items", m.field_of("total"): "order_total"}
+    return docs.select("_id", *[F.col(made.get(name, name)).alias(name) for name in m.document])
 
 
 def build_documents(
@@ -75,11 +63,6 @@ def build_documents(
     return sort_documents(docs) if ordered else docs
 
 
-def build_stored_documents(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
-    """Gate and build, with money rendered as text for the target collection (unsorted)."""
-    return stored_form(build_documents(orders, items, m, ordered=False))
-
-
 def item_line_totals(orders: DataFrame, items: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
     """Each active item of an active order with its exact line total, and both money values as text."""
     relevant = children_of_active(items, orders, m.child_parent_key, m.delete_flag)

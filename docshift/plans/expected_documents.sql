@@ -1,63 +1,42 @@
 -- Expected target documents, derived from the source tables alone.
--- One row per active order row (repeats kept); an order without active items
--- gets an empty item list and the total '0'.  Money is rendered as text.
--- Parameters: {orders} and {items} are the two source tables.
-WITH active_orders AS (
-    SELECT * FROM {orders} WHERE is_deleted = FALSE
-),
--- Item lists are built for every order key with active items; the final join
--- from active orders keeps only theirs, so no separate semi join is needed.
-active_items AS (
-    SELECT * FROM {items} WHERE is_deleted = FALSE
-),
-priced_items AS (
+-- One row per active parent row (repeats kept); a parent without active children
+-- gets an empty list and the total '0'.  Money is rendered as text.
+-- {parents} and {children} are the source tables; names after a dollar sign come from the mapping.
+WITH active_parents AS (
     SELECT
-        order_id,
-        line_number,
-        order_item_id,
-        trim(sku) AS sku,
-        quantity,
-        unit_price,
-        try_multiply(CAST(quantity AS DECIMAL(10, 0)), unit_price) AS line_total
-    FROM active_items
+        $parent_key,
+        $own_fields
+    FROM {parents}
+    WHERE $delete_flag = FALSE
+),
+-- Lists are built for every parent key with active children; the final join
+-- from active parents keeps only theirs, so no separate semi join is needed.
+priced_children AS (
+    SELECT *, try_multiply(CAST($quantity AS DECIMAL(10, 0)), $price) AS _line_total
+    FROM {children}
+    WHERE $delete_flag = FALSE
 ),
-item_lists AS (
+lists AS (
     SELECT
-        order_id,
+        $child_parent_key AS _parent,
         transform(
             sort_array(collect_list(named_struct(
-                'line_missing', line_number IS NULL,
-                'line_number', line_number,
-                'id_missing', order_item_id IS NULL,
-                'id', order_item_id,
-                'item', named_struct(
-                    'id', order_item_id,
-                    'line_number', line_number,
-                    'sku', sku,
-                    'quantity', quantity,
-                    'unit_price', CAST(unit_price AS STRING),
-                    'line_total', CAST(line_total AS STRING)
-                )
+                'order_missing', $child_order IS NULL,
+                'order', $child_order,
+                'key_missing', $child_key IS NULL,
+                'key', $child_key,
+                'child', $child
             ))),
-            entry -> entry.item
-        ) AS items,
-        try_sum(CAST(line_total AS DECIMAL(38, 2))) AS order_total
-    FROM priced_items
-    GROUP BY order_id
+            entry -> entry.child
+        ) AS _children,
+        try_sum(CAST(_line_total AS DECIMAL(38, 2))) AS _total
+    FROM priced_children
+    GROUP BY $child_parent_key
 )
 SELECT
-    o.order_id,
-    named_struct(
-        'id', o.customer_id,
-        'name', concat_ws(' ', trim(o.customer_first_name), trim(o.customer_last_name)),
-        'email', lower(trim(o.customer_email))
-    ) AS customer,
-    concat(replace(CAST(timestampadd(SECOND, unix_seconds(o.ordered_at),
-        TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING), ' ', 'T'), 'Z') AS ordered_at,
-    concat(replace(CAST(timestampadd(SECOND, unix_seconds(o.updated_at),
-        TIMESTAMP_NTZ '1970-01-01 00:00:00') AS STRING), ' ', 'T'), 'Z') AS updated_at,
-    upper(trim(o.order_status)) AS status,
-    coalesce(l.items, array()) AS items,
-    coalesce(CAST(l.order_total AS STRING), '0') AS order_total
-FROM active_orders AS o
-LEFT JOIN item_lists AS l ON o.order_id = l.order_id
+    p.$parent_key,
+    $own_names,
+    coalesce(l._children, array()) AS $children_name,
+    coalesce(CAST(l._total AS STRING), '0') AS $total_name
+FROM active_parents AS p
+LEFT JOIN lists AS l ON p.$parent_key = l._parent

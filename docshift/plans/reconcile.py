@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import logging
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +30,17 @@ from docshift.functions.money import (
     SUB_DIGITS,
     ensure_money_functions,
     exact_equal,
+    is_long_money,
     money_equal,
     parse_money,
+    sums_to,
 )
-from docshift.mapping import PROVENANCE_MODE, PROVENANCE_SOURCE
+from docshift.mapping import ORDERS, PROVENANCE_MODE, PROVENANCE_SOURCE, DocumentMapping
 from docshift.operators.documents import deleted_keys, distinct_child_keys
+from docshift.plans.expected import expected_documents
 
 log = logging.getLogger("docshift")
 
-EXPECTED_SQL = resources.files("docshift.plans").joinpath("expected_documents.sql").read_text()
-
 # Categories of the reconciliation report, in name order.
 CATEGORIES = (
     "active_item_count",
@@ -70,11 +70,6 @@ REPORT_SCHEMA = (
 )
 
 
-def expected_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """What the target should hold for every active order row, with money as text."""
-    return orders.sparkSession.sql(EXPECTED_SQL, orders=orders, items=items)
-
-
 def _sql_money_equal(a: str, b: str) -> str:
     """SQL for exact equality of two parsed money structs; null when either is invalid."""
     return f"(CASE WHEN {a}.valid AND {b}.valid THEN {a}.canon = {b}.canon END)"
@@ -104,6 +99,7 @@ def align(
     source_key: str = "order_id",
     target_key: str = "_id",
     deleted_keys: DataFrame | None = None,
+    rank: Column | None = None,
 ) -> DataFrame:
     """One row per key on either side: ``key, src, src_copies, tgt, tgt_copies, state, _deleted``.
 
@@ -111,26 +107,27 @@ def align(
     grouped by key in a single aggregation, so pairing, de-duplication and the
     deleted flag cost one shuffle, and the result stays partitioned by key for
     every per-key step that follows.  The kept copy of a repeated key is the one
-    with the smallest content hash, independent of input order.
+    with the smallest content hash, independent of input order; for the target, ``rank`` (a text) may decide instead.
     """
     src_cols, tgt_cols = source.columns, target.columns
     src_doc = F.struct(*[F.col(c) for c in src_cols])
     tgt_doc = F.struct(*[F.col(c) for c in tgt_cols])
     src_type, tgt_type = source.select(src_doc.alias("d")).schema["d"].dataType, target.select(tgt_doc.alias("d")).schema["d"].dataType
+    order = lambda c: c.cast("long" if rank is None else "string").alias("h")
     parts = [
         source.select(
             F.col(source_key).alias("key"),
             F.lit(1).alias("side"),
             src_doc.alias("src"),
             F.lit(None).cast(tgt_type).alias("tgt"),
-            F.xxhash64(*[F.col(c) for c in src_cols]).alias("h"),
+            order(F.xxhash64(*[F.col(c) for c in src_cols])),
         ),
         target.select(
             F.col(target_key).alias("key"),
             F.lit(2).alias("side"),
             F.lit(None).cast(src_type).alias("src"),
             tgt_doc.alias("tgt"),
-            F.xxhash64(*[F.col(c) for c in tgt_cols]).alias("h"),
+            order(F.xxhash64(*[F.col(c) for c in tgt_cols]) if rank is None else rank),
         ),
     ]
     if deleted_keys is not None:
@@ -140,7 +137,7 @@ def align(
                 F.lit(3).alias("side"),
                 F.lit(None).cast(src_type).alias("src"),
                 F.lit(None).cast(tgt_type).alias("tgt"),
-                F.lit(None).cast("long").alias("h"),
+                order(F.lit(None)),
             )
         )
     stacked = parts[0]
@@ -172,72 +169,99 @@ def align(
     )
 
 
-def item_pairs(aligned: DataFrame) -> Column:
+def item_pairs(aligned: DataFrame, m: DocumentMapping = ORDERS) -> Column:
     """Source and target items of a key paired by position, stopping at the shorter array."""
-    si, ti = _items(aligned)
+    si, ti = _items(aligned, m)
     shorter = F.least(F.size(si), F.size(ti))
     zipped = F.zip_with(si, ti, lambda a, b: F.struct(a.alias("s"), b.alias("t")))
     return F.slice(zipped, 1, shorter)
 
 
-def _items(aligned: DataFrame) -> tuple[Column, Column]:
-    src_type = aligned.schema["src"].dataType["items"].dataType
-    tgt_type = aligned.schema["tgt"].dataType["items"].dataType
-    si = F.coalesce(F.col("src.items"), _empty(src_type))
-    ti = F.coalesce(F.col("tgt.items"), _empty(tgt_type))
+def _items(aligned: DataFrame, m: DocumentMapping) -> tuple[Column, Column]:
+    children = m.field_of("children")
+    src_type = aligned.schema["src"].dataType[m.expected_name(children)].dataType
+    tgt_type = aligned.schema["tgt"].dataType[children].dataType
+    si = F.coalesce(F.col("src")[m.expected_name(children)], _empty(src_type))
+    ti = F.coalesce(F.col("tgt")[children], _empty(tgt_type))
     return si, ti
 
 
-def per_key_checks(aligned: DataFrame) -> DataFrame:
+def _key_columns(aligned: DataFrame, m: DocumentMapping) -> dict[str, Column]:
+    """The checks that compare documents and whole item arrays; none of them needs an item as a row."""
+    si, ti = _items(aligned, m)
+    key, line = m.child_field(m.child_key), m.child_field(m.child_order)
+    matched = F.col("state") == "matched"
+    provenance = F.struct(F.lit(PROVENANCE_SOURCE).alias("source"), F.lit(PROVENANCE_MODE).alias("mode"))
+    same_fields = F.col("tgt")[m.field_of("provenance")].eqNullSafe(provenance)
+    for name in m.own_fields:
+        same_fields = same_fields & F.col("src")[m.expected_name(name)].eqNullSafe(F.col("tgt")[name])
+    s_ok = F.filter(si, lambda x: x.isNotNull())
+    t_ok = F.filter(ti, lambda x: x.isNotNull())
+    same_sequence = lambda name: _seq_equal(F.transform(s_ok, lambda x: x[m.expected_name(name)]), F.transform(t_ok, lambda x: x[name]))
+    t_lines = F.transform(t_ok, lambda x: x[line])
+    misordered = F.exists(t_lines, lambda x: x.isNull()) | (t_lines != F.array_sort(t_lines))
+
+    def on_match(c: Column) -> Column:
+        return F.when(matched, c.cast("long")).otherwise(F.lit(0).cast("long"))
+
+    on_target = F.col("tgt_copies").isNotNull()
+    return {
+        "src_items": F.when(F.col("src_copies").isNotNull(), F.size(si)).otherwise(0).cast("long"),
+        "tgt_items": F.when(on_target, F.size(ti)).otherwise(0).cast("long"),
+        "missing_target_key": (F.col("state") == "missing").cast("long"),
+        "stale_target": (F.col("state") == "stale").cast("long"),
+        "deleted_order_present": (on_target & F.coalesce(F.col("_deleted"), F.lit(False))).cast("long"),
+        "per_order_item_count": on_match(F.size(si) != F.size(ti)),
+        "item_keys": on_match(~(same_sequence(key) & same_sequence(line))),
+        "item_keys_invalid": on_match(F.size(si) - F.size(s_ok) + F.size(ti) - F.size(t_ok)),
+        "line_ordering": on_match(misordered),
+        "normalization": on_match(~same_fields),
+        "target_null_items": F.when(on_target, F.size(F.filter(ti, lambda x: x.isNull() | x[key].isNull()))).otherwise(0).cast("long"),
+    }
+
+
+def order_checks(aligned: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """The aligned keys with the counts that need no item rows: keys, lengths, sequences, fields."""
+    columns = _key_columns(aligned, m)
+    return aligned.select("key", "state", "src_copies", "tgt_copies", *[c.alias(name) for name, c in columns.items()])
+
+
+def per_key_checks(aligned: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
     """Add one count column per comparison category to the aligned rows.
 
     Matched keys get every comparison; ``missing``/``stale`` and the deleted-order
     flag apply to all keys.  ``target_null_items`` counts null elements and null
     ids in every kept target copy.
 
-    Whole-array checks (lengths, id and line sequences, ordering, top-level
-    fields) are columns of the key row.  Per-item checks (money comparisons,
+    Whole-array checks are those of :func:`order_checks`.  Per-item checks (money comparisons,
     sums, source arithmetic) run on one row per item position, produced by
     exploding the two item arrays side by side; these rows stay in the key's
     partition, so summing them back per key needs no further shuffle, and every
     expression on them is compiled rather than interpreted.
     """
-    si, ti = _items(aligned)
+    si, ti = _items(aligned, m)
     matched = F.col("state") == "matched"
-    expected_provenance = F.struct(
-        F.lit(PROVENANCE_SOURCE).alias("source"), F.lit(PROVENANCE_MODE).alias("mode")
-    )
-    same_fields = (
-        F.col("src.customer").eqNullSafe(F.col("tgt.customer"))
-        & F.col("src.ordered_at").eqNullSafe(F.col("tgt.orderedAt"))
-        & F.col("src.updated_at").eqNullSafe(F.col("tgt.updatedAt"))
-        & F.col("src.status").eqNullSafe(F.col("tgt.status"))
-        & F.col("tgt.migration").eqNullSafe(expected_provenance)
-    )
-    s_ok = F.filter(si, lambda x: x.isNotNull())
-    t_ok = F.filter(ti, lambda x: x.isNotNull())
-    ids_equal = _seq_equal(F.transform(s_ok, lambda x: x["id"]), F.transform(t_ok, lambda x: x["id"]))
-    lines_equal = _seq_equal(
-        F.transform(s_ok, lambda x: x["line_number"]), F.transform(t_ok, lambda x: x["lineNumber"])
+    total, line_total = m.field_of("total"), m.child_field("line_total")
+    key_columns = _key_columns(aligned, m)
+    staged = aligned.select(
+        "*",
+        parse_money(F.col("tgt")[total]).alias("tot"),
+        parse_money(F.col("src")[m.expected_name(total)]).alias("src_tot"),
     )
-    t_lines = F.transform(t_ok, lambda x: x["lineNumber"])
-    misordered = F.exists(t_lines, lambda x: x.isNull()) | (t_lines != F.array_sort(t_lines))
-
-    tot = parse_money(F.col("tgt.orderTotal"))
-    src_tot = parse_money(F.col("src.order_total"))
-    staged = aligned.select("*", tot.alias("tot"), src_tot.alias("src_tot"))
     tot, src_tot = F.col("tot"), F.col("src_tot")
+    lines = F.transform(F.filter(ti, lambda x: x.isNotNull()), lambda x: x[line_total])
+    has_long = is_long_money(F.col("tgt")[total]) | F.exists(lines, is_long_money)
+    # digit by digit, where the two-part form may not hold the numbers
+    alike = (F.size(lines) == 1) & (F.trim(F.element_at(lines, 1)) == F.trim(F.col("tgt")[total]))
+    long_sum_equal = F.coalesce(sums_to(lines, F.col("tgt")[total]), alike, F.lit(False))
     keyed = staged.select(
         "key",
         F.when(matched, 0).when(F.col("state") == "missing", 1).otherwise(2).alias("_state"),
         "src_copies",
         "tgt_copies",
-        F.coalesce(F.col("_deleted"), F.lit(False)).alias("_deleted"),
+        *[c.alias(name) for name, c in key_columns.items()],
         F.size(si).alias("n_s"),
         F.size(ti).alias("n_t"),
-        (matched & ~(ids_equal & lines_equal)).alias("_keys_differ"),
-        (matched & misordered).alias("_misordered"),
-        (matched & ~same_fields).alias("_fields_differ"),
         tot["valid"].alias("tot_valid"),
         tot["cents"].alias("tot_cents"),
         tot["sub"].alias("tot_sub"),
@@ -245,36 +269,32 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         src_tot["cents"].alias("src_tot_cents"),
         src_tot["sub"].alias("src_tot_sub"),
         F.coalesce(money_equal(src_tot, tot), F.lit(False)).alias("totals_equal"),
-        tot.alias("_tot"),
+        F.when(matched & has_long, long_sum_equal).alias("_long_sum_equal"),
         F.arrays_zip(si.alias("s"), ti.alias("t")).alias("_pairs"),
     )
-    carried = [c for c in keyed.columns if c not in ("_pairs", "_tot")]
+    carried = [c for c in keyed.columns if c != "_pairs"]
 
     # one row per item position (a key without items keeps one row with a null pair)
-    exploded = keyed.select(
-        *carried,
-        "_tot",
-        F.posexplode_outer("_pairs").alias("_pos", "_pair"),
-    )
+    exploded = keyed.select(*carried, F.posexplode_outer("_pairs").alias("_pos", "_pair"))
     # The per-item work is written as SQL expressions: one call each keeps plan building cheap.
     ensure_money_functions()
+    price = m.child_field(m.price)
+    s = {name: f"_pair.s.`{m.expected_name(name)}`" for name in m.child}
+    t = {name: f"_pair.t.`{name}`" for name in m.child}
+    scalars = [name for name in m.child if name not in (price, line_total)]
     items = exploded.selectExpr(
         *carried,
-        "_tot",
-        "_pos",
         "_pos < n_s AS in_s",
         "_pos < n_t AS in_t",
         "_state = 0 AND _pos < n_s AND _pos < n_t AS paired",
         "_pos < n_s AND _pair.s IS NULL AS s_null",
         "_pos < n_t AND _pair.t IS NULL AS t_null",
-        "_pos < n_t AND (_pair.t IS NULL OR _pair.t.id IS NULL) AS t_null_id",
-        "NOT (_pair.s.id <=> _pair.t.id AND _pair.s.line_number <=> _pair.t.lineNumber "
-        "AND _pair.s.sku <=> _pair.t.sku AND _pair.s.quantity <=> _pair.t.quantity) AS scalars_differ",
-        "_pair.s.quantity AS q",
-        f"{PARSE_FUNCTION}(_pair.s.unit_price) AS sp",
-        f"{PARSE_FUNCTION}(_pair.s.line_total) AS sl",
-        f"{PARSE_FUNCTION}(_pair.t.unitPrice) AS tp",
-        f"{PARSE_FUNCTION}(_pair.t.lineTotal) AS tl",
+        f"NOT ({' AND '.join(f'{s[c]} <=> {t[c]}' for c in scalars)}) AS scalars_differ",
+        f"{s[m.child_field(m.quantity)]} AS q",
+        f"{PARSE_FUNCTION}({s[price]}) AS sp",
+        f"{PARSE_FUNCTION}({s[line_total]}) AS sl",
+        f"{PARSE_FUNCTION}({t[price]}) AS tp",
+        f"{PARSE_FUNCTION}({t[line_total]}) AS tl",
     )
     price_eq = _sql_money_equal("sp", "tp")
     line_eq = _sql_money_equal("sl", "tl")
@@ -292,19 +312,13 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         return f"CASE WHEN {count(cond)} = 0 THEN CAST(0 AS DECIMAL(38,0)) ELSE try_sum(CASE WHEN {cond} THEN {value} END) END"
 
     sums = {
-        "s_nulls": count("s_null"),
-        "t_nulls": count("t_null"),
-        "t_null_ids": count("t_null_id"),
         "n_scalar": count("paired AND scalars_differ"),
         "n_price": count(f"paired AND {price_eq} = false"),
         "n_line": count(f"paired AND {line_eq} = false"),
         "n_money_invalid": f"{count(f'paired AND {price_eq} IS NULL')} + {count(f'paired AND {line_eq} IS NULL')}",
         "t_invalid_lines": count(f"{t_item} AND NOT tl.valid"),
-        "t_items": count(t_item),
-        "t_unsummable": count(f"{t_item} AND tl.cents IS NULL"),
         "t_cents": exact_sum(t_item, "tl.cents"),
         "t_sub": exact_sum(t_item, "tl.sub"),
-        "t_line_is_total": f"bool_or({t_item} AND coalesce({_sql_money_equal('tl', '_tot')}, false))",
         "s_invalid_items": count(f"{s_item} AND (q IS NULL OR NOT sp.valid OR NOT sl.valid)"),
         "s_bad_lines": count(f"{s_item} AND NOT {line_ok}"),
         "s_unsummable": count(f"{s_item} AND ({prod_cents} IS NULL OR {prod_sub} IS NULL)"),
@@ -316,19 +330,15 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         *[F.expr(sql).alias(name) for name, sql in sums.items()],
     )
 
-    staged = per_key.withColumn(
-        "state", F.when(F.col("_state") == 0, "matched").when(F.col("_state") == 1, "missing").otherwise("stale")
-    )
     matched = F.col("_state") == 0
 
     def on_match(c: Column) -> Column:
         return F.when(matched, c.cast("long")).otherwise(F.lit(0).cast("long"))
 
     one_invalid = (F.col("t_invalid_lines") > 0) | ~F.col("tot_valid")
-    summable = (F.col("t_unsummable") == 0) & F.col("t_cents").isNotNull() & F.col("t_sub").isNotNull()
     sum_equal = F.coalesce(
-        F.when(summable, exact_equal(F.col("t_cents"), F.col("t_sub"), F.col("tot_cents"), F.col("tot_sub"))),
-        F.when(F.col("t_items") == 1, F.col("t_line_is_total")),
+        F.col("_long_sum_equal"),
+        exact_equal(F.col("t_cents"), F.col("t_sub"), F.col("tot_cents"), F.col("tot_sub")),
         F.lit(False),
     )
     one_mismatch = ~one_invalid & ~sum_equal
@@ -343,30 +353,20 @@ def per_key_checks(aligned: DataFrame) -> DataFrame:
         F.lit(False),
     )
 
-    return staged.select(
+    return per_key.select(
         "key",
-        "state",
+        F.when(matched, "matched").when(F.col("_state") == 1, "missing").otherwise("stale").alias("state"),
         "src_copies",
         "tgt_copies",
-        F.when(F.col("src_copies").isNotNull(), F.col("n_s")).otherwise(0).cast("long").alias("src_items"),
-        F.when(F.col("tgt_copies").isNotNull(), F.col("n_t")).otherwise(0).cast("long").alias("tgt_items"),
-        (F.col("state") == "missing").cast("long").alias("missing_target_key"),
-        (F.col("state") == "stale").cast("long").alias("stale_target"),
-        (F.col("tgt_copies").isNotNull() & F.col("_deleted")).cast("long").alias("deleted_order_present"),
-        on_match(F.col("n_s") != F.col("n_t")).alias("per_order_item_count"),
-        on_match(F.col("_keys_differ")).alias("item_keys"),
-        on_match(F.col("s_nulls") + F.col("t_nulls")).alias("item_keys_invalid"),
-        on_match(F.col("_misordered")).alias("line_ordering"),
+        *key_columns,
         on_match(F.col("n_scalar") + F.col("n_price")).alias("item_values"),
         on_match(F.col("n_line")).alias("line_total"),
         on_match(F.col("n_money_invalid")).alias("item_values_invalid"),
-        on_match(F.col("_fields_differ")).alias("normalization"),
         on_match(one_mismatch.cast("int") + two_mismatch.cast("int")).alias("order_total"),
         on_match(one_invalid.cast("int") + two_invalid.cast("int")).alias("order_total_invalid"),
         on_match(F.when(arith_invalid, 0).otherwise(F.col("s_bad_lines"))).alias("source_line_total"),
         on_match(F.when(arith_invalid, 0).otherwise(bad_total.cast("int"))).alias("source_order_total"),
         on_match(arith_invalid).alias("source_arithmetic_invalid"),
-        F.when(F.col("tgt_copies").isNotNull(), F.col("t_null_ids")).otherwise(0).cast("long").alias("target_null_items"),
     )
 
 
@@ -375,7 +375,7 @@ def target_item_ids(target: DataFrame) -> DataFrame:
     return distinct_child_keys(target, "items.id", "item_id")
 
 
-def deleted_items_in_target(target: DataFrame, deleted_items: DataFrame) -> DataFrame:
+def deleted_items_in_target(target: DataFrame, deleted_items: DataFrame, path: str = "items.id") -> DataFrame:
     """Embedded item ids that are keys of soft-deleted source items.
 
     Ids are filtered by the deleted keys before they are de-duplicated, so when
@@ -383,7 +383,7 @@ def deleted_items_in_target(target: DataFrame, deleted_items: DataFrame) -> Data
     embedded ids is never shuffled.
     """
     keys = deleted_items.select(F.col(deleted_items.columns[0]).alias("item_id"))
-    ids = target.select(F.explode(F.col("items.id")).alias("item_id")).where(F.col("item_id").isNotNull())
+    ids = target.select(F.explode(F.col(path)).alias("item_id")).where(F.col("item_id").isNotNull())
     return ids.join(keys, "item_id", "left_semi").distinct()
 
 
@@ -391,6 +391,12 @@ def _sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
+def count_differences(checks: DataFrame) -> DataFrame:
+    """One row: by how many distinct keys, and by how many items, the two sides differ."""
+    keys = F.count("src_copies") - F.count("tgt_copies")
+    return checks.agg(F.abs(keys).alias("active_order_count"), F.abs(_sum("src_items") - _sum("tgt_items")).alias("active_item_count"))
+
+
 def category_totals(checks: DataFrame) -> DataFrame:
     """One row of totals per category (except ``deleted_item_present``) and the four counts."""
     return checks.agg(
@@ -480,20 +486,25 @@ def reconcile(
     deleted_orders: DataFrame,
     deleted_items: DataFrame,
     extra_invalid: DataFrame | None = None,
+    m: DocumentMapping = ORDERS,
+    rank: Column | None = None,
 ) -> DataFrame:
-    """One-row report comparing expected documents with the target collection."""
-    checks = per_key_checks(align(source_docs, target, deleted_keys=deleted_orders))
-    deleted_count = deleted_items_in_target(target, deleted_items).agg(F.count(F.lit(1)).alias("value"))
+    """One-row report comparing expected documents with the target collection (``rank``: see :func:`align`)."""
+    checks = per_key_checks(align(source_docs, target, m.parent_key, deleted_keys=deleted_orders, rank=rank), m)
+    path = f"{m.field_of('children')}.{m.child_field(m.child_key)}"
+    deleted_count = deleted_items_in_target(target, deleted_items, path).agg(F.count(F.lit(1)).alias("value"))
     return report(category_totals(checks), deleted_count, extra_invalid)
 
 
-def reconcile_source(orders: DataFrame, items: DataFrame, target: DataFrame) -> DataFrame:
+def reconcile_source(orders: DataFrame, items: DataFrame, target: DataFrame, m: DocumentMapping = ORDERS, rank: Column | None = None) -> DataFrame:
     """Reconcile the target against the expected documents of the two source tables."""
     return reconcile(
-        expected_documents(orders, items),
+        expected_documents(orders, items, m),
         target,
-        deleted_keys(orders, "order_id"),
-        deleted_keys(items, "order_item_id"),
+        deleted_keys(orders, m.parent_key, m.delete_flag),
+        deleted_keys(items, m.child_key, m.delete_flag),
+        m=m,
+        rank=rank,
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from docshift.errors import GuardError, ModeError
-from docshift.mapping import DOCUMENT_FIELDS, ORDERS, DocumentMapping
+from docshift.mapping import ORDERS, DocumentMapping
 from docshift.operators.documents import filter_active, stored_form
 from docshift.operators.fingerprint import fingerprint
 from docshift.operators.keys import stale_keys
@@ -25,7 +25,7 @@ from docshift.operators.quality import gate_or_raise
 from docshift.plans.build import assemble_documents
 from docshift.plans.reconcile import reconcile_source
 from docshift.session import phase, write_table
-from docshift.sources.tables import EXPECTED_TABLES, scan_with_contract
+from docshift.sources.tables import scan_with_contract
 
 log = logging.getLogger("docshift")
 
@@ -77,15 +77,15 @@ def run_snapshot(
     """
     check_mode(mode)
     metrics = metrics if metrics is not None else {}
-    scan_with_contract({"orders": orders, "order_items": items}, EXPECTED_TABLES)
+    scan_with_contract({m.parent_table: orders, m.child_table: items}, m.tables)
     with phase("gate", metrics):
         gate_or_raise(orders, items, m)
     with phase("write", metrics):
         built = Observation("built")
         docs = built_target_documents(orders, items, m).observe(
-            built, F.count(F.lit(1)).alias("documents"), F.sum(F.array_size("items")).alias("items")
+            built, F.count(F.lit(1)).alias("documents"), F.sum(F.array_size(m.field_of("children"))).alias("items")
         )
-        written = write_table(upsert_documents(target.select(*DOCUMENT_FIELDS), docs, keys=active_keys(orders, m)), out_path)
+        written = write_table(upsert_documents(target.select(*m.document_fields), docs, keys=active_keys(orders, m)), out_path)
     metrics.update({f"built_{k}": v for k, v in built.get.items()})
     log.info("snapshot written: %s", metrics)
     return written
@@ -98,7 +98,7 @@ def snapshot_preview(orders: DataFrame, items: DataFrame, target: DataFrame, m:
     stored copy is compared on its own row, so a key with many copies is never gathered.
     """
     gate_or_raise(orders, items, m)
-    fields = [f for f in DOCUMENT_FIELDS if f != "_id"]
+    fields = list(m.document)
     new = built_target_documents(orders, items, m).select("_id", F.struct(*fields).alias("new"))
     old = target.select("_id", F.struct(*fields).alias("old"))
     differs = [F.bool_or(~F.col(f"old.{f}").eqNullSafe(F.col(f"new.{f}"))).alias(f) for f in fields]
@@ -150,7 +150,7 @@ def incremental_snapshot(
     upserts = changed.where(F.col("action") == "upsert").select("order_id")
     rebuilt = rebuild_documents(orders, items, upserts, m)
     touched = changed.select(F.col("order_id").alias("_id"))
-    kept = target.select(*DOCUMENT_FIELDS).join(touched, "_id", "left_anti")
+    kept = target.select(*m.document_fields).join(touched, "_id", "left_anti")
     written = write_table(kept.unionByName(rebuilt), out_path)
     latest = orders.select("updated_at").union(items.select("updated_at")).agg(F.max("updated_at").alias("latest"))
     given = F.lit(watermark).cast("timestamp")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 
-from docshift.mapping import ORDERS
+from docshift.mapping import ORDERS, Value
 from docshift.operators.documents import filter_active, nest_children
 from docshift.operators.quality import rule_counts
 
@@ -21,7 +21,14 @@ INVOICE = replace(
     delete_flag="voided",
     quantity="qty",
     price="price_each",
-    label="product_code",
+    child={
+        "line": Value("plain", ("line_id",)),
+        "place": Value("plain", ("position",)),
+        "product": Value("text", ("product_code",)),
+        "amount": Value("plain", ("qty",)),
+        "each": Value("money", ("price_each",)),
+        "sum": Value("line_total"),
+    },
     parent_required=("buyer", "first", "last", "mail", "state", "issued", "changed"),
     child_required=("product_code", "changed_at"),
 )
@@ -48,7 +55,7 @@ def test_nesting_does_not_depend_on_names(spark):
     a = nest_children(filter_active(i), ORDERS).orderBy("order_id").collect()
     b = nest_children(filter_active(il, "voided"), INVOICE).orderBy("invoice_ref").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
-    assert b[0]["items"][0]["sku"] == "lamp"
+    assert b[0]["items"][0]["product"] == "lamp"
 
 
 def test_small_document_helpers(spark):
