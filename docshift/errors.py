@@ -23,3 +23,7 @@ class SchemaDriftError(RuntimeError):
 
 class BatchRejected(RuntimeError):
     """A batch broke a table constraint and was not appended."""
+
+
+class RerunError(RuntimeError):
+    """A phase of the rerun proof did not behave as it must; the message names the phase."""

@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, base)`` where ``base`` is a folder holding
 ``shop_orders.parquet``, ``order_items.parquet``, ``order_documents.parquet``,
-``target_export.parquet``, ``source_changes.parquet`` and
-``catalog_columns.parquet``, and returns a DataFrame.  Jobs that produce a new
+``target_export.parquet``, ``source_changes.parquet``, ``catalog_columns.parquet`` and
+the like tables of the purchases, and returns a DataFrame.  Jobs that produce a new
 table state write it under the session's shared work folder
 (``spark.checkpoint.dir``) and return the written table.  Parameters that a
 caller would normally pass (a watermark, a page size) have defaults here and
@@ -16,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshift.functions.money import line_total, money_value, parse_money, text_class
-from docshift.mapping import DOCUMENT_FIELDS, ORDER_MONEY, ORDERS
+from docshift.mapping import DOCUMENT_FIELDS, ORDER_MONEY, ORDERS, PURCHASES
 from docshift.operators import changes as ch
 from docshift.operators import documents as docs_ops
 from docshift.operators import keys as key_ops
 from docshift.operators import mutations as mut
 from docshift.operators import quality as q
-from docshift.operators.fingerprint import compare_fingerprints, document_json, fingerprint
-from docshift.plans import build, reconcile as rec, snapshot
-from docshift.session import new_location, read_table, write_table
+from docshift.operators.fingerprint import compare_fingerprints, document_json, document_text, fingerprint
+from docshift.plans import build, pages, quarantine, reconcile as rec, snapshot
+from docshift.session import new_location, read_table, table_path, write_table
 from docshift.sources import export as exp
+from docshift.sources.catalog import register_table, store_by_key
+from docshift.sources.json_lines import export_and_reload
+from docshift.sources.tables import require_latest_crawl_accepted
 from docshift.sources.tables import schema_contract_check as catalog_check
 
 # Default watermark for incremental jobs: changes strictly after this instant count.
@@ -595,6 +598,70 @@ def verify_rerun(spark: SparkSession, base: str) -> DataFrame:
     return run(spark, orders, items, _target(spark, base))
 
 
+def quarantine_and_migrate(spark: SparkSession, base: str) -> DataFrame:
+    """The source after its change log, migrated but for the orders that break a rule; one verdict per order."""
+    orders, items = apply_order_changes(spark, base), apply_item_changes(spark, base)
+    return quarantine.quarantine_and_migrate(orders, items, _target(spark, base), new_location(spark, "quarantined"))
+
+
+def export_and_reload_target(spark: SparkSession, base: str) -> DataFrame:
+    """The target written as JSON lines and loaded back."""
+    target = _target(spark, base).select(*DOCUMENT_FIELDS)
+    return export_and_reload(target, new_location(spark, "export"), new_location(spark, "reloaded"))
+
+
+def target_pages(spark: SparkSession, base: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The whole target cut into pages by key."""
+    return pages.page_table(_target(spark, base), page_size, new_location(spark, "page-keys"))
+
+
+# --- purchases: a second source, by its mapping ----------------------------------------
+
+
+def _purchases(spark, base):
+    return read_table(spark, base, "purchases"), read_table(spark, base, "purchase_lines")
+
+
+def multi_mapping_build(spark: SparkSession, base: str) -> DataFrame:
+    """One document per purchase; neither table is opened unless the latest crawl found the expected columns."""
+    require_latest_crawl_accepted(catalog_check(read_table(spark, base, "purchase_catalog"), PURCHASES.tables))
+    return build.build_documents(*_purchases(spark, base), PURCHASES)
+
+
+def multi_mapping_migrate(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases migrated into their target, with a reconciliation report of it before and after."""
+    parents, children = _purchases(spark, base)
+    before = read_table(spark, base, "purchase_documents").select(*PURCHASES.document_fields)
+    after = snapshot.run_snapshot(parents, children, before, new_location(spark, "purchases"), m=PURCHASES)
+    reports = [
+        # of several documents with one key, the first in text order is compared
+        rec.reconcile_source(parents, children, target, PURCHASES, document_text(target)).select(F.lit(phase).alias("phase"), "*")
+        for phase, target in (("before", before), ("after", after))
+    ]
+    return reports[0].unionByName(reports[1])
+
+
+def migrate_accepted_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Every source whose latest crawl is accepted, migrated; one outcome per source."""
+    sources = []
+    for name, m, crawls, parents, children, target in (
+        ("orders", ORDERS, "catalog_columns", "shop_orders", "order_items", "order_documents"),
+        ("purchases", PURCHASES, "purchase_catalog", "purchases", "purchase_lines", "purchase_documents"),
+    ):
+        database = f"{name}_source"
+        register_table(spark, database, m.parent_table, table_path(base, parents))
+        register_table(spark, database, m.child_table, table_path(base, children))
+        sources.append(snapshot.Source(name, m, database, read_table(spark, base, crawls), read_table(spark, base, target)))
+    return snapshot.migrate_accepted_sources(spark, sources)
+
+
+def build_from_buckets(spark: SparkSession, base: str, buckets: int = 32) -> DataFrame:
+    """Documents built from catalog tables that share buckets of the order key, so that they join where they lie."""
+    orders, items = _sources(spark, base)
+    orders = store_by_key(orders, "orders_by_key", "orders", "order_id", buckets)
+    return build.build_documents(orders, store_by_key(items, "orders_by_key", "order_items", "order_id", buckets), ordered=False)
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

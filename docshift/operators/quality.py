@@ -63,13 +63,13 @@ def _total(c) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
-def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
-    """``(position, violations)`` for the sixteen ordered rules of ``m``.
+def _key_stats(parents: DataFrame, children: DataFrame, m: DocumentMapping) -> DataFrame:
+    """Per parent key of either table, what the rules need to know of its parent (``p_``) and child (``c_``) rows.
 
     Plan: parents are grouped by key once; children are grouped by business key,
     then rolled up by parent key (map-side partial aggregation keeps hot parents
     cheap); the two per-parent aggregates are joined on the parent key, which both
-    are already partitioned by.  Child keys are grouped separately for rule 6.
+    are already partitioned by.
     """
     pk, ck, flag = m.parent_key, m.child_key, m.delete_flag
     fk, order = m.child_business_key
@@ -125,7 +125,18 @@ def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = OR
         F.bool_or("c_overflow").alias("c_overflow"),
         F.try_sum("c_sum").alias("c_sum"),
     )
-    joined = parent_stats.join(child_stats, parent_stats[pk] == child_stats["_fk"], "full_outer")
+    return parent_stats.join(child_stats, parent_stats[pk] == child_stats["_fk"], "full_outer")
+
+
+def repeated_child_keys(children: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """Child keys (null is one) that more than one active child holds, with their number ``n``."""
+    return children.where(_is_active(m.delete_flag)).groupBy(m.child_key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
+def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """``(position, violations)`` for the sixteen ordered rules of ``m``; child keys are grouped separately for rule 6."""
+    pk = m.parent_key
+    joined = _key_stats(parents, children, m)
     parent_present = F.col("p_rows").isNotNull()
     parent_active = F.coalesce(F.col("p_active"), F.lit(0)) > 0
     has_children = F.coalesce(F.col("c_active"), F.lit(0)) > 0
@@ -151,12 +162,7 @@ def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = OR
         .cast("long")
         .alias("rule_16"),
     )
-    dup_child_keys = (
-        children.where(active)
-        .groupBy(ck)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).cast("long").alias("rule_6"))
-    )
+    dup_child_keys = repeated_child_keys(children, m).agg(F.count(F.lit(1)).alias("rule_6"))
     stacked = summary.select(
         F.explode(
             F.array(
@@ -171,6 +177,36 @@ def rule_counts(parents: DataFrame, children: DataFrame, m: DocumentMapping = OR
     return stacked.unionByName(six)
 
 
+def broken_rules(parents: DataFrame, children: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
+    """``(parent key, broken_rules)``: positions of the rules that each parent breaks, by its own rows or its children.
+
+    Parents without a key and those with deleted rows only are left out.  A repeated key counts against every parent
+    that holds one of the repeated rows.  Money rules (15 and 16) are left to the gate: no value that passes rules 10
+    and 11 can break them with these types.
+    """
+    key = F.col(m.parent_key)
+    repeated = repeated_child_keys(children, m).select(F.col(m.child_key).alias("_key"))
+    active = children.where(_is_active(m.delete_flag)).select(m.child_key, F.col(m.child_parent_key).alias("_owner"))
+    sharing = active.join(repeated, F.col(m.child_key).eqNullSafe(F.col("_key")), "left_semi").select("_owner").distinct().withColumn("_shares", F.lit(True))
+    stats = _key_stats(parents, children, m).where(key.isNotNull() & (F.col("p_active") + F.col("p_null_flag") > 0))
+    broken = {
+        1: F.col("p_null_flag") > 0,
+        2: F.col("c_null_flag") > 0,
+        4: F.col("p_active") > 1,
+        5: F.col("c_null_key") > 0,
+        6: F.col("_shares"),
+        7: F.col("c_null_bkey") > 0,
+        8: F.col("c_dup_bkey") > 0,
+        10: F.col("c_bad_qty") > 0,
+        11: F.col("c_bad_price") > 0,
+        12: F.col("p_required") > 0,
+        13: F.col("c_required") > 0,
+        14: (F.col("p_active") > 0) & (F.coalesce("c_active", F.lit(0)) == 0),
+    }
+    found = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in broken.items()]))
+    return stats.join(sharing, key == F.col("_owner"), "left").select(key, found.alias("broken_rules"))
+
+
 def quality_gate(parents: DataFrame, children: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
     """One row per rule: ``position, rule, violations, first_failure``.
 

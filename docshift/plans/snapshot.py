@@ -11,11 +11,12 @@ the plan, and a restart is just another idempotent run.
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docshift.errors import GuardError, ModeError
+from docshift.errors import GateError, GuardError, ModeError, SchemaDriftError
 from docshift.mapping import ORDERS, DocumentMapping
 from docshift.operators.documents import filter_active, stored_form
 from docshift.operators.fingerprint import fingerprint
@@ -24,8 +25,9 @@ from docshift.operators.mutations import delete_by_keys, upsert_documents
 from docshift.operators.quality import gate_or_raise
 from docshift.plans.build import assemble_documents
 from docshift.plans.reconcile import reconcile_source
-from docshift.session import phase, write_table
-from docshift.sources.tables import scan_with_contract
+from docshift.session import new_location, phase, write_table
+from docshift.sources.catalog import scan_catalog_table
+from docshift.sources.tables import require_latest_crawl_accepted, scan_with_contract, schema_contract_check
 
 log = logging.getLogger("docshift")
 
@@ -69,14 +71,18 @@ def run_snapshot(
     mode: str = "snapshot",
     m: DocumentMapping = ORDERS,
     metrics: dict | None = None,
+    crawls: DataFrame | None = None,
 ) -> DataFrame:
     """Check, gate, build and upsert; write the new target to ``out_path`` and return it.
 
-    Only mode ``snapshot`` is accepted.  Stale and repeated documents of keys
+    Only mode ``snapshot`` is accepted.  Where the ``crawls`` of the source are given, the latest must have found the
+    expected tables.  Stale and repeated documents of keys
     that are not rebuilt stay as they are; nothing is ever deleted.
     """
     check_mode(mode)
     metrics = metrics if metrics is not None else {}
+    if crawls is not None:
+        require_latest_crawl_accepted(schema_contract_check(crawls, m.tables))
     scan_with_contract({m.parent_table: orders, m.child_table: items}, m.tables)
     with phase("gate", metrics):
         gate_or_raise(orders, items, m)
@@ -91,6 +97,46 @@ def run_snapshot(
     return written
 
 
+class Source(NamedTuple):
+    """A pair of source tables in a catalog database, with the crawls that discovered them and their target."""
+
+    name: str
+    mapping: DocumentMapping
+    database: str
+    crawls: DataFrame
+    target: DataFrame
+
+
+OUTCOME_SCHEMA = "source string, outcome string, failed_rule string, parent_rows bigint, child_rows bigint, documents bigint"
+
+
+def migrate_accepted_sources(spark: SparkSession, sources: list[Source]) -> DataFrame:
+    """Migrate each source by itself; one row says how it went.
+
+    A source whose latest crawl found other tables, columns or types is ``refused``, and none of its tables is
+    opened.  One that breaks a gate rule has ``failed`` and keeps its target.  Neither stops the others.
+    """
+    rows = []
+    for name, m, database, crawls, target in sources:
+        try:
+            require_latest_crawl_accepted(schema_contract_check(crawls, m.tables))
+        except SchemaDriftError:
+            log.info("source=%s outcome=refused", name)
+            rows.append((name, "refused", None, None, None, None))
+            continue
+        parents, children = (scan_catalog_table(spark, database, table) for table in (m.parent_table, m.child_table))
+        counts = parents.count(), children.count()
+        metrics: dict = {}
+        try:
+            with phase(f"migrate-{name}", metrics):
+                run_snapshot(parents, children, target, new_location(spark, f"migrated-{name}"), m=m, metrics=metrics)
+            rows.append((name, "migrated", None, *counts, metrics["built_documents"]))
+        except GateError as error:
+            rows.append((name, "failed", str(error), *counts, None))
+        log.info("source=%s outcome=%s", name, rows[-1][1])
+    return spark.createDataFrame(rows, OUTCOME_SCHEMA)
+
+
 def snapshot_preview(orders: DataFrame, items: DataFrame, target: DataFrame, m: DocumentMapping = ORDERS) -> DataFrame:
     """``_id, action, copies, changed_fields``: what a snapshot run would do to each target document.
 

@@ -47,9 +47,14 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/docshift/{name}-{uuid.uuid4().hex}"
 
 
+def table_path(base: str, name: str) -> str:
+    """Where a folder of tables holds one of them."""
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base, name))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

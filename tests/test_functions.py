@@ -157,3 +157,30 @@ def test_money_texts_beyond_every_fixed_size(spark):
     found = {r.t: r for r in rows.select("t", text_class(F.col("p")).alias("c"), money_value(F.col("p")).alias("v"), "p.canon").collect()}
     assert {t: (r.c, r.v) for t, r in found.items()} == texts
     assert found["1e99999999999"].canon == found["10E+99999999998"].canon
+
+
+def test_sums_of_any_length_are_exact(spark):
+    import random
+    from decimal import Context, Decimal
+
+    from docshift.functions.money import sums_to
+
+    rng = random.Random(2)
+    exact = Context(prec=2000)
+
+    def text():
+        """A made-up money text of up to 60 digits on either side of the point."""
+        whole, part = (str(rng.randrange(10 ** rng.choice([1, 9, 18, 60]))) for _ in range(2))
+        return rng.choice(["", "-", "+"]) + rng.choice(["", "00"]) + whole + rng.choice(["", ".", f".{part}"]) + rng.choice(["", "", "e3", "E-40", "e+70"])
+
+    rows = []
+    for _ in range(300):
+        texts = [text() for _ in range(rng.randrange(6))]
+        total = Decimal(0)
+        for t in texts:
+            total = exact.add(total, Decimal(t))
+        rows.append((texts, format(total, "f"), True))
+        rows.append((texts, format(exact.add(total, Decimal(1).scaleb(rng.randrange(-100, 80), exact)), "f"), False))
+    rows += [(["1" * 60, "0." + "0" * 30 + "1"], "1" * 60 + "." + "0" * 30 + "1", True), (["1e2000000000"], "1e3000000000", False), ([" 5 "], "5.0", True)]
+    found = spark.createDataFrame(rows, "texts array<string>, total string, equal boolean")
+    assert found.where(sums_to(F.col("texts"), F.col("total")) != F.col("equal")).count() == 0

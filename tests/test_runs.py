@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from docshift.errors import BatchRejected, GateError, GuardError, ModeError, SchemaDriftError
+from docshift.errors import BatchRejected, GateError, GuardError, ModeError, RerunError, SchemaDriftError
 from docshift.mapping import ITEM_SCHEMA, STORED_DOCUMENT_SCHEMA
+from docshift.mapping import ORDERS as MAPPING
 from docshift.operators.mutations import append_constrained, delete_by_keys, update_by_key, upsert_documents
 from docshift.plans.rerun import verify_rerun
 from docshift.plans.snapshot import active_keys, built_target_documents, run_snapshot
@@ -106,23 +107,55 @@ def test_append_takes_a_batch_only_without_violations(spark):
     assert state.count() == 8 and state.where(F.col("order_item_id") == 230).first()["is_deleted"] is False
 
 
-def test_rerun_proof_holds_on_the_seed(spark):
+PHASES = {
+    "unchanged_second_run": (True, True, 3),
+    "controlled_replacement": (True, False, 3),
+    "stale_target_detection": (False, True, 3),
+    "targeted_stale_resolution": (True, False, 2),
+    "reset": (True, True, 3),
+}
+
+
+@pytest.mark.parametrize("beside", [False, True])
+def test_rerun_proof_holds(spark, beside):
+    # made-up deleted rows that share the keys of active ones
+    more = ([(11, *[None] * 7, True)], [(203, 11, None, None, None, None, None, True)]) if beside else ([], [])
+    orders, items = frames(spark, ORDERS + more[0], ITEMS + more[1])
+    rows = verify_rerun(spark, orders, items, empty_target(spark)).collect()
+    assert {r.phase: (r.reconciled, r.same_content, r.document_count) for r in rows} == PHASES
+    assert [r.phase for r in rows] == list(PHASES) and all(r.passed for r in rows)
+
+
+def test_rerun_proof_stops_at_the_phase_that_fails(spark, monkeypatch):
+    from docshift.plans import rerun
+
     orders, items = seed(spark)
-    phases = {r.phase: r for r in verify_rerun(spark, orders, items, empty_target(spark)).collect()}
-    assert list(phases) == [
-        "baseline", "unchanged_second_run", "controlled_replacement", "undo",
-        "stale_target_detection", "targeted_stale_resolution", "reset",
-    ]
-    assert all(r.passed for r in phases.values()), phases
-    assert phases["targeted_stale_resolution"].document_count == 2
-    assert not phases["targeted_stale_resolution"].fingerprint_equals_baseline
-    assert phases["reset"].document_count == 3 and phases["reset"].fingerprint_equals_baseline
+    runs = []
 
+    def forgetful(orders, items, target, path):
+        """A run that leaves the target as it is from the second one on."""
+        runs.append(path)
+        return run_snapshot(orders, items, target, path) if len(runs) == 1 else target
 
-def test_rerun_proof_holds_beside_deleted_rows_of_the_same_keys(spark):
-    orders, items = frames(spark, ORDERS + [(11, *[None] * 7, True)], ITEMS + [(203, 11, None, None, None, None, None, True)])
-    phases = verify_rerun(spark, orders, items, empty_target(spark)).collect()
-    assert len(phases) == 7 and all(r.passed for r in phases), phases
+    monkeypatch.setattr(rerun, "run_snapshot", forgetful)
+    with pytest.raises(RerunError, match="controlled_replacement"):
+        verify_rerun(spark, orders, items, empty_target(spark))
+    assert len(runs) == 3
+
+
+def test_refused_crawl_stops_a_run(spark):
+    orders, items = seed(spark)
+    columns = [(1, "orders_source", t, k, n, kind) for t, found in MAPPING.tables.items() for k, (n, kind) in enumerate(found, 1)]
+    schema = "crawl_id int, database_name string, table_name string, column_position int, column_name string, data_type string"
+    good = spark.createDataFrame(columns, schema).withColumn("crawled_at", F.current_timestamp())
+    drifted = good.union(good.withColumn("crawl_id", F.lit(2)).where("column_name <> 'sku'"))
+    twice = good.union(good.where("column_name = 'sku'").withColumn("column_name", F.lit("other")))  # one position, two columns
+    assert run_snapshot(orders, items, empty_target(spark), out("good"), crawls=good).count() == 3
+    for k, crawls in enumerate((drifted, twice, good.limit(0))):
+        path = out(f"refused{k}")
+        with pytest.raises(SchemaDriftError):
+            run_snapshot(orders, items, empty_target(spark), path, crawls=crawls)
+        assert not os.path.exists(path)
 
 
 def test_snapshot_nests_the_items_once(spark):
@@ -185,7 +218,7 @@ def test_latest_crawl_guard(spark, data_dir):
     from docshift.sources.tables import require_latest_crawl_accepted, schema_contract_check
 
     checks = schema_contract_check(spark.read.parquet(f"{data_dir}/sf0.001/catalog_columns.parquet"))
-    rows = sorted(checks.collect(), key=lambda r: (r.crawled_at, r.crawl_id))
+    rows = sorted(checks.collect(), key=lambda r: r.crawl_id)
     assert any(r.accepted for r in rows) and not all(r.accepted for r in rows)
     if rows[-1].accepted:
         require_latest_crawl_accepted(checks)
