@@ -14,28 +14,17 @@ from collections.abc import Iterator
 from hashlib import sha256
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.llm.bits import bit_table, may_hold
 from docshift.llm.components import saved
 
 HEAD = 64  # characters
 BITS = 1 << 24  # of the table of groups: 2 MB
 
 
-def _groups_left(marks: DataFrame) -> np.ndarray:
-    """The bit table of marks seen more than once, as 64-bit words."""
-    left = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
-    bit = F.pmod("mark", F.lit(BITS))
-    words = left.groupBy((bit / 64).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("word"))
-    found = words.toPandas()
-    table = np.zeros(BITS // 64, np.int64)
-    table[found["at"].to_numpy(np.int64)] = found["word"].to_numpy(np.int64)
-    return table
-
-
 def exact_copies(docs: DataFrame, every_digest: bool = False) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, digest), one row per row of ``docs`` (``doc_id``, ``text``).
 
@@ -47,12 +36,11 @@ def exact_copies(docs: DataFrame, every_digest: bool = False) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     head = F.translate(F.substring(text, 1, HEAD), ascii_uppercase, ascii_lowercase)
     marked = docs.select("doc_id", text.alias("text"), F.xxhash64(F.octet_length(text), head).alias("mark"))
-    left = _groups_left(marked)
+    left = bit_table(marked.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"), BITS)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column("mark").to_numpy() & (BITS - 1)
-            shared = (left[bit >> 6] >> (bit & 63)) & 1 == 1
+            shared = may_hold(left, batch.column("mark").to_numpy())
             texts = batch.column("text")
             digests = [sha256(texts[k].as_buffer().to_pybytes().lower()).digest() if read else None for k, read in enumerate((shared | every_digest).tolist())]
             yield pa.record_batch([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(shared)], ["doc_id", "digest", "shared"])

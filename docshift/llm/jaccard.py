@@ -10,10 +10,11 @@ here the pivots are documents themselves:
 2. Of linked documents, each has one of the other's rarest shingles among its own.  All documents
    with such a shingle form a region around a pivot, the one with fewest rare shingles; regions with one
    pivot are one, and documents near several pivots are copied to each.
-3. Every document is compared with its pivots.  Whoever links to its pivot is settled: its class is
-   the pivot's.  Any other document becomes a pivot of its region in turn, and is compared with those
-   members of other classes that the triangle inequality leaves within reach, until no
-   document is left that was neither settled nor a pivot.
+3. Every document is compared with its pivot.  Whoever links to it is settled: its class is the pivot's.  Any other
+   can only link to a document with which it shares something that the pivot lacks (or to one so much
+   shorter that all they share fits into the pivot; those few are compared).  So a region falls
+   into smaller ones, by the rarest shingles outside its pivot.  Large ones get a pivot of their own and are
+   joined in the same way; in small ones, documents of different classes are compared.
 
 All comparisons are rows of joins spread over the cluster; no region is ever gathered.
 Equal shingle sets are joined once, so copies cost nothing.
@@ -22,26 +23,29 @@ Equal shingle sets are joined once, so copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.llm.bits import bit_table, may_hold
 from docshift.llm.components import components, saved
 from docshift.llm.text import SPACED, lists, mix, runs, shingles, words
 
-FIRST_PIVOTS = 16  # further pivots per region in the first round; each round takes 16 times as many
+SMALL = 128  # members of a region that needs no pivot
+BITS = 1 << 26  # of the table of texts that may have a partner: 8 MB
 
-BROADCAST_KEYS = 4_000_000  # up to so many 8-byte keys go to every executor; beyond, texts are shuffled to meet them
 
-
-def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int) -> DataFrame:
+def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int, wanted: np.ndarray | None = None) -> DataFrame:
     """The named columns with ``n`` (set size), ``a`` and ``b`` (a digest of the set) and ``shingles``
-    (those divisible by ``sampled``)."""
+    (those divisible by ``sampled``); ``wanted`` is a bit table of ``text_key`` that leaves out other texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(may_hold(wanted, batch.column("text_key").to_numpy())))
             for part, data, bounds in runs(batch):
                 n = part.num_rows
                 row, value = shingles(words(data, bounds, SPACED), n, size)
@@ -55,7 +59,7 @@ def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int) -> DataF
                     [*columns, "n", "a", "b", "shingles"],
                 )
 
-    source = docs.select(*columns, "text")
+    source = docs.select(*columns, "text") if wanted is None else docs.select("text_key", "text")
     kept = "".join(f"`{c}` {source.schema[c].dataType.simpleString()}, " for c in columns)
     return source.mapInArrow(cut, f"{kept}n bigint, a bigint, b bigint, shingles array<bigint>")
 
@@ -72,13 +76,9 @@ def _candidates(docs: DataFrame, prints: DataFrame, size: int, spare: float) ->
         .agg(F.count("*").alias("alone"))
     )
     sizes = texts.groupBy("text_key").agg(F.min("n").alias("n"))
-    kept = saved(
-        sizes.join(alone, "text_key", "left").where(F.coalesce("alone", F.lit(0)) <= F.floor(spare * F.col("n") + 1e-9)).select("text_key"), "kept-texts"
-    )
-    if kept.count() <= BROADCAST_KEYS:
-        kept = F.broadcast(kept)
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(kept, "text_key", "left_semi")
-    sets = _sets(texts.select("text"), size, [], 1).groupBy("a", "b").agg(F.min("n").alias("n"), F.first("shingles").alias("shingles"))
+    kept = sizes.join(alone, "text_key", "left").where(F.coalesce("alone", F.lit(0)) <= F.floor(spare * F.col("n") + 1e-9)).select("text_key")
+    texts = docs.select("text", F.xxhash64("text").alias("text_key"))
+    sets = _sets(texts, size, [], 1, bit_table(kept, BITS)).where("n > 0").groupBy("a", "b").agg(F.min("n").alias("n"), F.first("shingles").alias("shingles"))
     return saved(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
 
@@ -100,54 +100,79 @@ def _regions(sets: DataFrame, spare: float) -> DataFrame:
     shared = shared.agg(F.first("n").alias("n"), F.first("size").alias("size"), F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
     rare = F.col("size") - F.size("own")
     room = (lacking + 1 - rare).cast("int")
-    rarest = shared.where(room > 0).select("id", "whole", (rare / F.col("size")).alias("rare"), F.explode(F.slice("own", 1, room)).alias("x"))
-    rarest = saved(rarest.select("id", "whole", "rare", "x.s"), "rare-shingles")
-    pivots = rarest.groupBy("whole", "s").agg(F.min_by("id", F.struct("rare", "id")).alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    rarest = shared.where(room > 0).select("id", "n", "whole", (rare / F.col("size")).alias("rare"), F.explode(F.slice("own", 1, room)).alias("x"))
+    rarest = saved(rarest.select("id", "n", "whole", "rare", "x.s"), "rare-shingles")
+    # of equally good pivots a short one: where texts continue one another, all others then have something that it lacks
+    band = F.floor(F.log("n") / -log(1 - spare)) if spare else F.col("n")
+    pivots = rarest.groupBy("whole", "s").agg(F.min_by("id", F.struct("rare", band, "id")).alias("pivot"), F.count("*").alias("members"))
+    pivots = saved(pivots.where("members > 1").drop("members"), "region-pivots")
     return rarest.join(pivots, ["whole", "s"]).where("id <> pivot").select("pivot", "id").distinct()
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (x, y) with their exact ``distance`` and whether they link."""
+    """``pairs`` with the sizes of both sets, how much they share (``both``), whether they link, and what x has that y lacks (``outside``)."""
     pairs = saved(pairs, "compared-pairs")  # its size is then known, and few pairs move few sets
     sets = sets.join(pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct(), "id", "left_semi")
     x = sets.select(F.col("id").alias("x"), F.col("n").alias("nx"), F.col("shingles").alias("sx"))
     y = sets.select(F.col("id").alias("y"), F.col("n").alias("ny"), F.col("shingles").alias("sy"))
-    both = F.size(F.array_intersect("sx", "sy"))
-    found = pairs.join(x, "x").join(y, "y").withColumn("both", both).drop("sx", "sy")
-    union = F.col("nx") + F.col("ny") - F.col("both")
-    return found.withColumns({"distance": 1 - F.col("both") / union, "linked": 100 * F.col("both") >= percent * union}).drop("both")
+    found = pairs.join(x, "x").join(y, "y").withColumn("outside", F.array_except("sx", "sy")).drop("sx", "sy")
+    found = found.withColumn("both", F.col("nx") - F.size("outside"))
+    return found.withColumn("linked", 100 * F.col("both") >= percent * (F.col("nx") + F.col("ny") - F.col("both")))
+
+
+def _within_pivot(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different classes that may link though all they share is the pivot's, too."""
+    inside = members.where(100 * F.col("both") >= percent * F.col("nx"))
+    a, b = inside.where("class <> home").alias("a"), inside.where("nx < ny").alias("b")
+    shared = (100 + percent) * F.least("a.both", "b.both")
+    may_link = (F.col("a.group") == F.col("b.group")) & (F.col("a.class") != F.col("b.class")) & (percent * (F.col("a.nx") + F.col("b.nx")) <= shared)
+    return a.join(b, may_link).select(F.least("a.x", "b.x").alias("x"), F.greatest("a.x", "b.x").alias("y"))
+
+
+def _parts(members: DataFrame, percent: int) -> DataFrame:
+    """(group, s, x, class, distance): members of a region that share one of their rarest shingles outside its pivot."""
+    rows = members.select("group", "x", "class", F.explode("outside").alias("s"))
+    counts = rows.groupBy("group", "s").agg(F.count("*").alias("df"), F.min("class").alias("low"), F.max("class").alias("high"))
+    counts = saved(counts.where("low <> high").select("group", "s", "df"), "outside-shingles")
+    own = rows.join(counts, ["group", "s"]).groupBy("group", "x").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
+    # linked documents share at least so many of them; all but one fewer are enough to find a shared one
+    shared = F.greatest(F.lit(1), F.ceil(percent / 100 * F.col("nx") - 1e-9) - F.col("both"))
+    distance = 1 - F.col("both") / (F.col("nx") + F.col("ny") - F.col("both"))
+    own = members.select("group", "x", "class", shared.alias("shared"), distance.alias("distance")).join(own, ["group", "x"])
+    room = (F.size("own") - F.col("shared") + 1).cast("int")
+    own = own.where(room > 0).select("group", "x", "class", "distance", F.explode(F.slice("own", 1, room)).alias("o"))
+    return own.select("group", "o.s", "x", "class", "distance")
 
 
 def _links(sets: DataFrame, percent: int, spare: float) -> DataFrame:
     """Links (x, y) between sets that connect every class; not all links within one."""
-    regions = _regions(sets, spare).select(F.col("id").alias("x"), F.col("pivot").alias("y"))
-    near = saved(_compared(regions, sets, percent), "pivot-distances")
-    links = near.where("linked").select("x", "y")
-    members = near.select(F.col("y").alias("region"), F.col("x").alias("id"), F.col("nx").alias("n"), "distance")
-    used = members.select("region", F.col("region").alias("id")).limit(0)
-    pivots = FIRST_PIVOTS
-    reach = 1 - percent / 100 + 1e-9
+    level = _regions(sets, spare).select(F.col("pivot").alias("group"), F.col("id").alias("x"), F.col("pivot").alias("y"))
+    links = sets.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0)
     while True:
+        near = saved(_compared(level, sets, percent), "pivot-distances")
+        links = saved(links.union(near.where("linked").select("x", "y")), "set-links")
         classes = saved(components(links), "classes")
-        placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component")
-        homes = classes.select(F.col("node").alias("region"), F.col("component").alias("home"))
-        placed = saved(placed.join(homes, "region", "left").withColumn("home", F.coalesce("home", "region")), "region-members")
-        left = placed.where("class <> home").join(used, ["region", "id"], "left_anti")
-        order = Window.partitionBy("region").orderBy("distance", "id")
-        chosen = saved(left.withColumn("k", F.row_number().over(order)).where(F.col("k") <= pivots).drop("k"), "pivots")
-        if chosen.isEmpty():
-            return links
-        p, m = chosen.alias("p"), placed.alias("m")
-        within = (
-            (F.col("p.region") == F.col("m.region"))
-            & (F.col("p.class") != F.col("m.class"))
-            & (F.abs(F.col("p.distance") - F.col("m.distance")) <= reach)
-            & (100 * F.least("p.n", "m.n") >= percent * F.greatest("p.n", "m.n"))
+        placed = near.join(classes.select(F.col("node").alias("x"), F.col("component").alias("class")), "x", "left")
+        placed = placed.join(classes.select(F.col("node").alias("y"), F.col("component").alias("home")), "y", "left")
+        placed = saved(placed.withColumns({"class": F.coalesce("class", "x"), "home": F.coalesce("home", "y")}), "region-members")
+        unsettled = saved(placed.where("class <> home").select("group").distinct(), "open-regions")
+        members = saved(placed.join(unsettled, "group", "left_semi"), "open-members")
+        parts = saved(_parts(members, percent), "region-parts")
+        found = parts.groupBy("group", "s").agg(
+            F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"), F.min_by("x", F.struct("distance", "x")).alias("pivot")
         )
-        pairs = p.join(m, within).select(F.least("p.id", "m.id").alias("x"), F.greatest("p.id", "m.id").alias("y")).distinct()
+        found = saved(found.where("low <> high").drop("low", "high"), "part-sizes")
+        small = saved(parts.join(found.where(F.col("members") <= SMALL), ["group", "s"], "left_semi"), "small-parts")
+        a, b = small.alias("a"), small.alias("b")
+        apart = (F.col("a.x") < F.col("b.x")) & (F.col("a.class") != F.col("b.class"))
+        pairs = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.s") == F.col("b.s")) & apart).select("a.x", F.col("b.x").alias("y"))
+        pairs = pairs.union(_within_pivot(members, percent)).distinct()
         links = saved(links.union(_compared(pairs, sets, percent).where("linked").select("x", "y")), "set-links")
-        used = used.union(chosen.select("region", "id"))
-        pivots *= 16
+        large = found.where(F.col("members") > SMALL)
+        if large.isEmpty():
+            return links
+        # parts of one region with one pivot are one region
+        level = parts.join(large, ["group", "s"]).where("x <> pivot").select(F.xxhash64("group", "pivot").alias("group"), "x", F.col("pivot").alias("y")).distinct()
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -170,8 +195,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     rows = prints.select("doc_id", F.col("n").alias("n_shingles"), "a", "b")
     equal = rows.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("least"))
     equal = saved(equal.join(named, ["a", "b"], "left"), "equal-sets")
-    least = equal.where("class is not null").groupBy("class").agg(F.min("least").alias("first"))
-    equal = equal.join(least, "class", "left").select("a", "b", F.coalesce("first", "least").alias("component_id"))
+    joined = equal.where("class is not null")
+    least = saved(joined.groupBy("class").agg(F.min("least").alias("component_id")), "class-ids")
+    equal = joined.join(least, "class").select("a", "b", "component_id").union(equal.where("class is null").select("a", "b", "least"))
     return rows.join(equal, ["a", "b"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
