@@ -144,14 +144,24 @@ def _parts(members: DataFrame, percent: int) -> DataFrame:
     return own.select("group", "o.s", "x", "class", "distance")
 
 
-def _links(sets: DataFrame, percent: int, spare: float) -> DataFrame:
-    """Links (x, y) between sets that connect every class; not all links within one."""
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) once links have joined further classes; only links between classes are followed."""
+    of = lambda end: classes.select(F.col("node").alias(end), F.col("component").alias(f"{end}_class"))
+    between = links.join(of("x"), "x", "left").join(of("y"), "y", "left").select(F.coalesce("x_class", "x").alias("x"), F.coalesce("y_class", "y").alias("y"))
+    joined = components(between)
+    above = joined.select(F.col("node").alias("component"), F.col("component").alias("above"))
+    moved = classes.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component"))
+    return saved(moved.union(joined), "classes")
+
+
+def _classes(sets: DataFrame, percent: int, spare: float) -> DataFrame:
+    """(node, component) of every set that links to another, but the smallest of each class."""
     level = _regions(sets, spare).select(F.col("pivot").alias("group"), F.col("id").alias("x"), F.col("pivot").alias("y"))
     links = sets.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0)
+    classes = links.toDF("node", "component")
     while True:
         near = saved(_compared(level, sets, percent), "pivot-distances")
-        links = saved(links.union(near.where("linked").select("x", "y")), "set-links")
-        classes = saved(components(links), "classes")
+        classes = _merged(classes, links.union(near.where("linked").select("x", "y")))
         placed = near.join(classes.select(F.col("node").alias("x"), F.col("component").alias("class")), "x", "left")
         placed = placed.join(classes.select(F.col("node").alias("y"), F.col("component").alias("home")), "y", "left")
         placed = saved(placed.withColumns({"class": F.coalesce("class", "x"), "home": F.coalesce("home", "y")}), "region-members")
@@ -167,10 +177,10 @@ def _links(sets: DataFrame, percent: int, spare: float) -> DataFrame:
         apart = (F.col("a.x") < F.col("b.x")) & (F.col("a.class") != F.col("b.class"))
         pairs = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.s") == F.col("b.s")) & apart).select("a.x", F.col("b.x").alias("y"))
         pairs = pairs.union(_within_pivot(members, percent)).distinct()
-        links = saved(links.union(_compared(pairs, sets, percent).where("linked").select("x", "y")), "set-links")
+        links = saved(_compared(pairs, sets, percent).where("linked").select("x", "y"), "set-links")
         large = found.where(F.col("members") > SMALL)
         if large.isEmpty():
-            return links
+            return _merged(classes, links)
         # parts of one region with one pivot are one region
         level = parts.join(large, ["group", "s"]).where("x <> pivot").select(F.xxhash64("group", "pivot").alias("group"), "x", F.col("pivot").alias("y")).distinct()
 
@@ -190,7 +200,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", "text")
     prints = saved(_sets(docs.withColumn("text_key", F.xxhash64("text")), size, ["doc_id", "text_key"], counted), "shingle-prints")
     sets = _candidates(docs, prints, size, spare)
-    classes = components(_links(sets, percent, spare)).withColumnRenamed("node", "id")
+    classes = _classes(sets, percent, spare).withColumnRenamed("node", "id")
     named = sets.select("a", "b", "id").join(classes, "id", "left").select("a", "b", F.coalesce("component", "id").alias("class"))
     rows = prints.select("doc_id", F.col("n").alias("n_shingles"), "a", "b")
     equal = rows.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("least"))
