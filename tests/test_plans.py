@@ -57,3 +57,9 @@ def test_counts_read_a_table_once_per_filter(spark, data_dir, count, most):
     orders, items = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("shop_orders", "order_items"))
     plan = count(orders, items)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= most
+
+
+@pytest.mark.parametrize("name", ["field_mismatch", "count_parity", "item_count_mismatch", "item_key_mismatch", "line_order_violation"])
+def test_order_level_checks_make_no_item_rows(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
