@@ -160,6 +160,36 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 904))
 
 
+def test_vectors_of_every_length_and_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 8)
+    monkeypatch.setattr(embeddings, "BLOCK", 16)
+    rng = np.random.default_rng(4)
+    rows = [[1.0], [2.0], [-1.0], [1.0], [0.5, float("inf")], [None, 1.0], []]
+    for size in (3, 8):
+        base = rng.standard_normal((12, size))
+        rows += [v.tolist() for v in np.concatenate([base, base, base + rng.normal(0, 0.05, base.shape), *[base[:1]] * 40])]
+    low, n = list(range(len(rows))), [0] * len(rows)
+    usable = lambda v: len(v) > 0 and None not in v and np.isfinite(v).all()
+    pairs = [(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if i != j and len(a) == len(b) and usable(a) and usable(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)]
+    for i, _ in pairs:
+        n[i] += 1
+    for _ in rows:
+        for i, j in pairs:
+            low[i] = min(low[i], low[j])
+    found = embeddings.near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>"), 0.9).collect()
+    assert len(found) == len(rows)
+    assert sum(r.n_links for r in found) >= 0.99 * sum(n) and all(r.n_links <= n[r.vec_id] for r in found)
+    assert sum(r.component_id == low[r.vec_id] and r.kept == (low[r.vec_id] == r.vec_id) for r in found) >= 0.97 * len(rows)
+    assert embeddings.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>"), 0.9).count() == 0
+
+
+def test_number_of_visits_counts_nearer_cells():
+    rng = np.random.default_rng(6)
+    x, y = rng.standard_normal((2, 50, 6))
+    grid = embeddings.Grid((rng.standard_normal((7, 3)), rng.standard_normal((7, 3))), 1)
+    assert grid.rank(x, y).tolist() == ((grid.nearest(x, 49) == grid.nearest(y, 1)).argmax(1) + 1).tolist()
+
+
 def test_url_parts_rules_and_graph(spark):
     rules = [links.Rule("block", "bad.net", "/"), links.Rule("allow", "good.org", "/"), links.Rule("allow", "bad.net", "/ok/")]
     pages = [
