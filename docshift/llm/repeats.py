@@ -10,7 +10,9 @@ A byte goes if a ``length``-byte string that covers it starts anywhere else too.
    blocks that are aligned with the anchor.  Neighbours in it say how long their common starts are, and thereby which
    strings repeat.
 
-Contexts are dealt out by anchor in groups of bounded size, and results come back as byte ranges.
+Contexts are dealt out by anchor in groups of bounded size, and results come back as byte ranges.  An
+anchor in too many contexts, such as one within a line that many texts share, grows: each of its strings holds the
+bytes before it or those after it, and contexts that differ there part.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from docshift.llm.suffixes import suffix_array
 from docshift.llm.text import Powers, mix, runs
 
 ANCHOR = 64
-GROUP = 2000  # contexts that one suffix array holds, on average
+GROUP = 2000  # contexts that one suffix array holds, on average, and different ones of one anchor, at most
 _PLACE = np.uint64((1 << 34) - 1)
 
 
@@ -119,6 +121,52 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "text_key bigint, anchor bigint, digest bigint, first int, last int, place int")
 
 
+def _grown(pieces: DataFrame, length: int) -> DataFrame:
+    """Every piece as one or two, whose strings all hold ``grow`` bytes more before or after the core.
+
+    A string has ``length - core`` bytes besides the core, so at least half of them on one side; equal strings
+    have them on the same one.
+    """
+    grow = F.ceil((F.lit(length) - F.col("core")) / 2).cast("int")
+    last = F.length("bytes") - length  # the last start
+    split = F.col("place") - grow  # strings that start up to here hold the bytes before the core
+
+    def side(first, end, place):
+        data = F.substring("bytes", first + 1, end - first + length)
+        core = F.substring("bytes", place + 1, F.col("core") + grow)
+        return F.when(
+            first <= end,
+            F.struct(F.xxhash64("part", place == split, core).alias("part"), (F.col("at") + first).alias("at"), (place - first).alias("place"), (F.col("core") + grow).alias("core"), data.alias("bytes")),
+        )
+
+    zero = F.lit(0)
+    sides = F.array(side(zero, F.least(split, last), split), side(F.greatest(split + 1, zero), last, F.col("place")))
+    return pieces.select("anchor", "digest", "n", F.explode(F.array_compact(sides)).alias("s")).select("anchor", "digest", "n", "s.*")
+
+
+def parted(pieces: DataFrame, length: int) -> DataFrame:
+    """The pieces in parts of at most ``GROUP`` different ones, such that equal strings share a part.
+
+    ``pieces`` has the context (``anchor``, ``digest``, ``n`` occurrences), the ``bytes`` of its strings and the
+    ``place`` of the anchor in them.  Added are ``part``, ``at`` (where the bytes begin in the context), ``core`` (how many bytes at
+    ``place`` all strings of the part share) and ``kind``, equal for equal pieces of a part.
+    """
+    kind = F.xxhash64("bytes", "place")
+    pieces = pieces.select("anchor", "digest", "n", F.col("anchor").alias("part"), F.lit(0).alias("at"), "place", F.lit(ANCHOR).alias("core"), "bytes")
+    done = []
+    while True:
+        pieces = saved(_grown(pieces, length).withColumn("kind", kind), "grown-anchors")
+        large = pieces.select("part", "kind").distinct().groupBy("part").count().where(F.col("count") > GROUP)
+        large = saved(large.select("part"), "large-parts")
+        if large.isEmpty():  # at the latest when a part is one string
+            break
+        done.append(pieces.join(large, "part", "left_anti"))
+        pieces = pieces.join(large, "part", "left_semi").drop("kind")
+    for settled in done:
+        pieces = pieces.unionByName(settled)
+    return pieces
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """(text_key, spans): what to remove from each text that holds repeats, as (first byte, end) in any order.
 
@@ -129,9 +177,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     found = saved(found.join(twice, "anchor"), "repeated-anchors")
     kinds = found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("text_key", "first", "last", "place")).alias("at"))
     kinds = saved(kinds, "contexts")
-    single = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    differing = saved(kinds.join(single, "anchor").select("anchor", "digest", "n", "at.*"), "differing-contexts")
-    wanted = differing.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "digest", "n", "first", "last", "place")).alias("wanted"))
+    single = saved(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "differing-anchors")
+    differing = saved(kinds.join(single, "anchor").select("anchor", "digest", "n", "kinds", "at.*"), "differing-contexts")
+    wanted = differing.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "digest", "n", "kinds", "first", "last", "place")).alias("wanted"))
     texts = docs.join(wanted, "text_key")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,11 +187,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             rows = []
             for text, own in zip(batch["text"], batch["wanted"], strict=True):
                 data = text.encode()
-                rows += [(w["anchor"], w["digest"], w["n"], w["place"] - w["first"], data[w["first"] : w["last"] + length]) for w in own]
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "n", "place", "bytes"]).drop_duplicates(["anchor", "digest"])
+                rows += [(w["anchor"], w["digest"], w["n"], w["kinds"], w["place"] - w["first"], data[w["first"] : w["last"] + length]) for w in own]
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "n", "kinds", "place", "bytes"]).drop_duplicates(["anchor", "digest"])
 
-    pieces = texts.select("text", "wanted").mapInPandas(cut, "anchor bigint, digest bigint, n bigint, place int, bytes binary")
-    groups = max(1, differing.count() // GROUP)
+    pieces = texts.select("text", "wanted").mapInPandas(cut, "anchor bigint, digest bigint, n bigint, kinds bigint, place int, bytes binary")
+    schema = "anchor bigint, digest bigint, spans array<struct<a:int,b:int>>"
 
     def compare(own: pd.DataFrame) -> pd.DataFrame:
         own = own.drop_duplicates(["anchor", "digest"])
@@ -151,8 +199,22 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         spans = [[{"a": a, "b": b} for a, b in _spans(f | (n > 1), length)] for f, n in zip(flags, own["n"], strict=True)]
         return pd.DataFrame({"anchor": own["anchor"], "digest": own["digest"], "spans": spans})
 
-    schema = "anchor bigint, digest bigint, spans array<struct<a:int,b:int>>"
-    partly = saved(pieces.groupBy(F.pmod("anchor", F.lit(groups)).alias("part")).applyInPandas(compare, schema), "partly-repeated")
+    def compared(rows: DataFrame, total: int) -> DataFrame:
+        return rows.groupBy(F.pmod("anchor", F.lit(max(1, total // GROUP))).alias("group")).applyInPandas(compare, schema)
+
+    if single.where(F.col("kinds") > GROUP).isEmpty():
+        partly = compared(pieces, differing.count())
+    else:
+        pieces = saved(pieces, "contexts-with-text")
+        parts = parted(pieces.where(F.col("kinds") > GROUP).dropDuplicates(["anchor", "digest"]), length)
+        parts = saved(parts, "contexts-in-parts")
+        unlike = parts.groupBy("part", "kind").agg(F.sum("n").alias("n"), F.min(F.struct("place", "bytes")).alias("own"))
+        unlike = saved(unlike.select(F.col("part").alias("anchor"), F.col("kind").alias("digest"), "n", "own.*"), "unlike-parts")
+        spans = compared(unlike, unlike.count()).withColumnsRenamed({"anchor": "part", "digest": "kind"})
+        moved = F.transform("spans", lambda s: F.struct((s["a"] + F.col("at")).alias("a"), (s["b"] + F.col("at")).alias("b")))
+        spans = parts.select("anchor", "digest", "part", "kind", "at").join(spans, ["part", "kind"]).select("anchor", "digest", moved.alias("spans"))
+        partly = compared(pieces.where(F.col("kinds") <= GROUP), differing.count()).union(spans)
+    partly = saved(partly, "partly-repeated")
     whole = kinds.where("n > 1").join(single, "anchor", "left_anti").select("anchor", "digest")
     placed = found.join(partly, ["anchor", "digest"]).select("text_key", F.explode("spans").alias("s"), "first").select("text_key", (F.col("first") + F.col("s.a")).alias("a"), (F.col("first") + F.col("s.b")).alias("b"))
     placed = placed.union(found.join(whole, ["anchor", "digest"]).select("text_key", "first", F.col("last") + length))

@@ -65,11 +65,7 @@ def test_near_copies_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(s), low[k]) for k, s in enumerate(sets)}
 
 
-def test_repeats_equal_all_strings(spark):
-    rng = random.Random(5)
-    shared = " ".join(_words(rng, 60))
-    texts = [None, "", "short", "é" * 300, "ab" * 200, shared, f"start {shared} end", f"é{shared[:250]}é"]
-    texts += [" ".join(_words(rng, 90)) for _ in range(5)]
+def _assert_repeats(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = {}
     for k, d in enumerate(data):
@@ -86,6 +82,35 @@ def test_repeats_equal_all_strings(spark):
         assert (found[k].n_removed, found[k].n_spans) == (len(gone[k]), sum(i - 1 not in gone[k] for i in gone[k]))
 
 
+def test_repeats_equal_all_strings(spark):
+    rng = random.Random(5)
+    shared = " ".join(_words(rng, 60))
+    texts = [None, "", "short", "é" * 300, "ab" * 200, shared, f"start {shared} end", f"é{shared[:250]}é"]
+    texts += [" ".join(_words(rng, 90)) for _ in range(5)]
+    _assert_repeats(spark, texts)
+
+
+@pytest.mark.parametrize("line", [150, 199])
+def test_repeats_around_a_line_that_most_texts_share(spark, monkeypatch, line):
+    monkeypatch.setattr(repeats, "GROUP", 6)
+    sizes = []
+    grown = repeats.parted
+
+    def watched(pieces, length):
+        parts = grown(pieces, length)
+        sizes.extend(r["count"] for r in parts.select("part", "kind").distinct().groupBy("part").count().collect())
+        return parts
+
+    monkeypatch.setattr(repeats, "parted", watched)
+    rng = random.Random(line)
+    shared = "".join(rng.choice("abcdefgh ") for _ in range(line))
+    ends = [" ".join(_words(rng, 30)) for _ in range(8)]
+    texts = [f"{' '.join(_words(rng, 30))}{shared}{' '.join(_words(rng, 30))}" for _ in range(30)]
+    texts += [f"{rng.choice(ends)}{shared}{rng.choice(ends)}" for _ in range(12)]
+    _assert_repeats(spark, texts + texts[:2])
+    assert sizes and max(sizes) <= 6
+
+
 def test_test_items_in_documents(spark):
     item = "a b c d e f g h i j k"
     docs = _table(spark, [None, "", "x A b, c d e f g h i j y", "two words here", item + " " + item, "a b c d e f g h i"])
