@@ -2,14 +2,13 @@
 
 ``p(w | v)`` of a class is its discounted count of the pair, backed off to its discounted count of
 ``w``, backed off to how many different words precede ``w`` in both classes together.
-Words that are rare, or that follow few different words (as in copies of one text), are one
+Words seen fewer than ``LEAST_COUNT`` times, or after few different words (as in copies of one text), are one
 word to both models, and such pairs are left to the backoff: only shared counts speak for them.  A text's raw score is the
 mean log-likelihood ratio of its words; of each ratio only what goes beyond a factor of two and
 beyond chance counts, as the rest tells what the labelled texts are about rather than their tone.
 
-Spark counts words over all texts, and pairs over all labelled ones.  An expression is kept if it makes
-up at least ``1 / MODEL_SIZE`` of what was counted, so a model can't hold more than
-``MODEL_SIZE`` words and as many pairs however large the corpus is; that bounds what is sent to tasks.
+The models are Spark tables that grow with the corpus.  What an expression tells is one row of ``evidence``; texts
+send only the expressions that a bit table of fixed size says may be there, and meet their values in a join.
 """
 
 from __future__ import annotations
@@ -19,26 +18,38 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
+from docshift.llm.bits import bit_table, may_hold
 from docshift.llm.calibration import Logistic, fit_logistic
 from docshift.llm.components import saved
 from docshift.llm.text import ALPHANUMERIC, lists, mix, runs, words
 
-MODEL_SIZE = 1 << 20
-LEAST_COUNT = 20
+LEAST_COUNT = 5
 #: Of 64 hashed kinds of preceding word, how many a known word or pair must follow.
-LEAST_CONTEXTS = 20
+LEAST_CONTEXTS = 4
 DISCOUNT = 0.75
-MARGIN = np.log(2)
+MARGIN = float(np.log(2))
 #: Labelled texts, at most, on which the curve from ratios to probabilities is fitted.
 CALIBRATION_ROWS = 20_000
+BITS = 1 << 26  # of each bit table: 8 MB
+RUNS = 16  # runs of text whose pairs are counted together
+CLASSES = "toxic", "plain"
+_BEFORE, _PAIR = 42, 21  # turns that tell a word before others, and a pair, from a word
 
 
-def _beyond_chance(ratio: np.ndarray, expected: np.ndarray) -> np.ndarray:
+class ToxicityModel(NamedTuple):
+    known: np.ndarray  # bit table of the words that are not one with all others
+    evidence: DataFrame  # (key, value): what each word, word before others and pair adds to the log ratio
+    telling: np.ndarray  # bit table of its keys
+    scale: Logistic
+
+
+def _beyond_chance(ratio: Column, expected: Column) -> Column:
     """Log ratios less the margin and three standard errors of a count that small."""
-    return np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN - 3 / np.sqrt(expected + 1), 0)
+    return F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN - 3 / F.sqrt(expected + 1), F.lit(0.0))
 
 
 def _spread(ratio: np.ndarray) -> np.ndarray:
@@ -46,52 +57,29 @@ def _spread(ratio: np.ndarray) -> np.ndarray:
     return np.sign(ratio) * np.log1p(100 * np.abs(ratio))
 
 
-class ToxicityModel(NamedTuple):
-    word: np.ndarray  # sorted hashes; code 0 is any other word, code k is word[k - 1]
-    backoff: np.ndarray  # by code of the word before: log ratio of the mass left to the backoff
-    alone: np.ndarray  # by code: log ratio of the backed-off probability
-    pair: np.ndarray  # sorted codes of two words
-    ratio: np.ndarray  # log ratio of the pair
-    scale: Logistic
+def _turned(x: np.ndarray, by: int) -> np.ndarray:
+    x = x.view(np.uint64)
+    return ((x << np.uint64(by)) | (x >> np.uint64(64 - by))).view(np.int64)
 
-    def mean_ratio(self, row: np.ndarray, code: np.ndarray, n: int) -> np.ndarray:
-        """Mean log-likelihood ratio per word of n texts; 0 for texts without words."""
-        if not len(row):
-            return np.zeros(n)
-        before = _before(row, code)
-        value = self.backoff[before] + self.alone[code]
-        if len(self.pair):
-            key = before * np.int64(len(self.word) + 1) + code
-            at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
-            value = np.where(self.pair[at] == key, self.ratio[at], value)
-        return np.bincount(row, value, n) / np.maximum(np.bincount(row, minlength=n), 1)
-
-    def score(self, ratio: np.ndarray) -> np.ndarray:
-        """Probability that a text of that mean ratio is toxic."""
-        return self.scale(_spread(ratio))
-
-
-def encode(data: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, code) of every word; words not known share code 0."""
-    found = words(data, bounds, ALPHANUMERIC)
-    value = found.hash.view(np.int64)
-    if not len(known):
-        return found.row, np.zeros(len(value), np.int64)
-    at = np.minimum(np.searchsorted(known, value), len(known) - 1)
-    return found.row, np.where(known[at] == value, at + 1, 0)
 
+def _turned_column(x: Column, by: int) -> Column:
+    return F.shiftleft(x, by).bitwiseOR(F.shiftrightunsigned(x, 64 - by))
 
-def _before(row: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """The code before each one; 0 at the start of a text."""
-    before = np.roll(code, 1)
-    before[np.flatnonzero(np.diff(row, prepend=-1))] = 0
-    return before
+
+def _pairs(data: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, word before, word) of every word as hashes; other words, and what is before a text, are 0."""
+    found = words(data, bounds, ALPHANUMERIC)
+    word = found.hash.view(np.int64)
+    word = np.where(may_hold(known, word), word, 0)
+    before = np.roll(word, 1)
+    before[np.flatnonzero(np.diff(found.row, prepend=-1))] = 0
+    return found.row, before, word
 
 
 def _contexts(which: np.ndarray, before: np.ndarray, n: int) -> np.ndarray:
     """Per expression, a bit for each of 64 kinds of word before it."""
     bits = np.zeros(n, np.uint64)
-    np.bitwise_or.at(bits, which, np.uint64(1) << (mix(before) & np.uint64(63)))
+    np.bitwise_or.at(bits, which, np.uint64(1) << (mix(before.view(np.uint64)) & np.uint64(63)))
     return bits.view(np.int64)
 
 
@@ -104,90 +92,95 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["key", "n", "contexts"])
 
 
-def _coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """(row, code) of the words in a batch's ``codes`` lists."""
-    codes = batch.column("codes")
-    row = np.repeat(np.arange(len(codes)), np.diff(codes.offsets.to_numpy()))
-    return row, codes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+def _count_pairs(known: np.ndarray):
+    names = ["v", "w", *CLASSES, "contexts"]
 
+    def counted(parts: list) -> pa.RecordBatch:
+        v, w, earlier, toxic = (np.concatenate(c) for c in zip(*parts, strict=True))
+        _, first, which = np.unique(_turned(v, _PAIR) ^ w, return_index=True, return_inverse=True)
+        counts = [np.bincount(which[m], minlength=len(first)) for m in (toxic, ~toxic)]
+        return pa.record_batch([pa.array(c, pa.int64()) for c in (v[first], w[first], *counts, _contexts(which, earlier, len(first)))], names)
 
-def _count_pairs(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for batch in batches:
-            row, code = _coded(batch)
-            before = _before(row, code)
-            key, which = np.unique(before * np.int64(size) + code, return_inverse=True)
-            toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[row] == 1
-            counts = [np.bincount(which[m], minlength=len(key)) for m in (toxic, ~toxic)]
-            columns = key, *counts, _contexts(which, np.roll(before, 1).view(np.uint64), len(key))
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["key", "toxic", "plain", "contexts"])
+            for part, data, bounds in runs(batch):
+                row, v, w = _pairs(data, bounds, known)
+                parts.append((v, w, np.roll(v, 1), part.column("toxic").to_numpy(zero_copy_only=False)[row] == 1))
+                if len(parts) == RUNS:
+                    yield counted(parts)
+                    parts = []
+        if parts:
+            yield counted(parts)
 
     return count
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from all texts (``doc_id``, ``text``) and some labels (``doc_id``, ``toxic``: 0 or 1, others are ignored).
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) of the labelled texts; hardly any others move."""
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    marked = bit_table(labels.select(F.xxhash64("doc_id").alias("mark")), BITS)
 
-    The vocabulary comes from all texts.  Texts then become lists of word codes, so that labels meet
-    a fraction of the bytes.
-    """
-    counts = docs.select("text").mapInArrow(_count_words, "key bigint, n bigint, contexts bigint")
-    counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.bit_or("contexts").alias("contexts"))
-    counts = saved(counts.where(F.col("n") >= LEAST_COUNT), "word-counts")
-    least = lambda total: max(LEAST_COUNT, (total or 0) / MODEL_SIZE)
-    diverse = F.bit_count("contexts") >= LEAST_CONTEXTS
-    often = F.col("n") >= least(counts.agg(F.sum("n")).first()[0])
-    known = np.sort(counts.where(often & diverse).select("key").toPandas()["key"].to_numpy(np.int64))
-    size = len(known) + 1
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, bounds in runs(batch):
-                row, codes = encode(data, bounds, known)
-                yield pa.record_batch([part.column("doc_id"), lists(codes.astype(np.int32), row, part.num_rows)], ["doc_id", "codes"])
+            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(marked, batch.column("mark").to_numpy())))
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    coded = docs.select("doc_id", "text").mapInArrow(code, f"doc_id {key}, codes array<int>")
+    texts = docs.select("doc_id", "text")
+    texts = texts.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(chosen, texts.schema)
     # labels may be as many as documents: both sides are sorted, whatever their size
-    texts = saved(coded.join(labels.where("toxic in (0, 1)").hint("merge"), "doc_id").select("codes", "toxic"), "labelled-texts")
-    seen = texts.mapInArrow(_count_pairs(size), "key bigint, toxic bigint, plain bigint, contexts bigint").groupBy("key")
-    seen = saved(seen.agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.bit_or("contexts").alias("contexts")), "pair-counts")
-    seen = seen.withColumns({"v": F.expr(f"key div {size}"), "w": F.col("key") % size})
-    well_known = (F.col("toxic") + F.col("plain") >= least(seen.agg(F.sum(F.col("toxic") + F.col("plain"))).first()[0])) & diverse
-
-    by_word = seen.groupBy("w").agg(F.sum("toxic"), F.sum("plain"), F.count("*")).toPandas().to_numpy(float)
-    by_before = seen.groupBy("v").agg(F.sum("toxic"), F.sum("plain")).toPandas().to_numpy(float)
-    count, after, leaders = np.zeros((2, size)), np.zeros((2, size)), np.zeros(size)
-    if len(by_word):
-        at = by_word[:, 0].astype(int)
-        count[:, at], leaders[at] = by_word[:, 1:3].T, by_word[:, 3]
-        after[:, by_before[:, 0].astype(int)] = by_before[:, 1:].T
-    shared = (leaders + 1) / (leaders.sum() + size)
-    taken = np.maximum(count - DISCOUNT, 0) / np.maximum(count.sum(1), 1)[:, None]
-    lower = taken + (1 - taken.sum(1))[:, None] * shared
-
-    kept = seen.where(well_known).where("v > 0 and w > 0").select("key", "toxic", "plain").toPandas().sort_values("key")
-    pair = kept["key"].to_numpy(np.int64)
-    v, w = pair // size, pair % size
-    taken = np.maximum(kept[["toxic", "plain"]].to_numpy(float).T - DISCOUNT, 0) / np.maximum(after[:, v], 1)
+    return texts.join(labels.hint("merge"), "doc_id").select("text", "toxic")
+
+
+def _evidence(seen: DataFrame, counts: DataFrame) -> DataFrame:
+    """(key, value) of all expressions that tell something, from counted pairs (v, w, toxic, plain, contexts) and known words."""
+    by_word = saved(seen.groupBy("w").agg(*(F.sum(c).alias(c) for c in CLASSES), F.count("*").alias("leaders")), "counts-by-word")
+    over = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
+    total = by_word.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(over(c)).alias(f"{c}_taken") for c in CLASSES), (F.sum("leaders") + F.count("*")).alias("leaders")).first()
+    size = {c: max(total[c] or 0, 1) for c in CLASSES}
+    rarer = min(size.values()) / sum(size.values())
+    shared = (F.col("leaders") + 1) / (total["leaders"] or 1)
+    lower = {f"{c}_lower": over(c) / size[c] + (1 - (total[f"{c}_taken"] or 0) / size[c]) * shared for c in CLASSES}
+    both = F.col("toxic") + F.col("plain")
+    alone = _beyond_chance(F.log(F.col("toxic_lower") / F.col("plain_lower")), both * rarer)
+    by_word = by_word.where("w <> 0").join(counts.select(F.col("key").alias("w")), "w", "left_semi").withColumns(lower)
+    by_word = saved(by_word.select("w", *lower, alone.alias("alone")), "words-alone")
+
+    after = seen.groupBy("v").agg(*(F.sum(c).alias(f"{c}_after") for c in CLASSES))
+    kept = seen.where((both >= LEAST_COUNT) & (F.bit_count("contexts") >= LEAST_CONTEXTS)).where("v <> 0 and w <> 0").join(after, "v")
+    kept = saved(kept.withColumns({f"{c}_taken": over(c) / F.greatest(F.col(f"{c}_after"), F.lit(1)) for c in CLASSES}), "known-pairs")
     # what pairs too rare to keep would take stays with the backoff, alike for both classes
-    rest = 1 - np.stack([np.bincount(v, x, size) for x in taken])
-    rest = np.maximum(rest, DISCOUNT / (after + 1))
-    p = taken + rest[:, v] * lower[:, w]
-    alone = np.log(lower[0] / lower[1])
-    alone[0] = 0  # other words tell nothing
-    rarer = min(count.sum(1)) / max(count.sum(), 1)
-    alone = _beyond_chance(alone, count.sum(0) * rarer)
-    backoff = _beyond_chance(np.log(rest[0] / rest[1]), after.sum(0) * rarer)
-    ratio = _beyond_chance(np.log(p[0] / p[1]), kept[["toxic", "plain"]].to_numpy(float).sum(1) * rarer)
-    model = ToxicityModel(known, backoff, alone, pair, ratio, Logistic(1.0, 0.0))
-    sample = texts.sample(min(1.0, CALIBRATION_ROWS / max(texts.count(), 1)), seed=7).limit(CALIBRATION_ROWS)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column("toxic").cast(pa.int32()), pa.array(model.mean_ratio(*_coded(batch), batch.num_rows))], ["toxic", "ratio"])
+    before = after.join(kept.groupBy("v").agg(*(F.sum(f"{c}_taken").alias(f"{c}_taken") for c in CLASSES)), "v", "left")
+    rest = {f"{c}_rest": F.greatest(1 - F.coalesce(f"{c}_taken", F.lit(0.0)), DISCOUNT / (F.col(f"{c}_after") + 1)) for c in CLASSES}
+    backoff = _beyond_chance(F.log(F.col("toxic_rest") / F.col("plain_rest")), (F.col("toxic_after") + F.col("plain_after")) * rarer)
+    before = saved(before.withColumns(rest).select("v", *rest, backoff.alias("backoff")), "words-before")
 
-    points = sample.mapInArrow(rate, "toxic int, ratio double").toPandas()
+    p = [F.col(f"{c}_taken") + F.col(f"{c}_rest") * F.col(f"{c}_lower") for c in CLASSES]
+    ratio = _beyond_chance(F.log(p[0] / p[1]), both * rarer)
+    pairs = kept.join(before, "v").join(by_word, "w")
+    pairs = pairs.select(_turned_column(F.col("v"), _PAIR).bitwiseXOR(F.col("w")).alias("key"), (ratio - F.col("backoff") - F.col("alone")).alias("value"))
+    before = before.select(_turned_column(F.col("v"), _BEFORE), "backoff")
+    return saved(pairs.union(by_word.select("w", "alone")).union(before).where("value <> 0"), "evidence")
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from all texts (``doc_id``, ``text``) and some labels (``doc_id``, ``toxic``: 0 or 1, others are ignored).
+
+    Which words are known comes from all texts, what they tell from the labelled ones.  Null and empty texts add
+    nothing; repeated rows count again.  Without labels of both classes every text scores by the prior.
+    """
+    counts = docs.select("text").mapInArrow(_count_words, "key bigint, n bigint, contexts bigint")
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.bit_or("contexts").alias("contexts"))
+    counts = saved(counts.where((F.col("n") >= LEAST_COUNT) & (F.bit_count("contexts") >= LEAST_CONTEXTS)).select("key"), "known-words")
+    known = bit_table(counts, BITS)
+    seen = _labelled(docs, labels).mapInArrow(_count_pairs(known), "v bigint, w bigint, toxic bigint, plain bigint, contexts bigint")
+    seen = seen.groupBy("v", "w").agg(*(F.sum(c).alias(c) for c in CLASSES), F.bit_or("contexts").alias("contexts"))
+    evidence = _evidence(saved(seen, "pair-counts"), counts)
+    model = ToxicityModel(known, evidence, bit_table(evidence.select("key"), BITS), Logistic(1.0, 0.0))
+
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = usable.sample(min(1.0, CALIBRATION_ROWS / max(usable.count(), 1)), seed=7).limit(CALIBRATION_ROWS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    points = with_ratio(texts, model, ["toxic"]).select("toxic", "ratio").toPandas()
     return model._replace(scale=fit_logistic(_spread(points["ratio"].to_numpy(float)), points["toxic"].to_numpy(float)))
 
 
@@ -196,13 +189,30 @@ def with_ratio(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> Dat
 
     Null and empty texts score by the prior.
     """
+    known, telling = model.known, model.telling
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in runs(batch):
-                ratio = model.mean_ratio(*encode(data, bounds, model.word), part.num_rows)
-                yield pa.record_batch([*(part.column(c) for c in columns), pa.array(ratio), pa.array(model.score(ratio))], [*columns, "ratio", "score"])
-
-    source = docs.select(*columns, "text")
-    kept = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in columns)
-    return source.mapInArrow(rate, f"{kept}, ratio double, score double")
+                row, v, w = _pairs(data, bounds, known)
+                whole = (v != 0) & (w != 0)
+                key = np.concatenate([w[w != 0], _turned(v, _BEFORE), _turned(v[whole], _PAIR) ^ w[whole]])
+                of = np.concatenate([row[w != 0], row, row[whole]])
+                may = may_hold(telling, key)
+                key, of = key[may], of[may]
+                order = np.lexsort((key, of))
+                key, of = key[order], of[order]
+                first = np.flatnonzero((np.diff(key, prepend=0) != 0) | (np.diff(of, prepend=-1) != 0))
+                times = np.diff(np.append(first, len(key)))
+                found = [lists(x, of[first], part.num_rows) for x in (key[first], times)]
+                yield pa.record_batch([part.column("own"), pa.array(np.bincount(row, minlength=part.num_rows)), *found], ["own", "n", "keys", "times"])
+
+    source = docs.select(F.struct(*columns).alias("own"), "text")
+    schema = StructType([source.schema["own"]]).add("n", LongType()).add("keys", ArrayType(LongType())).add("times", ArrayType(LongType()))
+    found = saved(source.mapInArrow(find, schema).withColumn("id", F.monotonically_increasing_id()), "telling-expressions")
+    each = found.select("id", F.explode(F.arrays_zip("keys", "times")).alias("x")).select("id", F.col("x.keys").alias("key"), "x.times")
+    sums = each.join(model.evidence, "key").groupBy("id").agg(F.sum(F.col("value") * F.col("times")).alias("sum"))
+    ratio = F.coalesce("sum", F.lit(0.0)) / F.greatest("n", F.lit(1))
+    rated = found.select("id", "own", "n").join(sums, "id", "left").select("own", ratio.alias("ratio"))
+    height = model.scale.slope * F.signum("ratio") * F.log1p(100 * F.abs("ratio")) + model.scale.offset
+    return rated.select("own.*", "ratio", (1 / (1 + F.exp(-F.greatest(F.least(height, F.lit(40.0)), F.lit(-40.0))))).alias("score"))
