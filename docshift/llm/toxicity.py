@@ -3,12 +3,14 @@
 ``p(w | v)`` of a class is its discounted count of the pair, backed off to its discounted count of
 ``w``, backed off to how many different words precede ``w`` in both classes together.
 Words seen fewer than ``LEAST_COUNT`` times, or after few different words (as in copies of one text), are one
-word to both models, and such pairs are left to the backoff: only shared counts speak for them.  A text's raw score is the
+word to both models, and pairs as rare are left to the backoff: only shared counts speak for them.  A text's raw score is the
 mean log-likelihood ratio of its words; of each ratio only what goes beyond a factor of two and
 beyond chance counts, as the rest tells what the labelled texts are about rather than their tone.
 
 The models are Spark tables that grow with the corpus.  What an expression tells is one row of ``evidence``; texts
 send only the expressions that a bit table of fixed size says may be there, and meet their values in a join.
+Words are told apart by 32 bits of their hash, which keeps pairs small: of ten million known words, one in 400
+shares its counts with another.
 """
 
 from __future__ import annotations
@@ -37,12 +39,12 @@ CALIBRATION_ROWS = 20_000
 BITS = 1 << 26  # of each bit table: 8 MB
 RUNS = 16  # runs of text whose pairs are counted together
 CLASSES = "toxic", "plain"
-_BEFORE, _PAIR = 42, 21  # turns that tell a word before others, and a pair, from a word
+_LOW = (1 << 32) - 1
 
 
 class ToxicityModel(NamedTuple):
     known: np.ndarray  # bit table of the words that are not one with all others
-    evidence: DataFrame  # (key, value): what each word, word before others and pair adds to the log ratio
+    evidence: DataFrame  # (key, value): what each pair, word (0 before it) and word before others (0 after it) adds to the log ratio
     telling: np.ndarray  # bit table of its keys
     scale: Logistic
 
@@ -57,20 +59,20 @@ def _spread(ratio: np.ndarray) -> np.ndarray:
     return np.sign(ratio) * np.log1p(100 * np.abs(ratio))
 
 
-def _turned(x: np.ndarray, by: int) -> np.ndarray:
-    x = x.view(np.uint64)
-    return ((x << np.uint64(by)) | (x >> np.uint64(64 - by))).view(np.int64)
+def _key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before << 32) | (word & _LOW)
 
 
-def _turned_column(x: Column, by: int) -> Column:
-    return F.shiftleft(x, by).bitwiseOR(F.shiftrightunsigned(x, 64 - by))
+def _folded(key):
+    """The bits of both words of a key, array or column, where a bit table looks."""
+    return key ^ (key >> 32) if isinstance(key, np.ndarray) else key.bitwiseXOR(F.shiftright(key, 32))
 
 
 def _pairs(data: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, word before, word) of every word as hashes; other words, and what is before a text, are 0."""
+    """(row, word before, word) of every word as 32-bit numbers; other words, and what is before a text, are 0."""
     found = words(data, bounds, ALPHANUMERIC)
     word = found.hash.view(np.int64)
-    word = np.where(may_hold(known, word), word, 0)
+    word = np.where(may_hold(known, word), word >> 32, 0)
     before = np.roll(word, 1)
     before[np.flatnonzero(np.diff(found.row, prepend=-1))] = 0
     return found.row, before, word
@@ -79,7 +81,7 @@ def _pairs(data: np.ndarray, bounds: np.ndarray, known: np.ndarray) -> tuple[np.
 def _contexts(which: np.ndarray, before: np.ndarray, n: int) -> np.ndarray:
     """Per expression, a bit for each of 64 kinds of word before it."""
     bits = np.zeros(n, np.uint64)
-    np.bitwise_or.at(bits, which, np.uint64(1) << (mix(before.view(np.uint64)) & np.uint64(63)))
+    np.bitwise_or.at(bits, which, np.uint64(1) << (mix(before) & np.uint64(63)))
     return bits.view(np.int64)
 
 
@@ -93,20 +95,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(known: np.ndarray):
-    names = ["v", "w", *CLASSES, "contexts"]
-
     def counted(parts: list) -> pa.RecordBatch:
-        v, w, earlier, toxic = (np.concatenate(c) for c in zip(*parts, strict=True))
-        _, first, which = np.unique(_turned(v, _PAIR) ^ w, return_index=True, return_inverse=True)
-        counts = [np.bincount(which[m], minlength=len(first)) for m in (toxic, ~toxic)]
-        return pa.record_batch([pa.array(c, pa.int64()) for c in (v[first], w[first], *counts, _contexts(which, earlier, len(first)))], names)
+        pair, earlier, toxic = (np.concatenate(c) for c in zip(*parts, strict=True))
+        key, which = np.unique(pair, return_inverse=True)
+        counts = [np.bincount(which[m], minlength=len(key)) for m in (toxic, ~toxic)]
+        return pa.record_batch([pa.array(c, pa.int64()) for c in (key, *counts, _contexts(which, earlier, len(key)))], ["key", *CLASSES, "contexts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
             for part, data, bounds in runs(batch):
                 row, v, w = _pairs(data, bounds, known)
-                parts.append((v, w, np.roll(v, 1), part.column("toxic").to_numpy(zero_copy_only=False)[row] == 1))
+                parts.append((_key(v, w), np.roll(v, 1).view(np.uint64), part.column("toxic").to_numpy(zero_copy_only=False)[row] == 1))
                 if len(parts) == RUNS:
                     yield counted(parts)
                     parts = []
@@ -132,7 +132,9 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _evidence(seen: DataFrame, counts: DataFrame) -> DataFrame:
-    """(key, value) of all expressions that tell something, from counted pairs (v, w, toxic, plain, contexts) and known words."""
+    """(key, value) of all expressions that tell something, from counted pairs (key, toxic, plain, diverse) and known words (w)."""
+    low = F.shiftright(F.shiftleft("key", 32), 32)
+    seen = seen.withColumns({"v": F.shiftright("key", 32), "w": low})
     by_word = saved(seen.groupBy("w").agg(*(F.sum(c).alias(c) for c in CLASSES), F.count("*").alias("leaders")), "counts-by-word")
     over = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
     total = by_word.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(over(c)).alias(f"{c}_taken") for c in CLASSES), (F.sum("leaders") + F.count("*")).alias("leaders")).first()
@@ -142,11 +144,11 @@ def _evidence(seen: DataFrame, counts: DataFrame) -> DataFrame:
     lower = {f"{c}_lower": over(c) / size[c] + (1 - (total[f"{c}_taken"] or 0) / size[c]) * shared for c in CLASSES}
     both = F.col("toxic") + F.col("plain")
     alone = _beyond_chance(F.log(F.col("toxic_lower") / F.col("plain_lower")), both * rarer)
-    by_word = by_word.where("w <> 0").join(counts.select(F.col("key").alias("w")), "w", "left_semi").withColumns(lower)
+    by_word = by_word.where("w <> 0").join(counts, "w", "left_semi").withColumns(lower)
     by_word = saved(by_word.select("w", *lower, alone.alias("alone")), "words-alone")
 
     after = seen.groupBy("v").agg(*(F.sum(c).alias(f"{c}_after") for c in CLASSES))
-    kept = seen.where((both >= LEAST_COUNT) & (F.bit_count("contexts") >= LEAST_CONTEXTS)).where("v <> 0 and w <> 0").join(after, "v")
+    kept = seen.where((both >= LEAST_COUNT) & F.col("diverse")).where("v <> 0 and w <> 0").join(after, "v")
     kept = saved(kept.withColumns({f"{c}_taken": over(c) / F.greatest(F.col(f"{c}_after"), F.lit(1)) for c in CLASSES}), "known-pairs")
     # what pairs too rare to keep would take stays with the backoff, alike for both classes
     before = after.join(kept.groupBy("v").agg(*(F.sum(f"{c}_taken").alias(f"{c}_taken") for c in CLASSES)), "v", "left")
@@ -157,9 +159,9 @@ def _evidence(seen: DataFrame, counts: DataFrame) -> DataFrame:
     p = [F.col(f"{c}_taken") + F.col(f"{c}_rest") * F.col(f"{c}_lower") for c in CLASSES]
     ratio = _beyond_chance(F.log(p[0] / p[1]), both * rarer)
     pairs = kept.join(before, "v").join(by_word, "w")
-    pairs = pairs.select(_turned_column(F.col("v"), _PAIR).bitwiseXOR(F.col("w")).alias("key"), (ratio - F.col("backoff") - F.col("alone")).alias("value"))
-    before = before.select(_turned_column(F.col("v"), _BEFORE), "backoff")
-    return saved(pairs.union(by_word.select("w", "alone")).union(before).where("value <> 0"), "evidence")
+    pairs = pairs.select("key", (ratio - F.col("backoff") - F.col("alone")).alias("value"))
+    alone = by_word.select(F.col("w").bitwiseAND(F.lit(_LOW)), "alone")
+    return saved(pairs.union(alone).union(before.select(F.shiftleft("v", 32), "backoff")).where("value <> 0"), "evidence")
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -172,10 +174,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.bit_or("contexts").alias("contexts"))
     counts = saved(counts.where((F.col("n") >= LEAST_COUNT) & (F.bit_count("contexts") >= LEAST_CONTEXTS)).select("key"), "known-words")
     known = bit_table(counts, BITS)
-    seen = _labelled(docs, labels).mapInArrow(_count_pairs(known), "v bigint, w bigint, toxic bigint, plain bigint, contexts bigint")
-    seen = seen.groupBy("v", "w").agg(*(F.sum(c).alias(c) for c in CLASSES), F.bit_or("contexts").alias("contexts"))
-    evidence = _evidence(saved(seen, "pair-counts"), counts)
-    model = ToxicityModel(known, evidence, bit_table(evidence.select("key"), BITS), Logistic(1.0, 0.0))
+    seen = _labelled(docs, labels).mapInArrow(_count_pairs(known), "key bigint, toxic bigint, plain bigint, contexts bigint").groupBy("key")
+    seen = saved(seen.agg(*(F.sum(c).alias(c) for c in CLASSES), (F.bit_count(F.bit_or("contexts")) >= LEAST_CONTEXTS).alias("diverse")), "pair-counts")
+    evidence = _evidence(seen, counts.select(F.shiftright("key", 32).alias("w")))
+    model = ToxicityModel(known, evidence, bit_table(evidence.select(_folded(F.col("key"))), BITS), Logistic(1.0, 0.0))
 
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = usable.sample(min(1.0, CALIBRATION_ROWS / max(usable.count(), 1)), seed=7).limit(CALIBRATION_ROWS)
@@ -196,9 +198,9 @@ def with_ratio(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> Dat
             for part, data, bounds in runs(batch):
                 row, v, w = _pairs(data, bounds, known)
                 whole = (v != 0) & (w != 0)
-                key = np.concatenate([w[w != 0], _turned(v, _BEFORE), _turned(v[whole], _PAIR) ^ w[whole]])
+                key = np.concatenate([w[w != 0] & _LOW, v << 32, _key(v, w)[whole]])
                 of = np.concatenate([row[w != 0], row, row[whole]])
-                may = may_hold(telling, key)
+                may = may_hold(telling, _folded(key))
                 key, of = key[may], of[may]
                 order = np.lexsort((key, of))
                 key, of = key[order], of[order]
