@@ -7,7 +7,8 @@ it can spare work but never decides a result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +26,12 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the table."""
     bit = hashes & (len(table) * 64 - 1)
     return (table[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def may_be_in(table: np.ndarray, hashes: Column) -> Column:
+    """:func:`may_hold` as a column expression."""
+
+    def look(found: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(table, found.to_numpy(np.int64)))
+
+    return F.pandas_udf(look, "boolean")(hashes)

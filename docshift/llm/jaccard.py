@@ -94,10 +94,11 @@ def _regions(sets: DataFrame, spare: float) -> DataFrame:
     counted = F.filter("shingles", lambda s: F.pmod(s, F.lit(part)) == 0)
     views = sets.select("id", "n", F.lit(False).alias("whole"), counted.alias("seen"))
     views = views.union(sets.where(F.size(counted) <= lacking).select("id", "n", F.lit(True), "shingles"))
-    rows = views.select("id", "n", "whole", F.size("seen").alias("size"), F.explode("seen").alias("s"))
+    # shingles move with nothing but their text's number
+    rows = views.select("id", "whole", F.explode("seen").alias("s"))
     counts = rows.groupBy("whole", "s").agg(F.count("*").alias("df")).where("df > 1")
-    shared = rows.join(counts, ["whole", "s"]).groupBy("id", "whole")
-    shared = shared.agg(F.first("n").alias("n"), F.first("size").alias("size"), F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
+    shared = rows.join(counts, ["whole", "s"]).groupBy("id", "whole").agg(F.array_sort(F.collect_list(F.struct("df", "s"))).alias("own"))
+    shared = shared.join(views.select("id", "whole", "n", F.size("seen").alias("size")), ["id", "whole"])
     rare = F.col("size") - F.size("own")
     room = (lacking + 1 - rare).cast("int")
     rarest = shared.where(room > 0).select("id", "n", "whole", (rare / F.col("size")).alias("rare"), F.explode(F.slice("own", 1, room)).alias("x"))
@@ -195,8 +196,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     no linked row has an id.
     """
     spare = 1 - percent / 100
-    # a text without partners has twice as many shingles of its own in the counted part as it may have in all
-    counted = max(1, int(1 / (2 * spare))) if spare else 1
+    # a text without partners has 1.6 times as many shingles of its own in the counted part as it may have in all
+    counted = max(1, int(1 / (1.6 * spare))) if spare else 1
     docs = docs.select("doc_id", "text")
     prints = saved(_sets(docs.withColumn("text_key", F.xxhash64("text")), size, ["doc_id", "text_key"], counted), "shingle-prints")
     sets = _candidates(docs, prints, size, spare)
