@@ -396,9 +396,11 @@ def malformed_export_values(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_export(spark: SparkSession, base: str) -> DataFrame:
     """Reconcile the untyped export against the source, counting malformed values as invalid."""
     orders, items = _sources(spark, base)
-    export = read_table(spark, base, "target_export")
-    target = exp.parse_target_export(export)
-    malformed = exp.malformed_export_values(export).agg(
+    # the lines pass through Python once; documents and malformed values are both taken from what is written
+    lines = exp.tagged_export(read_table(spark, base, "target_export")).drop("body")
+    lines = write_table(lines, new_location(spark, "tagged-export"))
+    target = exp.typed_documents(lines)
+    malformed = exp.malformed_values(lines).agg(
         F.coalesce(
             F.sum(
                 F.col("unreadable").cast("int")

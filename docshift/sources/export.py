@@ -72,7 +72,8 @@ def _make_tagger():
     def tag_scalars(bodies: pd.Series) -> pd.Series:
         return bodies.map(tag_one)
 
-    return F.pandas_udf(tag_scalars, T.StringType()), tag_one
+    # declared non-deterministic so that Spark calls it once per line, not again for every filter and field
+    return F.pandas_udf(tag_scalars, T.StringType()).asNondeterministic(), tag_one
 
 
 # JSON object text with every scalar tagged; null when the body is not a JSON object.
@@ -119,6 +120,11 @@ def _items_array(t: Column) -> Column:
 
 def parse_target_export(export: DataFrame) -> DataFrame:
     """Typed documents from export lines whose body is an object with an integer-like ``_id``."""
+    return typed_documents(tagged_export(export))
+
+
+def typed_documents(tagged: DataFrame) -> DataFrame:
+    """:func:`parse_target_export` for lines that :func:`tagged_export` has read."""
     t = F.col("t")
     raw_items = _items_array(t)
     objects = F.filter(F.coalesce(raw_items, F.array().cast(T.ArrayType(T.StringType()))), lambda e: _is_object(e))
@@ -138,8 +144,7 @@ def parse_target_export(export: DataFrame) -> DataFrame:
     customer = F.from_json(t["customer"], _CUSTOMER)
     migration = F.from_json(t["migration"], _PROVENANCE)
     return (
-        tagged_export(export)
-        .where(~F.col("unreadable"))
+        tagged.where(~F.col("unreadable"))
         .select(
             _integer(t["_id"]).alias("_id"),
             F.when(
@@ -166,6 +171,11 @@ def parse_target_export(export: DataFrame) -> DataFrame:
 
 def malformed_export_values(export: DataFrame) -> DataFrame:
     """Per export line with a problem: unreadable flag and counts of bad keys, items, money and numbers."""
+    return malformed_values(tagged_export(export))
+
+
+def malformed_values(tagged: DataFrame) -> DataFrame:
+    """:func:`malformed_export_values` for lines that :func:`tagged_export` has read."""
     t = F.col("t")
     raw_items = _items_array(t)
     arr = F.coalesce(raw_items, F.array().cast(T.ArrayType(T.StringType())))
@@ -187,7 +197,7 @@ def malformed_export_values(export: DataFrame) -> DataFrame:
     )
     unreadable = F.col("unreadable")
     zero = F.lit(0)
-    counted = tagged_export(export).select(
+    counted = tagged.select(
         "export_line",
         unreadable.alias("unreadable"),
         F.when(unreadable, F.lit(False)).otherwise(~F.coalesce(t["_id"].rlike(_JSON_INTEGER), F.lit(False))).alias("bad_key"),

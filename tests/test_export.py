@@ -165,3 +165,10 @@ def test_ids_are_whole_digit_texts_of_any_length(spark):
     bodies = ['{"_id": "%s7"}' % ("0" * 64), '{"_id": "8\\n"}']
     export = spark.createDataFrame(list(enumerate(bodies)), "export_line long, body string")
     assert [d["_id"] for d in parse_target_export(export).collect()] == [7]
+
+
+def test_lines_pass_through_python_once(spark):
+    export = spark.createDataFrame([(1, '{"_id": 7}')], "export_line bigint, body string")
+    for read in (parse_target_export, malformed_export_values):
+        plan = read(export)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
