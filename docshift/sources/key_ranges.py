@@ -21,7 +21,7 @@ def range_ends(table: DataFrame, key: str, parts: int, path: str) -> list:
     total = pieces.agg(F.sum("rows")).first()[0]
     sizes = pieces.select("piece", earlier(Window.orderBy("piece")).alias("before"))
     placed = keys.join(sizes, "piece").withColumn("at", F.col("before") + earlier(Window.partitionBy("piece").orderBy(key)))
-    ends = placed.groupBy(F.expr(f"at * {parts} div {total or 1}").alias("part")).agg(F.max(key).alias("end"))
+    ends = placed.groupBy(F.expr(f"((at + 1) * {parts} - 1) div {total or 1}").alias("part")).agg(F.max(key).alias("end"))
     return sorted(row["end"] for row in ends.collect())
 
 
