@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from docshift.errors import BatchRejected, GateError, GuardError, ModeError, Rer
 from docshift.mapping import ITEM_SCHEMA, STORED_DOCUMENT_SCHEMA
 from docshift.mapping import ORDERS as MAPPING
 from docshift.operators.mutations import append_constrained, delete_by_keys, update_by_key, upsert_documents
+from docshift.plans import reconcile as rec
 from docshift.plans.rerun import verify_rerun
 from docshift.plans.snapshot import active_keys, built_target_documents, run_snapshot
 
@@ -143,6 +145,21 @@ def test_rerun_proof_stops_at_the_phase_that_fails(spark, monkeypatch):
     assert len(runs) == 3
 
 
+def test_rerun_proof_reconciles_without_moving_documents(spark, monkeypatch):
+    from docshift.plans import rerun
+
+    plans = []
+
+    def noted(*tables):
+        report = rec.reconcile_source(*tables)
+        plans.append(report._jdf.queryExecution().executedPlan().toString())
+        return report
+
+    monkeypatch.setattr(rerun, "reconcile_source", noted)
+    verify_rerun(spark, *seed(spark), empty_target(spark))
+    assert len(plans) == 6 and not any(re.search(r"hashpartitioning\((key|_id|order_id)#", plan) for plan in plans)
+
+
 def test_refused_crawl_stops_a_run(spark):
     orders, items = seed(spark)
     columns = [(1, "orders_source", t, k, n, kind) for t, found in MAPPING.tables.items() for k, (n, kind) in enumerate(found, 1)]
