@@ -83,5 +83,8 @@ def publish(docs: DataFrame, before: RangedTarget | None, out_path: str, size: i
 def migrate_ranges(orders: DataFrame, items: DataFrame, before: RangedTarget, out_path: str, m: DocumentMapping = ORDERS) -> tuple[RangedTarget, DataFrame]:
     """A snapshot run on a target stored by ranges: gate, build, upsert, and rewrite what changed."""
     gate_or_raise(orders, items, m)
-    docs = upsert_documents(before.documents(), built_target_documents(orders, items, m), keys=active_keys(orders, m))
+    built, stored = active_keys(orders, m), before.documents()
+    # found by their keys alone, and written: as a table of known size, a short list is sent to the documents, which then stay where they are
+    staying = write_table(stored.select("_id").join(built, "_id", "left_anti").distinct(), f"{out_path}/staying")
+    docs = upsert_documents(stored.join(staying, "_id", "left_semi"), built_target_documents(orders, items, m), keys=built)
     return publish(docs, before, out_path, before.size)
