@@ -12,11 +12,12 @@ from docshift.errors import GuardError
 from docshift.mapping import STORED_DOCUMENT_SCHEMA
 from docshift.operators.fingerprint import fingerprint
 from docshift.plans.pages import next_page, page_table, store_sorted
-from docshift.plans.ranges import changed_ranges, publish, range_digests
+from docshift.plans.ranges import changed_ranges, migrate_ranges, publish, range_digests
+from docshift.plans.snapshot import built_target_documents
 from docshift.sources import json_lines
 
 from .conftest import multiset
-from .test_runs import out
+from .test_runs import out, seed
 
 # made-up documents with every kind of null and of awkward text
 ODD = [
@@ -90,3 +91,15 @@ def test_next_page_starts_where_the_last_ended_and_skips_earlier_files(spark, da
     assert min(r._id for r in next_page(docs, gone, 1).collect()) > gone
     plan = next_page(docs, last - 1, 5)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(_id" in plan
+
+
+def test_a_run_finds_the_documents_it_keeps_by_key(spark):
+    orders, items = seed(spark)
+    built = built_target_documents(orders, items)
+    stale = built.where("_id = 11").withColumn("_id", F.lit(77).cast("long"))
+    before, _ = publish(built.union(stale).union(stale), None, out("first"), 64)
+    path = out("second")
+    after, ranges = migrate_ranges(orders, items, before, path)
+    assert [tuple(r) for r in spark.read.parquet(f"{path}/staying").collect()] == [(77,)]
+    assert sorted(r["_id"] for r in after.documents().collect()) == [11, 14, 18, 77, 77]
+    assert ranges.where("rewritten").count() == 0
