@@ -14,7 +14,7 @@ here the pivots are documents themselves:
    can only link to a document with which it shares something that the pivot lacks (or to one so much
    shorter that all they share fits into the pivot; those few are compared).  So a region falls
    into smaller ones, by the rarest shingles outside its pivot.  Large ones get a pivot of their own and are
-   joined in the same way; in small ones, documents of different classes are compared.
+   joined in the same way; in small ones, and in all once few pairs are left, documents of different classes are compared.
 
 All comparisons are rows of joins spread over the cluster; no region is ever gathered.
 Equal shingle sets are joined once, so copies cost nothing.
@@ -30,12 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshift.llm.bits import bit_table, may_hold
+from docshift.llm.bits import bit_table, may_be_in, may_hold
 from docshift.llm.components import components, saved
 from docshift.llm.text import SPACED, lists, mix, runs, shingles, words
 
 SMALL = 128  # members of a region that needs no pivot
-BITS = 1 << 26  # of the table of texts that may have a partner: 8 MB
+FEW_PAIRS = 1 << 18  # in all large regions together: comparing them takes less than parting the regions once more
+BITS = 1 << 26  # of the tables of texts that may have a partner and of sets that stand for their copies: 8 MB each
 
 
 def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int, wanted: np.ndarray | None = None) -> DataFrame:
@@ -65,11 +66,12 @@ def _sets(docs: DataFrame, size: int, columns: list[str], sampled: int, wanted:
 
 
 def _candidates(docs: DataFrame, prints: DataFrame, size: int, spare: float) -> DataFrame:
-    """One row per distinct set that may have a partner: ``id``, ``n``, ``shingles`` (all)."""
+    """The sets that may have a partner: ``id``, ``n``, ``a``, ``b``, ``shingles`` (all); copies have a row each."""
     texts = prints.where("n > 0")
+    # 40 bits of a shingle are less to move; two shingles that share them can only keep a text
     alone = (
         texts.select("text_key", F.explode("shingles").alias("s"))
-        .groupBy("s")
+        .groupBy(F.col("s").bitwiseAND(F.lit(-1 << 24)).alias("s"))
         .agg(F.min("text_key").alias("text_key"), F.max("text_key").alias("other"))
         .where("text_key = other")
         .groupBy("text_key")
@@ -78,7 +80,7 @@ def _candidates(docs: DataFrame, prints: DataFrame, size: int, spare: float) ->
     sizes = texts.groupBy("text_key").agg(F.min("n").alias("n"))
     kept = sizes.join(alone, "text_key", "left").where(F.coalesce("alone", F.lit(0)) <= F.floor(spare * F.col("n") + 1e-9)).select("text_key")
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    sets = _sets(texts, size, [], 1, bit_table(kept, BITS)).where("n > 0").groupBy("a", "b").agg(F.min("n").alias("n"), F.first("shingles").alias("shingles"))
+    sets = _sets(texts, size, [], 1, bit_table(kept, BITS)).where("n > 0")
     return saved(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
 
@@ -155,9 +157,9 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return saved(moved.union(joined), "classes")
 
 
-def _classes(sets: DataFrame, percent: int, spare: float) -> DataFrame:
-    """(node, component) of every set that links to another, but the smallest of each class."""
-    level = _regions(sets, spare).select(F.col("pivot").alias("group"), F.col("id").alias("x"), F.col("pivot").alias("y"))
+def _classes(sets: DataFrame, chosen: np.ndarray, percent: int, spare: float) -> DataFrame:
+    """(node, component) of every set in the bit table ``chosen`` that links to another, but the smallest of each class."""
+    level = _regions(sets.where(may_be_in(chosen, F.xxhash64("id"))), spare).select(F.col("pivot").alias("group"), F.col("id").alias("x"), F.col("pivot").alias("y"))
     links = sets.select(F.col("id").alias("x"), F.col("id").alias("y")).limit(0)
     classes = links.toDF("node", "component")
     while True:
@@ -173,14 +175,16 @@ def _classes(sets: DataFrame, percent: int, spare: float) -> DataFrame:
             F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"), F.min_by("x", F.struct("distance", "x")).alias("pivot")
         )
         found = saved(found.where("low <> high").drop("low", "high"), "part-sizes")
-        small = saved(parts.join(found.where(F.col("members") <= SMALL), ["group", "s"], "left_semi"), "small-parts")
+        large = found.where(F.col("members") > SMALL)
+        left = large.agg(F.sum(F.col("members") * (F.col("members") - 1) / 2)).first()[0] or 0
+        last = left <= FEW_PAIRS
+        small = saved(parts.join(found if last else found.where(F.col("members") <= SMALL), ["group", "s"], "left_semi"), "small-parts")
         a, b = small.alias("a"), small.alias("b")
         apart = (F.col("a.x") < F.col("b.x")) & (F.col("a.class") != F.col("b.class"))
         pairs = a.join(b, (F.col("a.group") == F.col("b.group")) & (F.col("a.s") == F.col("b.s")) & apart).select("a.x", F.col("b.x").alias("y"))
         pairs = pairs.union(_within_pivot(members, percent)).distinct()
         links = saved(_compared(pairs, sets, percent).where("linked").select("x", "y"), "set-links")
-        large = found.where(F.col("members") > SMALL)
-        if large.isEmpty():
+        if last:
             return _merged(classes, links)
         # parts of one region with one pivot are one region
         level = parts.join(large, ["group", "s"]).where("x <> pivot").select(F.xxhash64("group", "pivot").alias("group"), "x", F.col("pivot").alias("y")).distinct()
@@ -201,8 +205,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", "text")
     prints = saved(_sets(docs.withColumn("text_key", F.xxhash64("text")), size, ["doc_id", "text_key"], counted), "shingle-prints")
     sets = _candidates(docs, prints, size, spare)
-    classes = _classes(sets, percent, spare).withColumnRenamed("node", "id")
-    named = sets.select("a", "b", "id").join(classes, "id", "left").select("a", "b", F.coalesce("component", "id").alias("class"))
+    # of equal sets one is joined; the others are passed over where they lie, as sets are much to move
+    distinct = saved(sets.groupBy("a", "b").agg(F.min("id").alias("id")), "distinct-sets")
+    chosen = bit_table(distinct.select(F.xxhash64("id")), BITS)
+    classes = _classes(sets, chosen, percent, spare).withColumnRenamed("node", "id")
+    named = distinct.join(classes, "id", "left").select("a", "b", F.coalesce("component", "id").alias("class"))
     rows = prints.select("doc_id", F.col("n").alias("n_shingles"), "a", "b")
     equal = rows.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("least"))
     equal = saved(equal.join(named, ["a", "b"], "left"), "equal-sets")

@@ -30,6 +30,7 @@ def _classes(texts, size, percent):
 @pytest.mark.parametrize("size, percent, small", [(3, 90, 12), (5, 80, 6), (2, 60, 128)])
 def test_hard_families_equal_all_pairs(spark, monkeypatch, size, percent, small):
     monkeypatch.setattr(jaccard, "SMALL", small)  # so that regions fall apart again and again
+    monkeypatch.setattr(jaccard, "FEW_PAIRS", 0)
     rng = random.Random(size * percent)
     word = lambda: f"w{rng.randrange(400)}"
     base = [word() for _ in range(90)]
@@ -47,6 +48,25 @@ def test_hard_families_equal_all_pairs(spark, monkeypatch, size, percent, small)
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(_classes(texts, size, percent)))
 
 
+def test_few_pairs_are_compared_at_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SMALL", 12)
+    compared = []
+    whole = jaccard._compared
+    monkeypatch.setattr(jaccard, "_compared", lambda *a: compared.append(1) or whole(*a))
+    rng = random.Random(4)
+    base = [f"w{k}" for k in range(100)]
+    texts = [" ".join(base)]
+    for _ in range(60):  # all differ from the first at one place that they share, and at others
+        own = [*base]
+        own[50:53] = "x", "y", "z"
+        for k in rng.sample(range(100), 3):
+            own[k] = f"e{rng.randrange(5)}"
+        texts.append(" ".join(own))
+    found = jaccard.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(_classes(texts, 3, 90)))
+    assert len(compared) == 2  # with the pivots, then with one another
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d"), (5, "a b c d"), (None, "A b c d"), (2, "a b  c d"), (None, "x y"), (7, None), (8, "")]
     found = jaccard.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS n", "2 AS shingles")).collect()
