@@ -94,7 +94,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["key", "n", "contexts"])
 
 
-def _count_pairs(known: np.ndarray):
+def _count_pairs(known: np.ndarray, tables: list[np.ndarray] | None = None):
+    """Counts pairs of texts by their column ``toxic``, or those of texts whose ``mark`` is in one of the label tables only."""
+
     def counted(parts: list) -> pa.RecordBatch:
         pair, earlier, toxic = (np.concatenate(c) for c in zip(*parts, strict=True))
         key, which = np.unique(pair, return_inverse=True)
@@ -104,6 +106,10 @@ def _count_pairs(known: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
+            if tables:
+                unlabelled, plain, toxic = (may_hold(t, batch.column("mark").to_numpy()) for t in tables)
+                batch = pa.record_batch([batch.column("text"), pa.array(toxic.astype(np.int32))], ["text", "toxic"])
+                batch = batch.filter(pa.array(~unlabelled & (plain != toxic)))
             for part, data, bounds in runs(batch):
                 row, v, w = _pairs(data, bounds, known)
                 parts.append((_key(v, w), np.roll(v, 1).view(np.uint64), part.column("toxic").to_numpy(zero_copy_only=False)[row] == 1))
@@ -116,25 +122,46 @@ def _count_pairs(known: np.ndarray):
     return count
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the labelled texts; hardly any others move."""
+def _label_tables(docs: DataFrame, labels: DataFrame) -> list[np.ndarray]:
+    """Bit tables of the documents without label, labelled plain, and labelled toxic; those with several labels are in the last two.
+
+    Every document is in one at least, so one that is in a single table belongs there.
+    """
+    own = labels.groupBy("doc_id").agg(F.min("toxic").alias("low"), F.max("toxic").alias("high"), F.count("*").alias("n"))
+    known = docs.select("doc_id").join(own, "doc_id", "left").select(F.xxhash64("doc_id").alias("mark"), "low", "high", "n")
+    known = saved(known, "label-marks")
+    return [bit_table(known.where(kind).select("mark"), BITS) for kind in ("n is null", "low = 0 or n > 1", "high = 1 or n > 1")]
+
+
+def _pair_counts(docs: DataFrame, labels: DataFrame, known: np.ndarray) -> DataFrame:
+    """(v, w, toxic, plain, diverse) of every pair of words in labelled texts.
+
+    Texts are counted where they lie.  Only those whose label the tables leave open move to their labels.
+    """
     labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    marked = bit_table(labels.select(F.xxhash64("doc_id").alias("mark")), BITS)
+    tables = _label_tables(docs, labels)
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def left_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["doc_id", "text"]).filter(pa.array(may_hold(marked, batch.column("mark").to_numpy())))
+            unlabelled, plain, toxic = (may_hold(t, batch.column("mark").to_numpy()) for t in tables)
+            yield batch.select(["doc_id", "text"]).filter(pa.array((plain & toxic) | (unlabelled & (plain | toxic))))
 
     texts = docs.select("doc_id", "text")
-    texts = texts.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(chosen, texts.schema)
+    marked = texts.withColumn("mark", F.xxhash64("doc_id"))
     # labels may be as many as documents: both sides are sorted, whatever their size
-    return texts.join(labels.hint("merge"), "doc_id").select("text", "toxic")
+    moved = marked.mapInArrow(left_open, texts.schema).join(labels.hint("merge"), "doc_id").select("text", "toxic")
+    columns = "key bigint, toxic bigint, plain bigint, contexts bigint"
+    seen = marked.select("mark", "text").mapInArrow(_count_pairs(known, tables), columns).union(moved.mapInArrow(_count_pairs(known), columns))
+    seen = seen.groupBy("key").agg(*(F.sum(c).alias(c) for c in CLASSES), (F.bit_count(F.bit_or("contexts")) >= LEAST_CONTEXTS).alias("diverse"))
+    # most pairs are seen once; words stored one by one take the few bits of a dictionary
+    v, w = F.shiftright("key", 32).cast("int"), F.shiftright(F.shiftleft("key", 32), 32).cast("int")
+    return saved(seen.select(v.alias("v"), w.alias("w"), *CLASSES, "diverse"), "pair-counts")
 
 
 def _evidence(seen: DataFrame, counts: DataFrame) -> DataFrame:
-    """(key, value) of all expressions that tell something, from counted pairs (key, toxic, plain, diverse) and known words (w)."""
-    low = F.shiftright(F.shiftleft("key", 32), 32)
-    seen = seen.withColumns({"v": F.shiftright("key", 32), "w": low})
+    """(key, value) of all expressions that tell something, from counted pairs (v, w, toxic, plain, diverse) and known words (w)."""
+    seen = seen.withColumns({"v": F.col("v").cast("bigint"), "w": F.col("w").cast("bigint")})
+    seen = seen.withColumn("key", F.shiftleft("v", 32).bitwiseOR(F.col("w").bitwiseAND(F.lit(_LOW))))
     by_word = saved(seen.groupBy("w").agg(*(F.sum(c).alias(c) for c in CLASSES), F.count("*").alias("leaders")), "counts-by-word")
     over = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
     total = by_word.agg(*(F.sum(c).alias(c) for c in CLASSES), *(F.sum(over(c)).alias(f"{c}_taken") for c in CLASSES), (F.sum("leaders") + F.count("*")).alias("leaders")).first()
@@ -174,9 +201,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.bit_or("contexts").alias("contexts"))
     counts = saved(counts.where((F.col("n") >= LEAST_COUNT) & (F.bit_count("contexts") >= LEAST_CONTEXTS)).select("key"), "known-words")
     known = bit_table(counts, BITS)
-    seen = _labelled(docs, labels).mapInArrow(_count_pairs(known), "key bigint, toxic bigint, plain bigint, contexts bigint").groupBy("key")
-    seen = saved(seen.agg(*(F.sum(c).alias(c) for c in CLASSES), (F.bit_count(F.bit_or("contexts")) >= LEAST_CONTEXTS).alias("diverse")), "pair-counts")
-    evidence = _evidence(seen, counts.select(F.shiftright("key", 32).alias("w")))
+    evidence = _evidence(_pair_counts(docs, labels, known), counts.select(F.shiftright("key", 32).alias("w")))
     model = ToxicityModel(known, evidence, bit_table(evidence.select(_folded(F.col("key"))), BITS), Logistic(1.0, 0.0))
 
     usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))

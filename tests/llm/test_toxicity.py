@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -91,3 +92,43 @@ def test_labels_of_one_class_only(spark):
     docs, known = _tables(spark, ["some text", "more text", None], [0, 0, 0])
     scores = [r.score for r in toxicity.with_ratio(docs, toxicity.fit(docs, known), ["doc_id"]).collect()]
     assert len(set(scores)) == 1 and scores[0] < 0.5
+
+
+def _pair_tables(monkeypatch):
+    """Collects the stored tables of pair counts."""
+    tables, whole = [], toxicity.saved
+
+    def kept(df, name):
+        table = whole(df, name)
+        if name == "pair-counts":
+            tables.append(table)
+        return table
+
+    monkeypatch.setattr(toxicity, "saved", kept)
+    return tables
+
+
+def test_stored_pairs_take_less_than_their_two_words(spark, monkeypatch):
+    tables = _pair_tables(monkeypatch)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(2000)}" for _ in range(100)) for _ in range(4000)]
+    toxicity.fit(*_tables(spark, texts, [k % 2 for k in range(4000)]))
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in tables[0].inputFiles())
+    assert size < 7 * tables[0].count()
+
+
+def test_repeated_labels_and_rows_count_again_wherever_texts_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_CONTEXTS", 1)
+    tables = _pair_tables(monkeypatch)
+    texts, marks = _texts(random.Random(5), 60, 0.5)
+    rows = [*enumerate(texts), (3, texts[3]), (None, texts[4])]
+    labels = [*enumerate(marks[:50]), (7, 1), (7, 0), (8, marks[8]), (9, 5), (None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for bits in (1 << 26, 64):  # in small tables hardly any label is certain
+        monkeypatch.setattr(toxicity, "BITS", bits)
+        known = toxicity.bit_table(spark.range(1 << 12).select("id"), 1 << 12)
+        toxicity._pair_counts(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), known)
+    seen, moved = (sorted(map(tuple, t.collect())) for t in tables)
+    given = {k: [m for i, m in labels if i == k and m in (0, 1)] for k in range(60)}
+    words = [sum(len(t.split()) * given[k].count(c) for k, t in rows if k is not None) for c in (1, 0)]
+    assert seen == moved and [sum(r[c] for r in seen) for c in (2, 3)] == words
