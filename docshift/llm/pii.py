@@ -17,10 +17,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshift.llm.text import runs
+
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
 MOST_DIGITS = {2: 19, 3: 15}  # of cards and phone numbers
@@ -154,20 +156,22 @@ class Field(NamedTuple):
 def fit(docs: DataFrame) -> Field:
     """A field trained on at most ``TRAINING_DOCUMENTS`` of the documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter()
-            for text in batch["text"]:
+            for text in (t for part, _, _ in runs(batch) for t in part.column("text").to_pylist()):
                 t = tokens(text, pattern_spans(text))
                 for (shape, before), label in zip(t.features, t.label, strict=True):
                     seen.update((("shape", shape, int(label)), ("before", before, int(label))))
                 for kind, pairs in (("near", t.near), ("same", t.same)):
                     seen.update((kind, str(t.label[i]), int(t.label[j])) for i, j in pairs)
-            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["kind", "value", "label", "n"])
+            kind, value, label = zip(*seen, strict=True) if seen else ((), (), ())
+            columns = [pa.array(kind, pa.string()), pa.array(value, pa.string()), pa.array(label, pa.int32()), pa.array(list(seen.values()), pa.int64())]
+            yield pa.record_batch(columns, ["kind", "value", "label", "n"])
 
     texts = docs.where("text is not null").select("text")
     share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
-    rows = texts.sample(share, seed=11).limit(TRAINING_DOCUMENTS).mapInPandas(count, "kind string, value string, label int, n bigint")
+    rows = texts.sample(share, seed=11).limit(TRAINING_DOCUMENTS).mapInArrow(count, "kind string, value string, label int, n bigint")
     seen = {"shape": {}, "before": {}, "near": {}, "same": {}}
     for r in rows.groupBy("kind", "value", "label").agg(F.sum("n").alias("n")).where("kind in ('near', 'same') or n > 2").collect():
         seen[r.kind].setdefault(r.value, np.zeros(OTHER + 1))[r.label] = r.n
@@ -212,20 +216,23 @@ def find_personal_data(docs: DataFrame, field: Field, columns: list[str], mask:
     has no spans and stays null.
     """
     span = "array<struct<start:int,kind:string,end:int>>"
-    named = lambda spans: [{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans]
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            both = [all_spans(t or "", field) for t in batch["_text"]]
-            out = batch[keys].copy()
+    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
+    named = lambda lists: pa.array([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans] for spans in lists], spans_type)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a run at a time: texts as Python strings, beside those with their spans replaced, take several times their room
+        for part in (part for batch in batches for part, _, _ in runs(batch, "_text")):
+            texts = part.column("_text").to_pylist()
+            both = [all_spans(t or "", field) for t in texts]
+            out = {k: part.column(k) for k in keys}
             if mask:
-                out["_masked"] = [t and masked(t, f + a) for t, (f, a) in zip(batch["_text"], both, strict=True)]
-            yield out.assign(found=[named(f) for f, _ in both], added=[named(a) for _, a in both])
+                out["_masked"] = pa.array([t and masked(t, f + a) for t, (f, a) in zip(texts, both, strict=True)], pa.string())
+            yield pa.RecordBatch.from_pydict(out | {"found": named(f for f, _ in both), "added": named(a for _, a in both)})
 
     keys = [f"_c{k}" for k in range(len(columns))]
     source = docs.select(*(F.col(f"`{c}`").alias(k) for c, k in zip(columns, keys, strict=True)), F.col("text").alias("_text"))
     kept = "".join(f"{k} {source.schema[k].dataType.simpleString()}, " for k in keys) + "_masked string, " * mask
-    found = source.mapInPandas(find, f"{kept}found {span}, added {span}")
+    found = source.mapInArrow(find, f"{kept}found {span}, added {span}")
     return found.select(*(F.col(k).alias(c) for c, k in zip(columns, keys, strict=True)), *([F.col("_masked").alias("text")] if mask else []), "found", "added")
 
 

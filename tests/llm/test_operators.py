@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from docshift.llm.components import components
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
 from docshift.llm.suffixes import suffix_array
+from docshift.llm.text import RUN_BYTES
 
 
 def _table(spark, texts):
@@ -145,6 +147,18 @@ def test_patterns_and_consistent_labels(spark):
     assert found[2].text.startswith("mail <email>, card <card>, ip <ip> not")
 
 
+def test_personal_data_is_masked_a_run_of_texts_at_a_time(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "call"), ((1 << 60) + 1, "mail a@b.org")], "doc_id bigint, text string")  # made-up address
+    used, whole = [], type(docs).mapInArrow
+    field = pii.fit(docs)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, f, schema: used.append(f) or whole(self, f, schema))
+    found = pii.find_personal_data(docs, field, ["doc_id"], mask=True)
+    assert {(r.doc_id, r.text) for r in found.collect()} == {(None, "call"), ((1 << 60) + 1, "mail <email>")}
+    texts = [f"{'word ' * 1000}a@b.org"] * 1000
+    parts = list(used[0](iter([pa.record_batch([pa.array(range(1000)), pa.array(texts)], ["_c0", "_text"])])))
+    assert sum(p.num_rows for p in parts) == 1000 and max(p.nbytes for p in parts) < 2 * RUN_BYTES
+
+
 def test_field_judges_texts_without_repeats_or_pattern_matches(spark):
     # made-up phone numbers; the digits that follow the last two hide them from the pattern
     known = [f"call +1 (555) 010-{k} now, room {k % 7}" for k in range(1000, 1060)]
