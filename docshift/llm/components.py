@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshift.session import new_location, write_table
+from docshift.session import new_location, shuffles_freed, write_table
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """The table written under the shared work folder and read back."""
-    return write_table(df, new_location(df.sparkSession, name))
+    """The table written under the shared work folder and read back; what was shuffled for it is freed at once."""
+    with shuffles_freed(df.sparkSession):
+        return write_table(df, new_location(df.sparkSession, name))
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshift.llm import decontamination, embeddings, licences, links, mixing, pii, quality, repeats, toxicity
-from docshift.llm.components import components
+from docshift.llm.components import components, saved
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
 from docshift.llm.suffixes import suffix_array
@@ -32,6 +34,19 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before = shuffled()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    table = saved(counts, "counts")
+    end = time.monotonic() + 5  # files go in the background
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert sorted(table.collect()) == sorted(counts.collect())  # what was saved can be computed again
+
+
 def test_components_of_a_chain_a_star_and_repeated_links(spark):
     pairs = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(100, 101), (7, 7), (None, 3)]
     found = components(spark.createDataFrame(pairs, "a bigint, b bigint"))
