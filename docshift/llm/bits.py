@@ -11,12 +11,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshift.session import shuffles_freed
+
 
 def bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     """The table of a one-column table of bigint hashes; ``bits`` is a power of two.  Spark sets the bits, word by word."""
     bit = F.pmod(F.col(hashes.columns[0]), F.lit(bits))
     word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int")))
-    found = hashes.groupBy((bit / 64).cast("int").alias("at")).agg(word.alias("word")).toPandas()
+    with shuffles_freed(hashes.sparkSession):
+        found = hashes.groupBy((bit / 64).cast("int").alias("at")).agg(word.alias("word")).toPandas()
     table = np.zeros(bits // 64, np.int64)
     table[found["at"].to_numpy(np.int64)] = found["word"].to_numpy(np.int64)
     return table

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshift.llm import decontamination, embeddings, licences, links, mixing, pii, quality, repeats, toxicity
+from docshift.llm.bits import bit_table, may_hold
 from docshift.llm.components import components, saved
 from docshift.llm.decontamination import find_test_items
 from docshift.llm.jaccard import near_copies
@@ -34,12 +35,13 @@ def test_suffix_array_equals_sorted_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
-def test_saved_tables_leave_no_shuffle_files(spark):
+def test_saved_tables_and_bit_tables_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
     before = shuffled()
     counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
     table = saved(counts, "counts")
+    assert may_hold(bit_table(counts.select("k"), 1 << 12), np.arange(7)).all()
     end = time.monotonic() + 5  # files go in the background
     while shuffled() - before and time.monotonic() < end:
         time.sleep(0.1)
